@@ -52,3 +52,15 @@ def join_audit(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         F.count_if(F.col("_hit").isNull()).alias("unmatched"),
         F.count_if(F.col("_hit") & F.col("_metric").isNull()).alias(matched_null_name),
     )
+
+
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    ``totals`` is a global aggregate (exactly one row, so its size is
+    proven), joined on a constant key as a broadcast hash join: no
+    unpartitioned window and no pairing of data rows.
+    """
+    one = F.lit(1)
+    return df.withColumn("_one", one).join(
+        F.broadcast(totals.withColumn("_one", one)), "_one").drop("_one")
