@@ -64,3 +64,16 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     one = F.lit(1)
     return df.withColumn("_one", one).join(
         F.broadcast(totals.withColumn("_one", one)), "_one").drop("_one")
+
+
+def join_bounded(df: DataFrame, small: DataFrame, on, how: str = "left", *,
+                 max_rows: int = 1_000_000) -> DataFrame:
+    """Join ``small`` (an aggregate whose row count is bounded by its
+    grouping domain, e.g. publication years) by broadcast after checking
+    that it really has at most ``max_rows`` rows; beyond that the planner's
+    shuffle join is used. The checked side is cached so the check does not
+    compute it twice."""
+    small = small.cache()
+    if small.count() <= max_rows:
+        return df.join(F.broadcast(small), on, how)
+    return df.join(small, on, how)
