@@ -17,7 +17,7 @@ from bibliospark.operators.clean import (
 from bibliospark.operators.joins import fill_from_lookup
 from bibliospark.session import tables_dir
 from bibliospark.sources import (
-    new_version_path, read_delimited, read_table, write_delimited, write_version,
+    SCHEMAS, new_version_path, read_delimited, read_table, write_delimited, write_version,
 )
 
 ISSN_KEYS_SCHEMA = T.StructType([T.StructField("issn", T.StringType(), True)])
@@ -119,11 +119,24 @@ def build_sjr_lookup(sjr_raw: DataFrame) -> DataFrame:
                     decimal_comma_to_double(F.col("sjr")).alias("sjr")))
 
 
+def read_ranking_file(spark: SparkSession, path: str) -> DataFrame:
+    """The ranking file as delivered: ';'-separated with a header, SJR with
+    a decimal comma (kept as text here, converted by the lookup build)."""
+    return read_delimited(spark, path, SCHEMAS["sjr_raw"], sep=";")
+
+
 def sjr_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup from the landed ranking table; written as parquet."""
     lookup = build_sjr_lookup(read_table(spark, root, "sjr_raw"))
     return spark.read.parquet(write_version(lookup, tables_dir(spark), "sjr_lookup"))
 
 
+def sjr_lookup_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """Lookup from the delivered ';' ranking file; written as parquet."""
+    lookup = build_sjr_lookup(read_ranking_file(spark, path))
+    return spark.read.parquet(write_version(lookup, tables_dir(spark), "sjr_lookup"))
+
+
 SJR_LOOKUP_SQL = """
 WITH kept AS (
   SELECT rank, title, issn, sjr FROM sjr_raw WHERE issn IS NULL OR issn <> '-'
