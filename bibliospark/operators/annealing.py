@@ -208,10 +208,12 @@ def _capacity_ok(counts: np.ndarray, n: float, lam: np.ndarray, strict: bool) ->
     return bool(np.all(counts > 0) and np.all(counts <= cap + 1e-9))
 
 
-def fit(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig) -> dict:
-    """Fit one model per fold. ``points``: (fold, cols..., w) with w > 0,
-    ideally cached; ``shares``: fold -> array of k target shares.
-    Returns fold -> FoldState of the chosen attempt."""
+def fit(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig,
+        initial: dict | None = None) -> dict:
+    """Fit one model per fold. ``points``: (fold, cols..., w) with w > 0;
+    ``shares``: fold -> array of k target shares; ``initial``: optional
+    fold -> k x d starting centres for the first temperature (otherwise
+    drawn by seeded hash). Returns fold -> FoldState of the chosen attempt."""
     spark = points.sparkSession
     k, d = config.k, len(cols)
     terms = _Terms(cols, k, config.metric)
@@ -235,8 +237,11 @@ def fit(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfi
     for attempt, t0 in enumerate(config.temperatures):
         if not pending:
             break
-        starts = initial_centers(points.where(F.col("fold").isin(list(pending))), cols, k,
-                                 config.seed, attempt)
+        if attempt == 0 and initial is not None:
+            starts = {f: np.asarray(initial[f], dtype=float) for f in pending}
+        else:
+            starts = initial_centers(points.where(F.col("fold").isin(list(pending))), cols, k,
+                                     config.seed, attempt)
         states = {f: FoldState(lam=lam[f], n=totals[f], centers=starts[f], eta=lam[f].copy(),
                                temp=t0, attempt=attempt) for f in pending}
         active = dict(states)
