@@ -75,9 +75,9 @@ def silhouette(points: DataFrame, cols: list[str], label: str = "label") -> Data
         .join(F.broadcast(sizes), label)
     own = F.when(F.col("_ol") == F.col(label), F.col("_sum") / (F.col("_size") - 1))
     oth = F.when(F.col("_ol") != F.col(label), F.col("_sum") / F.col("_osize"))
-    per = s.groupBy(label, *cols, "_w", "_size").agg(F.max(own).alias("a"), F.min(oth).alias("b"))
+    per = s.groupBy(label, *cols, "_w", "_size").agg(F.max(own).alias("_a"), F.min(oth).alias("_b"))
     sil = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
-        F.coalesce((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")), F.lit(0.0)))
+        F.coalesce((F.col("_b") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_b")), F.lit(0.0)))
     return per.agg((F.sum(F.col("_w") * sil) / F.sum("_w")).alias("silhouette"),
                    F.sum("_w").cast("bigint").alias("n"))
 
