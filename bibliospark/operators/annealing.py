@@ -29,14 +29,22 @@ n lambda_j is fractional; the default allows count_j <= ceil(n lambda_j).
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bibliospark.session import checkpointed
+
+# The grouped fit runs this module's functions on the Python workers; they
+# travel by value, so executors need only pyspark, numpy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EPS = 1e-8
 DEFAULT_TEMPERATURES = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7, 1e-8)
 METRICS = ("euclidean", "sqeuclidean", "manhattan")
@@ -208,18 +216,124 @@ def _capacity_ok(counts: np.ndarray, n: float, lam: np.ndarray, strict: bool) ->
     return bool(np.all(counts > 0) and np.all(counts <= cap + 1e-9))
 
 
+# Largest number of (compressed) points of one fold that is fitted inside
+# one task; larger folds are fitted by distributed passes.
+MAX_POINTS_PER_TASK = 500_000
+
+
 def fit(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig,
         initial: dict | None = None) -> dict:
     """Fit one model per fold. ``points``: (fold, cols..., w) with w > 0;
     ``shares``: fold -> array of k target shares; ``initial``: optional
     fold -> k x d starting centres for the first temperature (otherwise
-    drawn by seeded hash). Returns fold -> FoldState of the chosen attempt."""
+    drawn by seeded hash). Returns fold -> FoldState of the chosen attempt.
+
+    The points are checkpointed once. When every fold has at most
+    ``MAX_POINTS_PER_TASK`` distinct vectors (checked by one aggregate), each
+    fold is fitted whole inside one task of a ``groupBy(fold)`` pandas
+    function, all iterations in NumPy; otherwise every iteration is two
+    distributed aggregate passes over all folds. Both run the same steps.
+    """
+    points = checkpointed(points.select("fold", *cols, "w"))
+    largest = points.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
+    if initial is None and largest <= MAX_POINTS_PER_TASK:
+        return fit_in_groups(points, cols, shares, config)
+    return fit_distributed(points, cols, shares, config, initial)
+
+
+def _fold_fit(x: np.ndarray, w: np.ndarray, hashes: np.ndarray, lam: np.ndarray,
+              config: AnnealingConfig) -> FoldState:
+    """All attempts and iterations of one fold (rows of x are distinct
+    vectors with weights w; hashes[i, a] orders the vectors for the start
+    of attempt a)."""
+    k = config.k
+    n = float(w.sum())
+    p = w / n
+    final = None
+    for attempt, t0 in enumerate(config.temperatures):
+        # the vectors of the k smallest distinct hash values, in hash order
+        _, first = np.unique(hashes[:, attempt], return_index=True)
+        centres = x[first[:k]].copy()
+        if len(centres) < k:
+            centres = np.vstack([centres, np.repeat(centres[-1:], k - len(centres), axis=0)])
+        st = FoldState(lam=lam, n=n, centers=centres, eta=lam.copy(), temp=t0, attempt=attempt)
+        for _ in range(config.max_iters):
+            st.beta = 1.0 / st.temp
+            diff = x[:, None, :] - st.centers[None, :, :]
+            if config.metric == "manhattan":
+                dist = np.abs(diff).sum(-1)
+            else:
+                dist = (diff * diff).sum(-1)
+                if config.metric == "euclidean":
+                    dist = np.sqrt(dist)
+            e = np.exp(-st.beta * dist)
+            s = np.maximum((e * st.eta).sum(1), EPS)
+            a = (p[:, None] * e / s[:, None]).sum(0)
+            eta = lam / np.maximum(a, EPS)
+            g = e * eta / np.maximum((e * eta).sum(1), EPS)[:, None]
+            b = np.maximum((g * p[:, None]).sum(0), EPS)
+            centres = (g * p[:, None]).T @ x / b[:, None]
+            label = np.argmax(g, axis=1)
+            st.prev_centers = st.centers
+            shift = float(np.max(np.abs(centres - st.centers)))
+            st.centers = centres
+            st.eta = eta
+            st.counts = np.bincount(label, weights=w, minlength=k).astype(float)
+            st.temp *= config.cooling
+            st.iterations += 1
+            if _capacity_ok(st.counts, st.n, st.lam, config.strict) or shift < config.tol:
+                break
+        empty = int(np.sum(st.counts <= 0)) if st.counts is not None else k
+        if final is None or empty < final[0]:
+            final = (empty, st)
+        if empty == 0:
+            break
+    return final[1]
+
+
+def fit_in_groups(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig) -> dict:
+    """Fit every fold inside one task per fold (see ``fit``). Only the k x d
+    state of each fold returns to the driver."""
+    spark = points.sparkSession
+    k, d = config.k, len(cols)
+    lam_rows = [(int(f), [float(v) for v in validate_shares(v, k)]) for f, v in shares.items()]
+    lam = spark.createDataFrame(lam_rows, "fold long, _lam array<double>")
+    hashes = F.array(*[F.xxhash64(*[F.col(c) for c in cols], F.lit(config.seed), F.lit(a))
+                       for a in range(len(config.temperatures))])
+    rows = points.join(F.broadcast(lam), "fold").select("fold", *cols, "w", "_lam", hashes.alias("_h"))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[cols].to_numpy(dtype=float)
+        st = _fold_fit(x, pdf["w"].to_numpy(dtype=float), np.stack(pdf["_h"].to_numpy()),
+                       np.asarray(pdf["_lam"].iloc[0], dtype=float), config)
+        prev = st.prev_centers if st.prev_centers is not None else st.centers
+        return pd.DataFrame([{
+            "fold": int(pdf["fold"].iloc[0]), "attempt": st.attempt, "iterations": st.iterations,
+            "beta": float(st.beta), "temp": float(st.temp), "n": float(st.n),
+            "centres": st.centers.ravel().tolist(), "previous": prev.ravel().tolist(),
+            "eta": st.eta.tolist(), "counts": st.counts.tolist()}])
+
+    schema = ("fold long, attempt int, iterations int, beta double, temp double, n double, "
+              "centres array<double>, previous array<double>, eta array<double>, counts array<double>")
+    out = {}
+    for r in rows.groupBy("fold").applyInPandas(run, schema).collect():
+        f = r["fold"]
+        out[f] = FoldState(
+            lam=validate_shares(shares[f], k), n=r["n"],
+            centers=np.array(r["centres"], dtype=float).reshape(k, d),
+            prev_centers=np.array(r["previous"], dtype=float).reshape(k, d),
+            eta=np.array(r["eta"], dtype=float), temp=r["temp"], beta=r["beta"],
+            counts=np.array(r["counts"], dtype=float), iterations=r["iterations"],
+            attempt=r["attempt"])
+    return out
+
+
+def fit_distributed(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig,
+                    initial: dict | None = None) -> dict:
+    """Fit every fold by distributed passes (see ``fit``)."""
     spark = points.sparkSession
     k, d = config.k, len(cols)
     terms = _Terms(cols, k, config.metric)
-    # The passes re-read the points many times: cut their lineage once to a
-    # reliable checkpoint (survives executor loss, keeps each plan small).
-    points = points.select("fold", *cols, "w").checkpoint(eager=True)
     eta_aggs = terms.eta_sums()
     g = terms.gibbs()
     p = F.col("w") / F.col("_n")

@@ -89,3 +89,26 @@ def values_at_ranks(positions: DataFrame, targets: DataFrame, value: str, rank:
 def interpolated_quantile(lower: Column, upper: Column, frac: Column) -> Column:
     """Linear interpolation between the two order statistics around h."""
     return lower + (upper - lower) * frac
+
+
+def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with ``_md_<col>``: the exact median of the non-null values
+    of each column (mean of the two middle values for an even count).
+
+    The values become per-column histograms and positions (above), so no
+    task ever holds all values of a column; only the two middle ranks per
+    column are looked up.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols
+    ])).alias("_r")).select("_r.feature", "_r.value")
+    pos = cumulative_positions(value_histogram(long, "value", ["feature"]), "value", ["feature"])
+    totals = pos.groupBy("feature").agg(F.max("total").alias("total"))
+    lo = F.floor((F.col("total") - 1) / 2).cast("long") + 1
+    targets = totals.select("feature", F.explode(F.array_distinct(F.array(
+        lo, F.least(lo + 1, F.col("total")).cast("long")))).alias("r"))
+    hit = values_at_ranks(pos, targets, "value", "r", ["feature"])
+    per = hit.groupBy("feature").agg(F.avg("value_at_r").alias("_md"))
+    names = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(f"_md_{c}"))])
+    return (per.withColumn("_name", names[F.col("feature")]).groupBy()
+            .pivot("_name", [f"_md_{c}" for c in cols]).agg(F.first("_md")))

@@ -13,8 +13,11 @@ from bibliospark.operators.evaluate import (
     predicted_shares as shares_op, regression_errors as regression_op, silhouette,
 )
 from bibliospark.operators.folds import fold_keys
-from bibliospark.plans.features import build_features_pipeline
+from bibliospark.operators.joins import with_totals
+from bibliospark.operators.ranking import column_medians
+from bibliospark.plans.features import features_table
 from bibliospark.plans.folds import MAX_FOLDS, features_by_group, fold_statistics
+from bibliospark.session import checkpointed
 from bibliospark.plans.results import (
     build_all_high_institutions, build_enhanced_pipeline, build_fold_targets,
 )
@@ -23,9 +26,10 @@ CV_FEATURES = ["normalised_citations", "top_citation_percentile"]
 ALL = 0  # fold id of a model fitted on every row
 
 
-def cv_config(max_iters: int = 20) -> da.AnnealingConfig:
-    """The job configuration: two clusters, seed 42, the reference
-    temperature schedule and cooling, ceil-capacity and centre-shift stops."""
+def cv_config(max_iters: int = 3000) -> da.AnnealingConfig:
+    """The job configuration: two clusters, seed 42, up to 3000 iterations
+    per temperature, the nine-temperature schedule with cooling 0.999,
+    ceil-capacity and centre-shift stops."""
     return da.AnnealingConfig(k=2, max_iters=max_iters, seed=42)
 
 
@@ -74,7 +78,7 @@ def prepare_folds(spark: SparkSession, root: str, cols=CV_FEATURES) -> dict:
     distinct raw vector (rows are never copied per fold; only distinct
     vectors are, once per fold).
     """
-    feats = build_features_pipeline(spark, root).select("output_id", "ukprn", *cols).cache()
+    feats = features_table(spark, root).select("output_id", "ukprn", *cols).cache()
     stats = fold_statistics(features_by_group(feats, names=cols)).cache()
     params = _scale_params(stats).cache()
     folds = [r[0] for r in fold_keys(feats, "ukprn").limit(MAX_FOLDS + 1).collect()]
@@ -91,8 +95,8 @@ def prepare_folds(spark: SparkSession, root: str, cols=CV_FEATURES) -> dict:
     test = _apply_params(own_h.select("fold", *cols, F.col("_own").cast("double").alias("w")),
                          params, cols).groupBy("fold", *cols).agg(F.sum("w").alias("w"))
     return {"features": feats, "params": params, "folds": folds,
-            "own": own_h.checkpoint(eager=True), "train": train.checkpoint(eager=True),
-            "test": test.checkpoint(eager=True)}
+            "own": checkpointed(own_h), "train": checkpointed(train),
+            "test": checkpointed(test)}
 
 
 def fold_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -103,29 +107,26 @@ def fold_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig):
-    """One model over every output, target shares from all institutions."""
+    """One model over every output, target shares from all institutions.
+
+    Null features are filled with the feature median, then standard-scaled
+    with the population moments of the filled column; the scalars come
+    from one aggregate each and are attached as a one-row broadcast.
+    """
     cols = CV_FEATURES
-    feats = build_features_pipeline(spark, root).select("output_id", "ukprn", *cols).cache()
-    long = features_by_group(feats.withColumn("_g", F.lit(None).cast("bigint")), group="_g",
-                             names=cols)
-    med = long.where(F.col("value").isNotNull()).groupBy("feature").agg(
-        F.median("value").alias("median"))
-    filled = feats
-    for c in cols:
-        m = med.where(F.col("feature") == c).select(F.col("median").alias(f"_md_{c}"))
-        filled = filled.join(F.broadcast(m), how="inner", on=F.lit(True)) \
-            .withColumn(c, F.coalesce(F.col(c), F.col(f"_md_{c}"))).drop(f"_md_{c}")
+    feats = features_table(spark, root).select("output_id", "ukprn", *cols)
+    med = column_medians(feats, cols)
+    filled = with_totals(feats, med).select(
+        "output_id", "ukprn", *[F.coalesce(F.col(c), F.col(f"_md_{c}")).alias(c) for c in cols])
     mom = filled.agg(*[F.avg(c).alias(f"_mu_{c}") for c in cols],
                      *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols])
-    scaled = filled.join(F.broadcast(mom), how="inner", on=F.lit(True))
-    for c in cols:
-        sd = F.col(f"_sd_{c}")
-        scaled = scaled.withColumn(c, (F.col(c) - F.col(f"_mu_{c}"))
-                                   / F.when(sd == 0, F.lit(1.0)).otherwise(sd))
-    scaled = scaled.select("output_id", "ukprn", F.lit(ALL).cast("bigint").alias("fold"), *cols) \
-        .checkpoint(eager=True)
-    points = scaled.groupBy("fold", *cols).agg(F.count(F.lit(1)).cast("double").alias("w")) \
-        .checkpoint(eager=True)
+    scaled = with_totals(filled, mom).select(
+        "output_id", "ukprn", F.lit(ALL).cast("bigint").alias("fold"),
+        *[((F.col(c) - F.col(f"_mu_{c}"))
+           / F.when(F.col(f"_sd_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_sd_{c}"))).alias(c)
+          for c in cols])
+    scaled = checkpointed(scaled)
+    points = checkpointed(scaled.groupBy("fold", *cols).agg(F.count(F.lit(1)).cast("double").alias("w")))
     totals = build_enhanced_pipeline(spark, root).agg(
         F.sum("high_scoring_outputs").alias("h"), F.sum("low_scoring_outputs").alias("l")).first()
     high = float(totals["h"]) / float(totals["h"] + totals["l"])
@@ -211,7 +212,7 @@ def predicted_shares(spark: SparkSession, root: str) -> DataFrame:
 def labelled_feature_points(spark: SparkSession, root: str) -> DataFrame:
     """Unscaled (normalised_citations, top_citation_percentile) with label 1
     for outputs of all-high institutions, else 0; null features dropped."""
-    feats = build_features_pipeline(spark, root).na.drop(subset=CV_FEATURES)
+    feats = features_table(spark, root).na.drop(subset=CV_FEATURES)
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
         .where(F.col("kind") == "all_high").select("ukprn", F.lit(1).alias("_h"))
     return feats.join(F.broadcast(high), "ukprn", "left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bibliospark.functions.payloads import is_valid_object
 from bibliospark.operators.evaluate import name_clusters as name_op
 from bibliospark.plans.clustering import labelled_outputs
-from bibliospark.plans.outputs import build_enriched_pipeline, unit_submissions
+from bibliospark.plans.outputs import enriched_table, unit_submissions
 from bibliospark.plans.results import build_all_high_institutions, build_enhanced_pipeline
 from bibliospark.sources import read_table
 
@@ -68,7 +68,7 @@ def cohort_comparison_report(spark: SparkSession, root: str) -> DataFrame:
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
         .where(F.col("kind") == "all_high")
     naming = name_op(labels, high).withColumnRenamed("label", "cohort")
-    enriched = build_enriched_pipeline(spark, root)
+    enriched = enriched_table(spark, root)
     extra = unit_submissions(read_table(spark, root, "submissions")).select(
         "output_id", "factual_significance")
     rows = enriched.join(labels.select("output_id", "cluster"), "output_id") \

@@ -13,7 +13,9 @@ from bibliospark.operators.joins import with_totals
 from bibliospark.operators.ranking import (
     cumulative_positions, explode_positions, value_histogram, values_at_ranks,
 )
-from bibliospark.plans.outputs import ENRICHED_OUTPUTS_SQL, build_enriched_pipeline
+from bibliospark.plans.outputs import ENRICHED_OUTPUTS_SQL, build_enriched_pipeline, enriched_table
+from bibliospark.session import tables_dir
+from bibliospark.sources import write_version
 
 FEATURES = ["normalised_citations", "top_citation_percentile", "log_authors"]
 
@@ -35,11 +37,20 @@ def build_clustering_features(enriched: DataFrame) -> DataFrame:
 
 
 def build_features_pipeline(spark: SparkSession, root: str) -> DataFrame:
+    """Pure plan of the clustering features from the landed tables."""
     return build_clustering_features(build_enriched_pipeline(spark, root))
 
 
+def features_table(spark: SparkSession, root: str) -> DataFrame:
+    """The clustering features written as a new table version in the shared
+    folder and read back: the iterative and per-fold jobs re-read them many
+    times and should start from files, not from the payload parses."""
+    feats = build_clustering_features(enriched_table(spark, root))
+    return spark.read.parquet(write_version(feats, tables_dir(spark), "clustering_features"))
+
+
 def clustering_features(spark: SparkSession, root: str) -> DataFrame:
-    return build_features_pipeline(spark, root)
+    return features_table(spark, root)
 
 
 _ZSCORE_SQL = f"""
@@ -61,7 +72,7 @@ FROM z
 
 
 def zscore_by_year(spark: SparkSession, root: str) -> DataFrame:
-    x = build_enriched_pipeline(spark, root).select(
+    x = enriched_table(spark, root).select(
         "output_id", "year", F.log1p("total_citations").alias("_x"))
     return zscore_by_group(x, "_x", "year", "z").select("output_id", "year", "z")
 
@@ -70,7 +81,7 @@ ZSCORE_BY_YEAR_SQL = f"WITH {_ZSCORE_SQL}\nSELECT output_id, year, z FROM z"
 
 
 def year_mean_std(spark: SparkSession, root: str) -> DataFrame:
-    x = build_enriched_pipeline(spark, root).select(
+    x = enriched_table(spark, root).select(
         "year", F.log1p("total_citations").alias("_x"))
     return group_mean_sd(x, "_x", "year")
 
@@ -86,7 +97,7 @@ FROM e WHERE year IS NOT NULL GROUP BY year
 
 
 def skewness_class(spark: SparkSession, root: str) -> DataFrame:
-    c = build_enriched_pipeline(spark, root).where(F.col("total_citations").isNotNull())
+    c = enriched_table(spark, root).where(F.col("total_citations").isNotNull())
     g1 = F.col("skewness")
     label = (F.when(g1 > 1, "highly positively skewed").when(g1 < -1, "highly negatively skewed")
              .when((g1 > -0.5) & (g1 < 0.5), "approximately symmetric")
@@ -129,7 +140,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 
 
 def citation_histogram_fixed(spark: SparkSession, root: str) -> DataFrame:
-    return equal_width_histogram(build_enriched_pipeline(spark, root), "total_citations", 300)
+    return equal_width_histogram(enriched_table(spark, root), "total_citations", 300)
 
 
 CITATION_HISTOGRAM_FIXED_SQL = f"""
@@ -149,7 +160,7 @@ FROM range(1, 301) g(i) CROSS JOIN r LEFT JOIN c ON c.bin = g.i
 def global_rank(spark: SparkSession, root: str) -> DataFrame:
     """rank = 1 + rows with a strictly smaller total (ties share the rank),
     from value positions joined back to the rows."""
-    rows = build_enriched_pipeline(spark, root).where(F.col("total_citations").isNotNull()) \
+    rows = enriched_table(spark, root).where(F.col("total_citations").isNotNull()) \
         .select("output_id", "total_citations")
     pos = cumulative_positions(value_histogram(rows, "total_citations"), "total_citations")
     return rows.join(pos.select("total_citations", F.col("start").alias("rank")),
@@ -175,7 +186,7 @@ def features_long(features: DataFrame, names=FEATURES) -> DataFrame:
 def qq_series(spark: SparkSession, root: str) -> DataFrame:
     """Normal Q-Q points of normalised_citations: i, Phi^-1(i/(n+1)), the
     i-th smallest value, and mean + sd * theoretical."""
-    vals = build_features_pipeline(spark, root).where(
+    vals = features_table(spark, root).where(
         F.col("normalised_citations").isNotNull()).select(F.col("normalised_citations").alias("v"))
     stats = vals.agg(F.count(F.lit(1)).alias("_n"), F.avg("v").alias("_m"),
                      F.stddev_samp("v").alias("_s"))
@@ -237,4 +248,4 @@ def density_histogram(long: DataFrame) -> DataFrame:
 
 
 def density_histogram_auto(spark: SparkSession, root: str) -> DataFrame:
-    return density_histogram(features_long(build_features_pipeline(spark, root)))
+    return density_histogram(features_long(features_table(spark, root)))

@@ -89,11 +89,19 @@ def build_enriched_pipeline(spark: SparkSession, root: str) -> DataFrame:
         build_output_metrics_pipeline(spark, root))
 
 
-def enriched_outputs(spark: SparkSession, root: str) -> DataFrame:
+def enriched_table(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched outputs written as a new version of the refined table in
+    the shared folder and read back. Jobs downstream start from this scan:
+    the three payload parses and joins run once per job, and the plans (and
+    any recomputation after a lost executor) start at the written files."""
     enriched = build_enriched_pipeline(spark, root)
     return spark.read.parquet(write_version(enriched, tables_dir(spark), "enriched_outputs"))
 
 
+def enriched_outputs(spark: SparkSession, root: str) -> DataFrame:
+    return enriched_table(spark, root)
+
+
 _FIELDS_SQL = ", ".join(f"f.{c}" for c in SUBMISSION_FIELDS)
 
 ENRICHED_OUTPUTS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,16 +37,25 @@ def shared_dir(spark: SparkSession) -> str:
 
     Written tables and streaming checkpoints live below it so that they
     survive the loss of any executor. The setting is read from the session;
-    a job never invents a machine-local folder.
+    a job never invents a machine-local folder. When no checkpoint folder is
+    configured, the session's warehouse folder (the other shared location a
+    cluster names) is used and ``DataFrame.checkpoint`` is pointed below it.
     """
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = sc.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        value = f"{warehouse.rstrip('/')}/bibliospark-checkpoints"
+        sc.setCheckpointDir(value)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
@@ -58,3 +67,11 @@ def tables_dir(spark: SparkSession) -> str:
 def new_version_id() -> str:
     """A version name that sorts by creation time and never repeats."""
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised to the reliable checkpoint folder, with its
+    lineage cut: later plans start at the checkpoint files, and a lost
+    executor does not force a recomputation from the sources."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -97,3 +97,23 @@ def test_predict_rebalance_and_sums(spark, cloud):
     got = pred.sort_values(["x", "y"]).label.to_numpy()
     order = np.lexsort((cloud[:30, 1], cloud[:30, 0]))
     assert (got == want[order]).all()
+
+
+def test_fit_inside_tasks_equals_distributed_passes(spark, cloud):
+    """The per-fold in-task fit and the distributed passes run the same
+    attempts and steps: same chosen attempt, iterations and centres, for
+    two folds fitted together (one fold with a tied pair of vectors)."""
+    uniq, counts = np.unique(cloud, axis=0, return_counts=True)
+    pts = _frame(spark, uniq, counts.astype(float), fold=1).unionByName(
+        _frame(spark, cloud[:90], fold=2))
+    shares = {1: [0.7, 0.3], 2: [0.5, 0.5]}
+    cfg = da.AnnealingConfig(k=2, max_iters=40, temperatures=(1.0, 0.1))
+    local = da.fit_in_groups(pts, ["x", "y"], shares, cfg)
+    dist = da.fit_distributed(pts, ["x", "y"], shares, cfg)
+    assert set(local) == set(dist) == {1, 2}
+    for f in (1, 2):
+        assert local[f].attempt == dist[f].attempt
+        assert local[f].iterations == dist[f].iterations
+        np.testing.assert_allclose(local[f].centers, dist[f].centers, rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(local[f].eta, dist[f].eta, rtol=1e-9)
+        np.testing.assert_allclose(local[f].counts, dist[f].counts)
