@@ -58,3 +58,18 @@ def test_resume_after_interruption_gives_latest_once(spark):
         "10.1/b": ("2021-03-03 10:00:00", 4),
         "10.1/c": ("2021-03-02 10:00:00", None),
     }
+
+
+def test_replayed_batch_changes_nothing(spark):
+    from bibliospark.streaming.payloads import upsert_latest
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(run, "landing")
+    _land(spark, landing)
+    batch = spark.read.parquet(landing)
+    upsert_latest(spark, batch, run, "latest", 0, buckets=4)
+    once = sorted(read_latest(spark, run, "latest").collect())
+    upsert_latest(spark, batch, run, "latest", 0, buckets=4)
+    twice = sorted(read_latest(spark, run, "latest").collect())
+    assert once == twice
+    assert len(twice) == 3
