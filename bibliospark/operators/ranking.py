@@ -72,18 +72,62 @@ def explode_positions(df: DataFrame, start: str = "start", end: str = "end",
             .drop("_c"))
 
 
+RANK_BUCKETS = 65_536
+
+
+def rank_bucket_width(total: Column) -> Column:
+    """Width (in ranks) of the rank buckets of a group of ``total`` rows:
+    at most ``RANK_BUCKETS`` buckets per group."""
+    return F.greatest(F.lit(1), F.ceil(total / RANK_BUCKETS)).cast("long")
+
+
+def rank_bucket(rank: Column, width: Column) -> Column:
+    return F.floor((rank - 1) / width).cast("long")
+
+
+def with_rank_buckets(positions: DataFrame, width: Column, out: str = "_rb") -> DataFrame:
+    """One row per rank bucket that a value's position range
+    ``[start, end]`` touches (one for most values; a frequent value spans
+    several). The rows per group are at most distinct values + buckets."""
+    return positions.withColumn(out, F.explode(F.sequence(
+        rank_bucket(F.col("start"), width), rank_bucket(F.col("end"), width))))
+
+
 def values_at_ranks(positions: DataFrame, targets: DataFrame, value: str, rank: str,
                     groups: Sequence[str] = ()) -> DataFrame:
     """For each target row (groups..., rank), the value whose position
-    range holds that rank. ``targets`` is small (a few ranks per group) and
-    is broadcast; the range condition is evaluated against it."""
-    t = targets.alias("t")
-    p = positions.select(*groups, value, "start", "end").alias("p")
-    cond = (F.col(f"t.{rank}") >= F.col("p.start")) & (F.col(f"t.{rank}") <= F.col("p.end"))
+    range holds that rank (null when none does).
+
+    Positions and targets meet on (groups, rank bucket), an equi-join, and
+    the range test runs only inside a bucket: a target is compared with the
+    few values of its own bucket, never with every value of its group.
+    """
+    groups = list(groups)
+    widths = positions.groupBy(*groups).agg(
+        rank_bucket_width(F.max("total")).alias("_bw"))
+    p = positions.select(*groups, value, "start", "end")
+    t = targets
+    if groups:
+        p = p.join(F.broadcast(widths), groups)
+        t = t.join(F.broadcast(widths), groups, "left")
+    else:
+        p = _attach(p, widths)
+        t = _attach(t, widths)
+    p = with_rank_buckets(p, F.col("_bw")).drop("_bw").alias("p")
+    t = t.withColumn("_rb", rank_bucket(F.col(rank), F.col("_bw"))).drop("_bw").alias("t")
+    cond = (F.col("t._rb") == F.col("p._rb")) & (F.col(f"t.{rank}") >= F.col("p.start")) \
+        & (F.col(f"t.{rank}") <= F.col("p.end"))
     for g in groups:
         cond = cond & (F.col(f"t.{g}") == F.col(f"p.{g}"))
-    return (F.broadcast(t).join(p, cond, "left")
-            .select("t.*", F.col(f"p.{value}").alias(f"{value}_at_{rank}")))
+    out_cols = [F.col(f"t.{c}") for c in targets.columns]
+    return t.join(p, cond, "left").select(*out_cols, F.col(f"p.{value}").alias(f"{value}_at_{rank}"))
+
+
+def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Columns of a one-row frame on every row (broadcast on a constant key)."""
+    one = F.lit(1)
+    return df.withColumn("_one", one).join(
+        F.broadcast(one_row.withColumn("_one", one)), "_one", "left").drop("_one")
 
 
 def interpolated_quantile(lower: Column, upper: Column, frac: Column) -> Column:
@@ -104,9 +148,9 @@ def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ])).alias("_r")).select("_r.feature", "_r.value")
     pos = cumulative_positions(value_histogram(long, "value", ["feature"]), "value", ["feature"])
     totals = pos.groupBy("feature").agg(F.max("total").alias("total"))
-    lo = F.floor((F.col("total") - 1) / 2).cast("long") + 1
-    targets = totals.select("feature", F.explode(F.array_distinct(F.array(
-        lo, F.least(lo + 1, F.col("total")).cast("long")))).alias("r"))
+    lo = F.floor((F.col("total") + 1) / 2).cast("long")
+    hi = F.floor(F.col("total") / 2).cast("long") + 1
+    targets = totals.select("feature", F.explode(F.array_distinct(F.array(lo, hi))).alias("r"))
     hit = values_at_ranks(pos, targets, "value", "r", ["feature"])
     per = hit.groupBy("feature").agg(F.avg("value_at_r").alias("_md"))
     names = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(f"_md_{c}"))])

@@ -3,8 +3,11 @@ brute-force NumPy/pandas versions on invented rows with ties and nulls."""
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from bibliospark.operators import ranking
+
 from bibliospark.operators.features import zscore_by_group
 from bibliospark.operators.ranking import cumulative_positions, explode_positions, value_histogram
 from bibliospark.plans.features import density_histogram, equal_width_histogram
@@ -70,3 +73,31 @@ def test_density_histogram_matches_numpy(spark):
     mu, sd = x.mean(), x.std(ddof=1)
     assert np.allclose(pdf.x.to_numpy(), grid)
     assert np.allclose(pdf.y.to_numpy(), np.exp(-0.5 * ((grid - mu) / sd) ** 2) / (sd * np.sqrt(2 * np.pi)))
+
+
+@pytest.mark.parametrize("buckets", [3, 65_536])
+def test_values_at_ranks_by_rank_buckets(spark, monkeypatch, buckets):
+    """Every rank of every group finds its value, with frequent values
+    spanning several rank buckets; out-of-range ranks find none."""
+    monkeypatch.setattr(ranking, "RANK_BUCKETS", buckets)
+    vals = {"a": [5, 5, 5, 5, 5, 5, 1, 2, 9, 9], "b": [7, 3, 3]}
+    df = spark.createDataFrame([(g, v) for g, vs in vals.items() for v in vs], "g string, v long")
+    pos = ranking.cumulative_positions(ranking.value_histogram(df, "v", ["g"]), "v", ["g"], buckets=1)
+    targets = spark.createDataFrame(
+        [(g, r) for g, vs in vals.items() for r in range(0, len(vs) + 2)], "g string, r long")
+    got = {(x.g, x.r): x.v_at_r for x in ranking.values_at_ranks(pos, targets, "v", "r", ["g"]).collect()}
+    for g, vs in vals.items():
+        s = sorted(vs)
+        for r in range(0, len(vs) + 2):
+            assert got[(g, r)] == (s[r - 1] if 1 <= r <= len(vs) else None)
+    flat = ranking.cumulative_positions(ranking.value_histogram(df, "v"), "v", buckets=1)
+    one = spark.createDataFrame([(r,) for r in range(1, 14)], "r long")
+    got = {x.r: x.v_at_r for x in ranking.values_at_ranks(flat, one, "v", "r").collect()}
+    assert got == {r: sorted(vals["a"] + vals["b"])[r - 1] for r in range(1, 14)}
+
+
+def test_column_medians(spark):
+    df = spark.createDataFrame([(1.0, None), (3.0, 2.0), (2.0, 5.0), (10.0, 1.0), (None, 7.0), (4.0, 7.0)],
+                               "a double, b double")
+    row = ranking.column_medians(df, ["a", "b"]).first()
+    assert row["_md_a"] == np.median([1, 3, 2, 10, 4]) and row["_md_b"] == np.median([2, 5, 1, 7, 7])
