@@ -107,3 +107,22 @@ def test_divergences_and_regression_errors(spark):
     assert math.isclose(e.rmse, math.sqrt(np.mean((a - p) ** 2)))
     assert math.isclose(e.mape, np.mean([abs(10 / 80) * 100, abs(10 / 100) * 100, 0.0]))
     assert math.isclose(e.r2, 1 - ((a - p) ** 2).sum() / ((a - a.mean()) ** 2).sum())
+
+
+def test_frequency_ranks_match_sorted_counts(spark):
+    """Rank by (count descending, value ascending) equals a pandas sort, on
+    made-up values with a hot value and many tied counts."""
+    from bibliospark.operators import ranking
+    from bibliospark.operators.folds import frequency_ranks
+
+    rng = np.random.default_rng(5)
+    vals = [("a", float(v)) for v in rng.integers(0, 25, 300)] + [("a", 7.0)] * 50 + \
+        [("b", float(v)) for v in rng.integers(0, 5, 40)]
+    df = spark.createDataFrame(vals, "feature string, value double")
+    got = frequency_ranks(ranking.value_histogram(df, "value", ["feature"])).toPandas()
+    pdf = pd.DataFrame(vals, columns=["feature", "value"]).value_counts().rename("n").reset_index()
+    pdf = pdf.sort_values(["feature", "n", "value"], ascending=[True, False, True])
+    pdf["_p"] = pdf.groupby("feature").cumcount() + 1
+    merged = got.merge(pdf, on=["feature", "value"], suffixes=("", "_want"))
+    assert len(merged) == len(pdf) == len(got)
+    assert (merged["_p"] == merged["_p_want"]).all() and (merged["n"] == merged["n_want"]).all()
