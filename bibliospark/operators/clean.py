@@ -15,6 +15,14 @@ def delete_rows_by_values(df: DataFrame, column: str, values: Iterable) -> DataF
     return df.where(not_in_keep_null(F.col(column), values))
 
 
+def select_existing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Select the named columns that exist, in the order given; names the
+    frame lacks are skipped instead of failing (a lenient projection for
+    files whose column set varies by delivery)."""
+    present = set(df.columns)
+    return df.select(*[F.col(f"`{c}`") for c in columns if c in present])
+
+
 def split_on_null(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """(rows where column is null, rows where it is not) over one plan."""
     return df.where(F.col(column).isNull()), df.where(F.col(column).isNotNull())

@@ -22,18 +22,46 @@ FEATURES = ["normalised_citations", "top_citation_percentile", "log_authors"]
 # ------------------------------------------------------------- features
 
 
+def _normalised_citations(enriched: DataFrame) -> DataFrame:
+    x = enriched.withColumn("_x", F.log1p("total_citations"))
+    return zscore_by_group(x, "_x", "year", "normalised_citations").drop("_x")
+
+
+def _filled_percentile(enriched: DataFrame) -> DataFrame:
+    return enriched.withColumn("top_citation_percentile", F.coalesce(
+        F.col("top_citation_percentile").cast("double"), F.lit(100.0)))
+
+
+def _log_authors(enriched: DataFrame) -> DataFrame:
+    return enriched.withColumn("log_authors", log1p_filled("additional_authors"))
+
+
+# Feature name -> transform that adds it; only requested features are built,
+# so an unrequested feature adds nothing to the plan (no window, no join).
+FEATURE_TRANSFORMS = {
+    "normalised_citations": _normalised_citations,
+    "top_citation_percentile": _filled_percentile,
+    "log_authors": _log_authors,
+}
+
+
+def build_selected_features(enriched: DataFrame, wanted=FEATURES) -> DataFrame:
+    """(output_id, ukprn, year, wanted features...) with only the wanted
+    transforms applied, in the order of ``wanted``."""
+    unknown = [f for f in wanted if f not in FEATURE_TRANSFORMS]
+    if unknown:
+        raise ValueError(f"unknown features: {unknown}")
+    out = enriched
+    for name in wanted:
+        out = FEATURE_TRANSFORMS[name](out)
+    return out.select("output_id", "ukprn", "year", *wanted)
+
+
 def build_clustering_features(enriched: DataFrame) -> DataFrame:
     """normalised_citations = ln(1 + total_citations) standardised within
     the publication year; top_citation_percentile with null read as 100;
     log_authors = ln(1 + additional authors, null as 0)."""
-    x = enriched.select("output_id", "ukprn", "year", "top_citation_percentile",
-                        "additional_authors", F.log1p("total_citations").alias("_x"))
-    z = zscore_by_group(x, "_x", "year", "normalised_citations")
-    return z.select(
-        "output_id", "ukprn", "year", "normalised_citations",
-        F.coalesce(F.col("top_citation_percentile").cast("double"),
-                   F.lit(100.0)).alias("top_citation_percentile"),
-        log1p_filled("additional_authors").alias("log_authors"))
+    return build_selected_features(enriched, FEATURES)
 
 
 def build_features_pipeline(spark: SparkSession, root: str) -> DataFrame:

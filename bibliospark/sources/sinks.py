@@ -15,7 +15,9 @@ from bibliospark.session import new_version_id
 
 def csv_options(sep: str = ",") -> dict[str, str]:
     """Options shared by the delimited writer and reader so that a file
-    round-trips exactly: white space kept, quotes doubled, ISO timestamps."""
+    round-trips: white space kept, quotes doubled, ISO timestamps. As in any
+    plain CSV file, an empty string and a null are both an empty field and
+    read back as null."""
     return {
         "header": "true", "sep": sep, "quote": '"', "escape": '"',
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
