@@ -234,9 +234,14 @@ def calinski_harabasz_index(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------- cross-validation
 
 
-def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | None = None) -> DataFrame:
-    """One row per left-out institution: target share, fit statistics,
-    predicted and actual high / low percentages and divergences."""
+def cv_models(spark: SparkSession, root: str, config: da.AnnealingConfig | None = None) -> dict:
+    """Fit one model per left-out institution and label its rows.
+
+    Returns the fold preparation, targets, fitted states, the training
+    labels (weighted distinct vectors), the naming of each fold's clusters
+    from the all-high institutions among its training rows, and the batch
+    predictions of the left-out rows.
+    """
     config = config or cv_config()
     cols = CV_FEATURES
     prep = prepare_folds(spark, root, cols)
@@ -247,7 +252,6 @@ def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | Non
     train = prep["train"].where(F.col("fold").isin(usable))
     states = da.fit(train, cols, shares, config)
     labels = da.label_points(train, cols, states, config)
-    quality = da.inertia_bcss(labels, cols, states)
     # naming: training rows of all-high institutions under each fold's model
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
         .where(F.col("kind") == "all_high").select(F.col("ukprn").alias("_inst"))
@@ -264,6 +268,17 @@ def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | Non
         .withColumn("high_cluster", F.when(F.col("_c0") > F.col("_c1"), 0).otherwise(1))
     test = prep["test"].where(F.col("fold").isin(usable))
     pred = da.predict(test, cols, states, config)
+    return {"prep": prep, "targets": targets, "states": states, "labels": labels,
+            "naming": naming, "pred": pred, "config": config}
+
+
+def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | None = None) -> DataFrame:
+    """One row per left-out institution: target share, fit statistics,
+    predicted and actual high / low percentages and divergences."""
+    m = cv_models(spark, root, config)
+    cols = CV_FEATURES
+    states, naming, pred, targets = m["states"], m["naming"], m["pred"], m["targets"]
+    quality = da.inertia_bcss(m["labels"], cols, states)
     pct = pred.join(F.broadcast(naming.select("fold", "high_cluster")), "fold").groupBy("fold").agg(
         (100.0 * F.sum(F.when(F.col("label") == F.col("high_cluster"), F.col("w")).otherwise(0.0))
          / F.sum("w")).alias("predicted_high_pct"), F.sum("w").alias("n_test"))
@@ -278,6 +293,26 @@ def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | Non
     return out
 
 
+def cluster_share_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per left-out institution, the share of training rows (fit labels)
+    and of left-out rows (batch predictions) in each cluster id, with the
+    fold's name for the cluster. Shares are by cluster id, so a fold whose
+    clusters come out in the other order is still reported correctly."""
+    m = cv_models(spark, root)
+    rows = m["labels"].select("fold", F.lit("train").alias("role"), F.col("label").alias("cluster"), "w") \
+        .unionByName(m["pred"].select("fold", F.lit("test").alias("role"),
+                                      F.col("label").alias("cluster"), "w"))
+    per = rows.groupBy("fold", "role", "cluster").agg(F.sum("w").alias("_n"))
+    tot = rows.groupBy("fold", "role").agg(F.sum("w").alias("_t"))
+    grid = tot.select("fold", "role", F.explode(F.array(F.lit(0), F.lit(1))).alias("cluster"))
+    names = m["naming"].select("fold", "high_cluster")
+    return grid.join(tot, ["fold", "role"]).join(per, ["fold", "role", "cluster"], "left") \
+        .join(F.broadcast(names), "fold") \
+        .select(F.col("fold").cast("bigint").alias("fold"), "role", F.col("cluster").cast("int").alias("cluster"),
+                F.when(F.col("cluster") == F.col("high_cluster"), "high").otherwise("low").alias("label"),
+                (F.coalesce(F.col("_n"), F.lit(0.0)) / F.col("_t")).alias("share"))
+
+
 def logo_cv_clustering(spark: SparkSession, root: str) -> DataFrame:
     return run_logo_cv(spark, root)
 
