@@ -38,8 +38,7 @@ def cumulative_positions(hist: DataFrame, value: str, groups: Sequence[str] = ()
         probs = [i / buckets for i in range(1, buckets)]
         cuts = hist.groupBy(*groups).agg(
             F.percentile_approx(value, probs, 10000).alias("_cuts"))
-        keyed = hist.join(F.broadcast(cuts), groups) if groups else \
-            hist.join(F.broadcast(cuts.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k")).drop("_k")
+        keyed = hist.join(F.broadcast(cuts), groups) if groups else _attach(hist, cuts)
         keyed = keyed.withColumn(
             "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
     else:
