@@ -317,13 +317,16 @@ def logo_cv_clustering(spark: SparkSession, root: str) -> DataFrame:
     return run_logo_cv(spark, root)
 
 
-def regression_errors(spark: SparkSession, root: str) -> DataFrame:
+def cv_regression_errors(spark: SparkSession, root: str) -> DataFrame:
+    """MAE, RMSE, MAPE and R2 of the cross-validated model's predicted
+    high percentage against the actual one, over folds."""
     cv = run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()).cache()
     return regression_op(cv, "actual_high_pct", "predicted_high_pct", "actual_low_pct", "predicted_low_pct")
 
 
-def divergences(spark: SparkSession, root: str) -> DataFrame:
-    """Per fold KL, JS and TVD, plus a row with fold null holding the means."""
+def cv_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold KL, JS and TVD between the cross-validated model's predicted
+    and the actual shares, plus a row with fold null holding the means."""
     cv = run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()).cache()
     per = cv.select(F.col("fold").cast("bigint").alias("fold"), "kl", "js", "tvd")
     mean = per.agg(F.lit(None).cast("bigint").alias("fold"), F.avg("kl").alias("kl"),

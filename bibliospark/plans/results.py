@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from bibliospark.functions.columns import round_half_even, safe_ratio
 from bibliospark.operators.clean import pick_per_key
+from bibliospark.operators.evaluate import divergences as divergences_op
+from bibliospark.operators.evaluate import regression_errors as regression_op
 from bibliospark.operators.joins import with_totals
 from bibliospark.plans.outputs import unit_submissions
 from bibliospark.session import tables_dir
@@ -199,3 +201,77 @@ SELECT fold, high, low, CASE WHEN high + low = 0 THEN NULL ELSE high / (high + l
        CASE WHEN h + l = 0 THEN NULL ELSE 100.0 * l / (h + l) END AS actual_low_pct
 FROM f
 """
+
+
+# -------------------------------------------- target-share prediction errors
+
+
+def target_share_predictions(targets: DataFrame) -> DataFrame:
+    """Per left-out institution with an actual profile and a target: the
+    actual high / low percentages and the prediction that the institution
+    follows the high share of all other institutions (the share that the
+    size-constrained clustering is asked to reproduce)."""
+    pred_high = F.lit(100.0) * F.col("high_share")
+    return targets.where(F.col("actual_high_pct").isNotNull() & F.col("high_share").isNotNull()).select(
+        "fold", "actual_high_pct", "actual_low_pct", pred_high.alias("predicted_high_pct"),
+        (F.lit(100.0) - pred_high).alias("predicted_low_pct"))
+
+
+def regression_errors(spark: SparkSession, root: str) -> DataFrame:
+    """MAE, RMSE, MAPE (low share where actual high is 0) and R2 of the
+    target-share prediction against each institution's actual high share."""
+    p = target_share_predictions(fold_targets(spark, root))
+    return regression_op(p, "actual_high_pct", "predicted_high_pct", "actual_low_pct", "predicted_low_pct")
+
+
+def divergences(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold KL (predicted || actual) and JS divergence in bits and total
+    variation between predicted and actual (high, low) fractions, plus a
+    row with fold null holding the means over folds."""
+    p = target_share_predictions(fold_targets(spark, root)).select(
+        "fold", *[(F.col(c) / 100).alias(a) for c, a in [
+            ("predicted_high_pct", "_p0"), ("predicted_low_pct", "_p1"),
+            ("actual_high_pct", "_a0"), ("actual_low_pct", "_a1")]])
+    per = divergences_op(p, ["_p0", "_p1"], ["_a0", "_a1"]).select(
+        F.col("fold").cast("bigint").alias("fold"), "kl", "js", "tvd")
+    mean = per.agg(F.lit(None).cast("bigint").alias("fold"), F.avg("kl").alias("kl"),
+                   F.avg("js").alias("js"), F.avg("tvd").alias("tvd"))
+    return per.unionByName(mean)
+
+
+_PREDICTIONS_SQL = f"""
+t AS ({FOLD_TARGETS_SQL}),
+d AS (
+  SELECT fold, actual_high_pct AS a, 100.0 * high_share AS p,
+         actual_low_pct AS al, 100.0 - 100.0 * high_share AS pl
+  FROM t WHERE actual_high_pct IS NOT NULL AND high_share IS NOT NULL
+)"""
+
+REGRESSION_ERRORS_SQL = f"""
+WITH {_PREDICTIONS_SQL},
+m AS (SELECT avg(a) AS ma FROM d)
+SELECT avg(abs(a - p)) AS mae, sqrt(avg((a - p) * (a - p))) AS rmse,
+       avg(100.0 * CASE WHEN a = 0 THEN (CASE WHEN al = 0 THEN NULL ELSE abs((al - pl) / al) END)
+                        ELSE abs((a - p) / a) END) AS mape,
+       CASE WHEN sum((a - ma) * (a - ma)) = 0
+            THEN (CASE WHEN sum((a - p) * (a - p)) = 0 THEN 1.0 ELSE 0.0 END)
+            ELSE 1 - sum((a - p) * (a - p)) / sum((a - ma) * (a - ma)) END AS r2
+FROM d, m
+"""
+
+DIVERGENCES_SQL = f"""
+WITH {_PREDICTIONS_SQL},
+f AS (SELECT fold, p / 100 AS p0, pl / 100 AS p1, a / 100 AS a0, al / 100 AS a1 FROM d),
+g AS (SELECT *, (p0 + a0) / 2 AS m0, (p1 + a1) / 2 AS m1 FROM f),
+r AS (
+  SELECT CAST(fold AS BIGINT) AS fold,
+         p0 * log2(p0 / (a0 + 1e-8) + 1e-8) + p1 * log2(p1 / (a1 + 1e-8) + 1e-8) AS kl,
+         ((p0 * log2(p0 / (m0 + 1e-8) + 1e-8) + p1 * log2(p1 / (m1 + 1e-8) + 1e-8))
+          + (a0 * log2(a0 / (m0 + 1e-8) + 1e-8) + a1 * log2(a1 / (m1 + 1e-8) + 1e-8))) / 2 AS js,
+         (abs(p0 - a0) + abs(p1 - a1)) / 2 AS tvd
+  FROM g
+)
+SELECT fold, kl, js, tvd FROM r
+UNION ALL
+SELECT CAST(NULL AS BIGINT), avg(kl), avg(js), avg(tvd) FROM r
+"""
