@@ -28,7 +28,6 @@ n lambda_j is fractional; the default allows count_j <= ceil(n lambda_j).
 
 from __future__ import annotations
 
-import math
 import sys
 from dataclasses import dataclass, field
 
@@ -480,7 +479,7 @@ def rebalance_two(labelled: DataFrame, cols: list[str], states: dict, shares: di
     Points are weighted; the boundary point may be split. The order by
     distance comes from distributed value positions, not a fold-wide sort.
     """
-    from bibliospark.operators.ranking import cumulative_positions, value_histogram
+    from bibliospark.operators.ranking import cumulative_positions
 
     spark = labelled.sparkSession
     sdf = state_table(spark, states, len(cols), 2)
