@@ -82,6 +82,26 @@ def silhouette(points: DataFrame, cols: list[str], label: str = "label") -> Data
                    F.sum("_w").cast("bigint").alias("n"))
 
 
+def silhouette_squared(points: DataFrame, cols: list[str], label: str = "label") -> DataFrame:
+    """Mean silhouette with squared Euclidean dissimilarity, exact in O(n k).
+
+    With squared distances the mean dissimilarity of a point to a label
+    expands into that label's count, vector sum and sum of squared norms,
+    so no pair of points is ever formed; this is Spark ML's
+    ``ClusteringEvaluator`` silhouette (a singleton label scores 0). The
+    scalar it returns is wrapped as a one-row frame.
+    """
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = points.na.drop(subset=cols).select(*cols, F.col(label).cast("double").alias("_label"))
+    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(rows)
+    evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol="_label",
+                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
+    value = evaluator.evaluate(vec)
+    return points.sparkSession.createDataFrame([(float(value),)], "silhouette_squared double")
+
+
 def name_clusters(labelled: DataFrame, high_groups: DataFrame, group: str = "ukprn",
                   label: str = "cluster") -> DataFrame:
     """Cluster 0 means 'high' only when strictly more rows of the known

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bibliospark.operators import annealing as da
 from bibliospark.operators.evaluate import (
     calinski_harabasz, davies_bouldin, divergences as divergences_op, name_clusters as name_op,
-    predicted_shares as shares_op, regression_errors as regression_op, silhouette,
+    predicted_shares as shares_op, regression_errors as regression_op, silhouette, silhouette_squared,
 )
 from bibliospark.operators.folds import fold_keys
 from bibliospark.operators.joins import with_totals
@@ -223,6 +223,12 @@ def silhouette_index(spark: SparkSession, root: str) -> DataFrame:
     return silhouette(labelled_feature_points(spark, root), CV_FEATURES)
 
 
+def silhouette_squared_index(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette of the same points and labels with squared Euclidean
+    dissimilarity: exact without pairing points, at any size."""
+    return silhouette_squared(labelled_feature_points(spark, root), CV_FEATURES)
+
+
 def davies_bouldin_index(spark: SparkSession, root: str) -> DataFrame:
     return davies_bouldin(labelled_feature_points(spark, root), CV_FEATURES)
 

@@ -126,3 +126,28 @@ def test_frequency_ranks_match_sorted_counts(spark):
     merged = got.merge(pdf, on=["feature", "value"], suffixes=("", "_want"))
     assert len(merged) == len(pdf) == len(got)
     assert (merged["_p"] == merged["_p_want"]).all() and (merged["n"] == merged["n_want"]).all()
+
+
+def test_squared_silhouette_matches_brute_force(spark):
+    """Squared-Euclidean silhouette against all pairwise distances, on
+    made-up points with a repeated point and a singleton label."""
+    from bibliospark.operators.evaluate import silhouette_squared
+
+    rng = np.random.default_rng(9)
+    x = np.round(np.vstack([rng.normal(0, 1, (30, 2)), rng.normal(2, 1, (25, 2)), [[2.0, 2.0]], [[5.0, 5.0]]]), 2)
+    x = np.vstack([x, x[:1]])
+    lab = np.array([0] * 30 + [1] * 26 + [2] + [0])
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, lab)],
+                               "a double, b double, label int")
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)
+    s = []
+    for i in range(len(x)):
+        own = lab == lab[i]
+        if own.sum() == 1:
+            s.append(0.0)
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, lab == k].mean() for k in set(lab) if k != lab[i])
+        s.append((b - a) / max(a, b))
+    got = silhouette_squared(df, ["a", "b"]).first().silhouette_squared
+    assert math.isclose(got, np.mean(s), rel_tol=1e-9)
