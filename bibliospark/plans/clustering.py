@@ -106,7 +106,8 @@ def fold_shares(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------- single model
 
 
-def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig):
+def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig,
+                    enriched: DataFrame | None = None):
     """One model over every output, target shares from all institutions.
 
     Null features are filled with the feature median, then standard-scaled
@@ -114,7 +115,7 @@ def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig):
     from one aggregate each and are attached as a one-row broadcast.
     """
     cols = CV_FEATURES
-    feats = features_table(spark, root).select("output_id", "ukprn", *cols)
+    feats = features_table(spark, root, enriched).select("output_id", "ukprn", *cols)
     med = column_medians(feats, cols)
     filled = with_totals(feats, med).select(
         "output_id", "ukprn", *[F.coalesce(F.col(c), F.col(f"_md_{c}")).alias(c) for c in cols])
@@ -184,10 +185,10 @@ def inertia_bcss(spark: SparkSession, root: str) -> DataFrame:
     return da.inertia_bcss(labels, CV_FEATURES, states).drop("fold")
 
 
-def labelled_outputs(spark: SparkSession, root: str) -> DataFrame:
+def labelled_outputs(spark: SparkSession, root: str, enriched: DataFrame | None = None) -> DataFrame:
     """(output_id, ukprn, cluster) of the all-outputs model's fit labels."""
     config = cv_config()
-    scaled, points, states, _ = _all_rows_model(spark, root, config)
+    scaled, points, states, _ = _all_rows_model(spark, root, config, enriched)
     labels = da.label_points(points, CV_FEATURES, states, config)
     return scaled.join(labels.select("fold", *CV_FEATURES, F.col("label").alias("cluster")),
                        ["fold", *CV_FEATURES]).select("output_id", "ukprn", "cluster")

@@ -64,11 +64,11 @@ def cohort_profile(rows: DataFrame, cohort: str = "cohort") -> DataFrame:
 def cohort_comparison_report(spark: SparkSession, root: str) -> DataFrame:
     """Outputs labelled by the all-outputs annealing model, the clusters
     named high / low from the all-high institutions, then profiled."""
-    labels = labelled_outputs(spark, root).cache()
+    enriched = enriched_table(spark, root)
+    labels = labelled_outputs(spark, root, enriched).cache()
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
         .where(F.col("kind") == "all_high")
     naming = name_op(labels, high).withColumnRenamed("label", "cohort")
-    enriched = enriched_table(spark, root)
     extra = unit_submissions(read_table(spark, root, "submissions")).select(
         "output_id", "factual_significance")
     rows = enriched.join(labels.select("output_id", "cluster"), "output_id") \

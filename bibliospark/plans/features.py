@@ -67,11 +67,12 @@ def build_features_pipeline(spark: SparkSession, root: str) -> DataFrame:
     return build_clustering_features(build_enriched_pipeline(spark, root))
 
 
-def features_table(spark: SparkSession, root: str) -> DataFrame:
+def features_table(spark: SparkSession, root: str, enriched: DataFrame | None = None) -> DataFrame:
     """The clustering features written as a new table version in the shared
     folder and read back: the iterative and per-fold jobs re-read them many
-    times and should start from files, not from the payload parses."""
-    feats = build_clustering_features(enriched_table(spark, root))
+    times and should start from files, not from the payload parses. A job
+    that already holds the enriched table passes it in."""
+    feats = build_clustering_features(enriched if enriched is not None else enriched_table(spark, root))
     return spark.read.parquet(write_version(feats, tables_dir(spark), "clustering_features"))
 
 
