@@ -4,9 +4,12 @@ distributed aggregate passes.
 Points arrive compressed: one row per distinct feature vector with a
 weight ``w`` (identical vectors have identical terms in every formula, so a
 weighted distinct vector is exact). Many independent models are fitted at
-once: every row carries a ``fold`` and every pass is one ``groupBy(fold)``
-aggregate whose per-fold state (centres, eta, beta) is a small broadcast
-table. Only k x (d + 2) numbers per fold return to the driver per pass.
+once: every row carries a ``fold``. When every fold's distinct vectors fit
+a checked bound, each fold is fitted inside one task (``applyInPandas`` by
+fold, all iterations in NumPy). Otherwise every pass is one
+``groupBy(fold)`` aggregate whose per-fold state (centres, eta, beta) is a
+small broadcast table, and only k x (d + 2) numbers per fold return to the
+driver per pass. Both paths run the same steps.
 
 One iteration (temperature T, beta = 1/T, target shares lambda):
 
