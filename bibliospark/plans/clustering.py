@@ -78,9 +78,9 @@ def prepare_folds(spark: SparkSession, root: str, cols=CV_FEATURES) -> dict:
     distinct raw vector (rows are never copied per fold; only distinct
     vectors are, once per fold).
     """
-    feats = features_table(spark, root).select("output_id", "ukprn", *cols).cache()
-    stats = fold_statistics(features_by_group(feats, names=cols)).cache()
-    params = _scale_params(stats).cache()
+    feats = features_table(spark, root).select("output_id", "ukprn", *cols)
+    stats = checkpointed(fold_statistics(features_by_group(feats, names=cols)))
+    params = checkpointed(_scale_params(stats))
     folds = [r[0] for r in fold_keys(feats, "ukprn").limit(MAX_FOLDS + 1).collect()]
     if len(folds) > MAX_FOLDS:
         raise ValueError("too many folds")
@@ -100,7 +100,7 @@ def prepare_folds(spark: SparkSession, root: str, cols=CV_FEATURES) -> dict:
 
 
 def fold_shares(spark: SparkSession, root: str) -> DataFrame:
-    return build_fold_targets(build_enhanced_pipeline(spark, root)).cache()
+    return checkpointed(build_fold_targets(build_enhanced_pipeline(spark, root)))
 
 
 # --------------------------------------------------------- single model
@@ -327,14 +327,14 @@ def logo_cv_clustering(spark: SparkSession, root: str) -> DataFrame:
 def cv_regression_errors(spark: SparkSession, root: str) -> DataFrame:
     """MAE, RMSE, MAPE and R2 of the cross-validated model's predicted
     high percentage against the actual one, over folds."""
-    cv = run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()).cache()
+    cv = checkpointed(run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()))
     return regression_op(cv, "actual_high_pct", "predicted_high_pct", "actual_low_pct", "predicted_low_pct")
 
 
 def cv_divergences(spark: SparkSession, root: str) -> DataFrame:
     """Per fold KL, JS and TVD between the cross-validated model's predicted
     and the actual shares, plus a row with fold null holding the means."""
-    cv = run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()).cache()
+    cv = checkpointed(run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()))
     per = cv.select(F.col("fold").cast("bigint").alias("fold"), "kl", "js", "tvd")
     mean = per.agg(F.lit(None).cast("bigint").alias("fold"), F.avg("kl").alias("kl"),
                    F.avg("js").alias("js"), F.avg("tvd").alias("tvd"))
