@@ -167,7 +167,7 @@ def annealing_predict(spark: SparkSession, root: str) -> DataFrame:
 def rebalance_two_clusters(spark: SparkSession, root: str) -> DataFrame:
     config = cv_config()
     _, points, states, shares = _all_rows_model(spark, root, config)
-    labels = da.label_points(points, CV_FEATURES, states, config).cache()
+    labels = checkpointed(da.label_points(points, CV_FEATURES, states, config))
     moved = da.rebalance_two(labels, CV_FEATURES, states, shares)
     before = labels.groupBy(F.col("label").alias("cluster")).agg(F.sum("w").alias("n_before"))
     after = moved.groupBy(F.col("label").alias("cluster")).agg(F.sum("w").alias("n_after"))
@@ -201,7 +201,7 @@ def name_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predicted_shares(spark: SparkSession, root: str) -> DataFrame:
-    rows = labelled_outputs(spark, root).cache()
+    rows = checkpointed(labelled_outputs(spark, root))
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
         .where(F.col("kind") == "all_high")
     return shares_op(rows, name_op(rows, high))

@@ -13,6 +13,7 @@ from bibliospark.operators.evaluate import name_clusters as name_op
 from bibliospark.plans.clustering import labelled_outputs
 from bibliospark.plans.outputs import enriched_table, unit_submissions
 from bibliospark.plans.results import build_all_high_institutions, build_enhanced_pipeline
+from bibliospark.session import checkpointed
 from bibliospark.sources import read_table
 
 # Features of the cohort profile: categorical ones are counted per value,
@@ -65,7 +66,7 @@ def cohort_comparison_report(spark: SparkSession, root: str) -> DataFrame:
     """Outputs labelled by the all-outputs annealing model, the clusters
     named high / low from the all-high institutions, then profiled."""
     enriched = enriched_table(spark, root)
-    labels = labelled_outputs(spark, root, enriched).cache()
+    labels = checkpointed(labelled_outputs(spark, root, enriched))
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
         .where(F.col("kind") == "all_high")
     naming = name_op(labels, high).withColumnRenamed("label", "cohort")
