@@ -258,24 +258,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts keep nothing and lose nothing, and repeated rows are repeats of
     each other. Columns of these names in ``docs`` are replaced.
     """
-    docs = docs.drop("n_bytes", "spans", "kept", "text_key").withColumn("text_key", F.xxhash64("text"))
-    found = repeated_spans(docs.select("text_key", "text")).groupBy("text_key", "start", "end").agg(
+    docs = docs.drop("n_bytes", "spans", "kept").withColumn("_text_key", F.xxhash64("text"))
+    found = repeated_spans(docs.select(F.col("_text_key").alias("text_key"), "text")).groupBy("text_key", "start", "end").agg(
         F.count(F.lit(1)).alias("n"))
-    found = found.groupBy("text_key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
-    joined = docs.join(found, "text_key", "left").drop("text_key")
-    schema = StructType([f for f in joined.schema if f.name != "found"] + StructType.fromDDL(
+    found = found.groupBy(F.col("text_key").alias("_text_key")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_ranges"))
+    joined = docs.join(found, "_text_key", "left").drop("_text_key")
+    schema = StructType([f for f in joined.schema if f.name != "_ranges"] + StructType.fromDDL(
         "n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary").fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             cuts = [cut_out((text or "").encode(), ranges or []) for text, ranges in
-                    zip(batch["text"].to_pylist(), batch["found"].to_pylist())]
-            others = [n for n in batch.schema.names if n != "found"]
+                    zip(batch["text"].to_pylist(), batch["_ranges"].to_pylist())]
+            others = [n for n in batch.schema.names if n != "_ranges"]
             sizes, spans, kept = zip(*cuts)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[n] for n in others), pa.array(sizes, pa.int64()),
-                 pa.array(spans, batch.schema.field("found").type), pa.array(kept, pa.binary())],
+                 pa.array(spans, batch.schema.field("_ranges").type), pa.array(kept, pa.binary())],
                 [*others, "n_bytes", "spans", "kept"])
 
     return joined.mapInArrow(run, schema)

@@ -18,7 +18,7 @@ ROW_BYTES = 16
 #: Steps of a metadata dimension, and of each digit that orders ties.
 STEPS = 1_024
 #: Copies of one text stay together unless they exceed this part of a shard.
-HOT_SHARE = 0.05
+HOT_SHARE = 0.02
 DIMENSIONS = ("source", "lang", "size")
 #: Documents that are numbered together.
 SLOT_ROWS = 200_000
