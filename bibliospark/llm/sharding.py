@@ -49,7 +49,7 @@ def _medians(units: DataFrame, leaves: dict[int, int]) -> dict[int, tuple]:
                 *[x for d in DIMENSIONS for x in (F.lit(d), F.col(d).cast("int"))])).alias("dim", "at"))
         else:
             place = F.lit(None).cast("int")
-            for n, (dim, *before) in found.items():
+            for n, (dim, *before) in found.items():  # nodes with units only
                 here = F.col(dim) == before[0]
                 if digit == 2:
                     here &= F.col("tie1") == before[1]
@@ -65,7 +65,7 @@ def _medians(units: DataFrame, leaves: dict[int, int]) -> dict[int, tuple]:
         if digit == 0:
             hit = histogram.where(F.col("upto") >= F.col("all") * part[F.col("node")])
         else:
-            goals = F.create_map(*[F.lit(x) for n in leaves for x in (n, goal[n] - skipped[n])])
+            goals = F.create_map(*[F.lit(x) for n in found for x in (n, goal[n] - skipped[n])])
             hit = histogram.where((F.col("upto") >= goals[F.col("node")]) | (F.col("upto") == F.col("all")))
         best = hit.groupBy("node", "dim", "width", "all").agg(
             F.min_by(F.struct("at", "bytes", "upto"), "at").alias("cut"))
@@ -75,9 +75,15 @@ def _medians(units: DataFrame, leaves: dict[int, int]) -> dict[int, tuple]:
             if digit == 0:
                 found[n] = (r["best"]["dim"],)
                 goal[n] = r["best"]["all"] * (leaves[n] // 2) / leaves[n]
-            found[n] += (cut["at"],)
-            skipped[n] += cut["upto"] - cut["bytes"]
-    return {n: f for n, f in found.items() if f}
+            before = cut["upto"] - cut["bytes"]
+            # at the last digit, the units there go to the side that needs them more
+            nearer = digit == 2 and 2 * (goal[n] - skipped[n]) > before + cut["upto"]
+            found[n] += (cut["at"] + nearer,)
+            skipped[n] += before
+        found = {n: f for n, f in found.items() if f}
+        if not found:
+            break
+    return found
 
 
 def grow_tree(units: DataFrame, n_shards: int) -> DataFrame:
