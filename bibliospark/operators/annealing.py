@@ -1,38 +1,25 @@
 """Size-constrained clustering by deterministic annealing, fitted as
 distributed aggregate passes.
 
-Points arrive compressed: one row per distinct feature vector with a
-weight ``w`` (identical vectors have identical terms in every formula, so a
-weighted distinct vector is exact). Many independent models are fitted at
-once: every row carries a ``fold``. When every fold's distinct vectors fit
-a checked bound, each fold is fitted inside one task (``applyInPandas`` by
-fold, all iterations in NumPy). Otherwise every pass is one
-``groupBy(fold)`` aggregate whose per-fold state (centres, eta, beta) is a
-small broadcast table, and only k x (d + 2) numbers per fold return to the
-driver per pass. Both paths run the same steps.
-
-One iteration (temperature T, beta = 1/T, target shares lambda):
-
-* pass 1: e_ij = exp(-beta d(x_i, c_j)), s_i = max(sum_j e_ij eta_j, 1e-8),
-  eta_j <- lambda_j / max(sum_i p_i e_ij / s_i, 1e-8);
-* pass 2: g_ij = e_ij eta_j / max(sum_j e_ij eta_j, 1e-8),
-  c_j <- sum_i g_ij p_i x_i / max(sum_i g_ij p_i, 1e-8), label_i = argmax_j g_ij
-  (first wins), cluster counts = sum of w per label;
-* T <- cooling * T; stop when the counts meet the capacities, when the
-  centres stop moving (``tol``), or after ``max_iters``.
-
-The outer loop tries the temperatures in turn with fresh initial centres
-and keeps the first attempt whose labels fill all k clusters (else the one
-with the fewest empty clusters), keeping that attempt's whole state.
-
-Capacity test: ``strict`` is count_j <= n lambda_j, which cannot hold when
-n lambda_j is fractional; the default allows count_j <= ceil(n lambda_j).
+Points arrive compressed: one row per distinct feature vector with a weight
+``w``. Many independent models are fitted at once; every row carries the
+``fold`` of its model. At temperature T a point belongs to cluster j with
+
+    p_ij = eta_j exp(-d(x_i, c_j) / T) / sum_l eta_l exp(-d(x_i, c_l) / T).
+
+One pass over the points returns, per fold, k x (1 + k + d) sums. From them a
+Newton step moves the weights eta towards soft cluster sizes that equal the
+target shares, and every centre moves to the p-weighted mean of the points. Passes repeat
+until sizes and centres stand still; then the temperature falls. The number
+of passes does not depend on the number of points, and no task or driver
+ever holds the points of a model.
 """
 
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -43,23 +30,21 @@ from pyspark.sql import types as T
 
 from bibliospark.session import checkpointed
 
-# The grouped fit runs this module's functions on the Python workers; they
+# The passes run this module's functions on the Python workers; they
 # travel by value, so executors need only pyspark, numpy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EPS = 1e-8
-DEFAULT_TEMPERATURES = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7, 1e-8)
+DEFAULT_TEMPERATURES = (1.0, 0.5, 0.25, 0.125, 0.0625, 0.05)
 METRICS = ("euclidean", "sqeuclidean", "manhattan")
 
 
 @dataclass
 class AnnealingConfig:
     k: int = 2
-    max_iters: int = 1000
+    max_iters: int = 200  # passes per temperature
     temperatures: tuple[float, ...] = DEFAULT_TEMPERATURES
-    cooling: float = 0.999
-    tol: float = 1e-7
-    strict: bool = False
+    tol: float = 1e-3
     seed: int = 42
     metric: str = "euclidean"
 
@@ -89,14 +74,8 @@ class FoldState:
     n: float
     centers: np.ndarray
     eta: np.ndarray
-    temp: float = 1.0
     beta: float = 1.0
-    prev_centers: np.ndarray | None = None
-    counts: np.ndarray | None = None
     iterations: int = 0
-    attempt: int = 0
-    done: bool = False
-    best: dict | None = field(default=None)
 
 
 def distance_columns(cols: list[str], centre: list[Column], metric: str) -> Column:
@@ -115,7 +94,9 @@ class _Terms:
         self.cols, self.k = cols, k
         self.centre = [[F.col(f"_c{j}_{f}") for f in range(d)] for j in range(k)]
         self.dist = [distance_columns(cols, self.centre[j], metric) for j in range(k)]
-        self.e = [F.exp(-F.col("_beta") * self.dist[j]) for j in range(k)]
+        # relative to the nearest centre, so that far points do not underflow
+        nearest = F.least(*self.dist) if k > 1 else self.dist[0]
+        self.e = [F.exp(-F.col("_beta") * (self.dist[j] - nearest)) for j in range(k)]
 
     def eta_sums(self) -> list[Column]:
         s = F.greatest(sum((self.e[j] * F.col(f"_eta{j}") for j in range(self.k)), F.lit(0.0)),
@@ -139,13 +120,13 @@ class _Terms:
         return best
 
 
-def _state_frame(spark: SparkSession, states: dict, d: int, k: int, fresh_eta: dict | None = None) -> DataFrame:
+def state_table(spark: SparkSession, states: dict, d: int, k: int) -> DataFrame:
+    """The fitted models as a table with one row per fold."""
     rows = []
     for fold, st in states.items():
-        eta = fresh_eta[fold] if fresh_eta is not None else st.eta
         row = {"fold": fold, "_beta": float(st.beta), "_n": float(st.n)}
         for j in range(k):
-            row[f"_eta{j}"] = float(eta[j])
+            row[f"_eta{j}"] = float(st.eta[j])
             for f in range(d):
                 row[f"_c{j}_{f}"] = float(st.centers[j, f])
         rows.append(row)
@@ -158,37 +139,11 @@ def _state_frame(spark: SparkSession, states: dict, d: int, k: int, fresh_eta: d
     return spark.createDataFrame(pdf, schema)
 
 
-MAX_LITERAL_FOLDS = 256
-
-
-def with_state(points: DataFrame, states: dict, d: int, k: int, fresh_eta: dict | None = None) -> DataFrame:
-    """Attach each fold's state columns to its rows.
-
-    Up to ``MAX_LITERAL_FOLDS`` folds the state is a literal map keyed by
-    fold (no broadcast job per pass); beyond that it is a broadcast join of
-    the state table (its size is folds x (k(d+1)+2) numbers).
-    """
-    if len(states) > MAX_LITERAL_FOLDS:
-        sdf = _state_frame(points.sparkSession, states, d, k, fresh_eta)
-        return points.join(F.broadcast(sdf), "fold")
-    names = ["_beta", "_n"] + [f"_eta{j}" for j in range(k)] + \
-        [f"_c{j}_{f}" for j in range(k) for f in range(d)]
-    entries = []
-    for fold, st in states.items():
-        eta = fresh_eta[fold] if fresh_eta is not None else st.eta
-        vals = [float(st.beta), float(st.n)] + [float(eta[j]) for j in range(k)] + \
-            [float(st.centers[j, f]) for j in range(k) for f in range(d)]
-        entries += [F.lit(int(fold)), F.lit(vals)]
-    state = F.element_at(F.create_map(*entries), F.col("fold"))
-    out = points.where(F.col("fold").isin([int(f) for f in states])).withColumn("_state", state)
-    return out.select(*points.columns, *[F.col("_state")[i].alias(n) for i, n in enumerate(names)])
-
-
-def initial_centers(points: DataFrame, cols: list[str], k: int, seed: int, attempt: int) -> dict:
+def initial_centers(points: DataFrame, cols: list[str], k: int, seed: int) -> dict:
     """k distinct vectors per fold: the k smallest of a seeded hash of the
     vector (one ``min_by`` aggregate per centre, no sort of the fold)."""
     spark = points.sparkSession
-    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed), F.lit(attempt))
+    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
     taken = points.select("fold", F.array(*[F.col(c) for c in cols]).alias("_v"), h.alias("_h"))
     chosen: dict = {}
     picked: list[tuple[int, int]] = []
@@ -211,207 +166,88 @@ def initial_centers(points: DataFrame, cols: list[str], k: int, seed: int, attem
     return out
 
 
-def _capacity_ok(counts: np.ndarray, n: float, lam: np.ndarray, strict: bool) -> bool:
-    cap = n * lam
-    if not strict:
-        cap = np.ceil(cap - 1e-9)
-    return bool(np.all(counts > 0) and np.all(counts <= cap + 1e-9))
-
-
-# Largest number of (compressed) points of one fold that is fitted inside
-# one task; larger folds are fitted by distributed passes.
-MAX_POINTS_PER_TASK = 500_000
+#: Compressed points that one task of a pass reads.
+ROWS_PER_TASK = 200_000
+
+
+def _soft_sums(points: DataFrame, cols: list[str], folds: np.ndarray, centres: np.ndarray,
+               eta: np.ndarray, beta: float, metric: str) -> np.ndarray:
+    """One pass: for each of ``folds`` and each cluster j, the sums of
+    ``w p_j``, ``w p_j p_l`` (every l) and ``w p_j x`` over the fold's points.
+    Every task returns its part of them."""
+    k, d = centres.shape[1:]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(folds), k, 1 + k + d))
+        for pdf in batches:
+            at = np.minimum(np.searchsorted(folds, pdf["fold"].to_numpy()), len(folds) - 1)
+            own = folds[at] == pdf["fold"].to_numpy()
+            at, x, w = at[own], pdf[cols].to_numpy(float)[own], pdf["w"].to_numpy(float)[own]
+            diff = x[:, None, :] - centres[at]
+            dist = np.abs(diff).sum(-1) if metric == "manhattan" else (diff * diff).sum(-1)
+            if metric == "euclidean":
+                dist = np.sqrt(dist)
+            e = np.exp(-beta * (dist - dist.min(1, keepdims=True)))
+            p = e * eta[at] / (e * eta[at]).sum(1, keepdims=True)
+            each = np.concatenate([np.ones((len(x), 1)), p, x], 1)
+            np.add.at(sums, at, (w[:, None] * p)[:, :, None] * each[:, None, :])
+        yield pd.DataFrame({"fold": folds, "sums": list(sums.reshape(len(folds), -1))})
+
+    out = np.zeros((len(folds), k, 1 + k + d))
+    for r in points.mapInPandas(run, "fold long, sums array<double>").collect():
+        out[np.searchsorted(folds, r["fold"])] += np.reshape(r["sums"], out.shape[1:])
+    return out
 
 
 def fit(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig,
         initial: dict | None = None) -> dict:
     """Fit one model per fold. ``points``: (fold, cols..., w) with w > 0;
     ``shares``: fold -> array of k target shares; ``initial``: optional
-    fold -> k x d starting centres for the first temperature (otherwise
-    drawn by seeded hash). Returns fold -> FoldState of the chosen attempt.
-
-    The points are checkpointed once. When every fold has at most
-    ``MAX_POINTS_PER_TASK`` distinct vectors (checked by one aggregate), each
-    fold is fitted whole inside one task of a ``groupBy(fold)`` pandas
-    function, all iterations in NumPy; otherwise every iteration is two
-    distributed aggregate passes over all folds. Both run the same steps.
-    """
-    points = checkpointed(points.select("fold", *cols, "w"))
-    largest = points.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
-    if initial is None and largest <= MAX_POINTS_PER_TASK:
-        return fit_in_groups(points, cols, shares, config)
-    return fit_distributed(points, cols, shares, config, initial)
-
-
-def _fold_fit(x: np.ndarray, w: np.ndarray, hashes: np.ndarray, lam: np.ndarray,
-              config: AnnealingConfig) -> FoldState:
-    """All attempts and iterations of one fold (rows of x are distinct
-    vectors with weights w; hashes[i, a] orders the vectors for the start
-    of attempt a)."""
-    k = config.k
-    n = float(w.sum())
-    p = w / n
-    final = None
-    for attempt, t0 in enumerate(config.temperatures):
-        # the vectors of the k smallest distinct hash values, in hash order
-        _, first = np.unique(hashes[:, attempt], return_index=True)
-        centres = x[first[:k]].copy()
-        if len(centres) < k:
-            centres = np.vstack([centres, np.repeat(centres[-1:], k - len(centres), axis=0)])
-        st = FoldState(lam=lam, n=n, centers=centres, eta=lam.copy(), temp=t0, attempt=attempt)
-        for _ in range(config.max_iters):
-            st.beta = 1.0 / st.temp
-            diff = x[:, None, :] - st.centers[None, :, :]
-            if config.metric == "manhattan":
-                dist = np.abs(diff).sum(-1)
-            else:
-                dist = (diff * diff).sum(-1)
-                if config.metric == "euclidean":
-                    dist = np.sqrt(dist)
-            e = np.exp(-st.beta * dist)
-            s = np.maximum((e * st.eta).sum(1), EPS)
-            a = (p[:, None] * e / s[:, None]).sum(0)
-            eta = lam / np.maximum(a, EPS)
-            g = e * eta / np.maximum((e * eta).sum(1), EPS)[:, None]
-            b = np.maximum((g * p[:, None]).sum(0), EPS)
-            centres = (g * p[:, None]).T @ x / b[:, None]
-            label = np.argmax(g, axis=1)
-            st.prev_centers = st.centers
-            shift = float(np.max(np.abs(centres - st.centers)))
-            st.centers = centres
-            st.eta = eta
-            st.counts = np.bincount(label, weights=w, minlength=k).astype(float)
-            st.temp *= config.cooling
-            st.iterations += 1
-            if _capacity_ok(st.counts, st.n, st.lam, config.strict) or shift < config.tol:
-                break
-        empty = int(np.sum(st.counts <= 0)) if st.counts is not None else k
-        if final is None or empty < final[0]:
-            final = (empty, st)
-        if empty == 0:
-            break
-    return final[1]
-
-
-def fit_in_groups(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig) -> dict:
-    """Fit every fold inside one task per fold (see ``fit``). Only the k x d
-    state of each fold returns to the driver."""
-    spark = points.sparkSession
-    k, d = config.k, len(cols)
-    lam_rows = [(int(f), [float(v) for v in validate_shares(v, k)]) for f, v in shares.items()]
-    lam = spark.createDataFrame(lam_rows, "fold long, _lam array<double>")
-    hashes = F.array(*[F.xxhash64(*[F.col(c) for c in cols], F.lit(config.seed), F.lit(a))
-                       for a in range(len(config.temperatures))])
-    rows = points.join(F.broadcast(lam), "fold").select("fold", *cols, "w", "_lam", hashes.alias("_h"))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[cols].to_numpy(dtype=float)
-        st = _fold_fit(x, pdf["w"].to_numpy(dtype=float), np.stack(pdf["_h"].to_numpy()),
-                       np.asarray(pdf["_lam"].iloc[0], dtype=float), config)
-        prev = st.prev_centers if st.prev_centers is not None else st.centers
-        return pd.DataFrame([{
-            "fold": int(pdf["fold"].iloc[0]), "attempt": st.attempt, "iterations": st.iterations,
-            "beta": float(st.beta), "temp": float(st.temp), "n": float(st.n),
-            "centres": st.centers.ravel().tolist(), "previous": prev.ravel().tolist(),
-            "eta": st.eta.tolist(), "counts": st.counts.tolist()}])
-
-    schema = ("fold long, attempt int, iterations int, beta double, temp double, n double, "
-              "centres array<double>, previous array<double>, eta array<double>, counts array<double>")
-    out = {}
-    for r in rows.groupBy("fold").applyInPandas(run, schema).collect():
-        f = r["fold"]
-        out[f] = FoldState(
-            lam=validate_shares(shares[f], k), n=r["n"],
-            centers=np.array(r["centres"], dtype=float).reshape(k, d),
-            prev_centers=np.array(r["previous"], dtype=float).reshape(k, d),
-            eta=np.array(r["eta"], dtype=float), temp=r["temp"], beta=r["beta"],
-            counts=np.array(r["counts"], dtype=float), iterations=r["iterations"],
-            attempt=r["attempt"])
-    return out
-
-
-def fit_distributed(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig,
-                    initial: dict | None = None) -> dict:
-    """Fit every fold by distributed passes (see ``fit``)."""
-    spark = points.sparkSession
-    k, d = config.k, len(cols)
-    terms = _Terms(cols, k, config.metric)
-    eta_aggs = terms.eta_sums()
-    g = terms.gibbs()
-    p = F.col("w") / F.col("_n")
-    lab = _Terms.argmax(g)
-    centre_aggs = [F.sum(g[j] * p).alias(f"_b{j}") for j in range(k)]
-    centre_aggs += [F.sum(g[j] * p * F.col(c)).alias(f"_s{j}_{f}") for j in range(k)
-                    for f, c in enumerate(cols)]
-    centre_aggs += [F.sum(F.when(lab == j, F.col("w")).otherwise(F.lit(0.0))).alias(f"_k{j}")
-                    for j in range(k)]
+    fold -> k x d starting centres (otherwise drawn by a seeded hash).
+    Returns fold -> FoldState."""
+    points = points.select("fold", *cols, "w")
+    points = checkpointed(points.repartition(1 + points.count() // ROWS_PER_TASK))
     totals = {r["fold"]: float(r["n"]) for r in
               points.groupBy("fold").agg(F.sum("w").alias("n")).collect()}
-    lam = {f: validate_shares(shares[f], k) for f in totals}
-    pending = set(totals)
-    final: dict = {}
-    for attempt, t0 in enumerate(config.temperatures):
-        if not pending:
-            break
-        if attempt == 0 and initial is not None:
-            starts = {f: np.asarray(initial[f], dtype=float) for f in pending}
-        else:
-            starts = initial_centers(points.where(F.col("fold").isin(list(pending))), cols, k,
-                                     config.seed, attempt)
-        states = {f: FoldState(lam=lam[f], n=totals[f], centers=starts[f], eta=lam[f].copy(),
-                               temp=t0, attempt=attempt) for f in pending}
-        active = dict(states)
+    if not totals:
+        return {}
+    folds = np.array(sorted(totals))
+    starts = initial or initial_centers(points, cols, config.k, config.seed)
+    lam = np.stack([validate_shares(shares[f], config.k) for f in folds])
+    n = np.array([totals[f] for f in folds])
+    centres = np.stack([np.asarray(starts[f], dtype=float) for f in folds])
+    eta, iterations = lam.copy(), np.zeros(len(folds), int)
+    apart = np.random.default_rng(config.seed).normal(size=centres.shape[1:])
+    for temperature in config.temperatures:
+        centres = centres + 10 * config.tol * apart  # centres that met can part again
+        active = np.arange(len(folds))
         for _ in range(config.max_iters):
-            if not active:
+            sums = _soft_sums(points, cols, folds[active], centres[active], eta[active],
+                              1 / temperature, config.metric) / n[active, None, None]
+            sizes, pairs = sums[..., 0], sums[..., 1:1 + config.k]
+            moved = sums[..., 1 + config.k:] / np.maximum(sizes, EPS)[..., None]
+            gap = lam[active] - sizes
+            still = (np.abs(moved - centres[active]).max((1, 2)) < config.tol) \
+                & (np.abs(gap).max(1) < config.tol)
+            centres[active] = moved
+            slope = sizes[..., None] * np.eye(config.k) - pairs + 1e-6 * np.eye(config.k)
+            step = np.linalg.solve(slope, gap[..., None])[..., 0]
+            weights = np.maximum(eta[active] * np.exp(np.clip(step, -2, 2)), 1e-300)
+            eta[active] = weights / weights.sum(1, keepdims=True)
+            iterations[active] += 1
+            active = active[~still]
+            if not len(active):
                 break
-            for st in active.values():
-                st.beta = 1.0 / st.temp
-            joined = with_state(points, active, d, k)
-            sums = {r["fold"]: r for r in joined.groupBy("fold").agg(*eta_aggs).collect()}
-            new_eta = {f: active[f].lam / np.maximum(
-                np.array([sums[f][f"_a{j}"] for j in range(k)], dtype=float), EPS) for f in active}
-            j2 = with_state(points, active, d, k, fresh_eta=new_eta)
-            res = {r["fold"]: r for r in j2.groupBy("fold").agg(*centre_aggs).collect()}
-            for f in list(active):
-                st = active[f]
-                r = res[f]
-                b = np.maximum(np.array([r[f"_b{j}"] for j in range(k)], dtype=float), EPS)
-                s = np.array([[r[f"_s{j}_{i}"] for i in range(d)] for j in range(k)], dtype=float)
-                centres = s / b[:, None]
-                st.prev_centers = st.centers
-                shift = float(np.max(np.abs(centres - st.centers)))
-                st.centers = centres
-                st.eta = new_eta[f]
-                st.counts = np.array([r[f"_k{j}"] for j in range(k)], dtype=float)
-                st.temp *= config.cooling
-                st.iterations += 1
-                if _capacity_ok(st.counts, st.n, st.lam, config.strict) or shift < config.tol:
-                    del active[f]
-        for f, st in states.items():
-            empty = int(np.sum(st.counts <= 0)) if st.counts is not None else k
-            prev = final.get(f)
-            if prev is None or empty < prev[0]:
-                final[f] = (empty, st)
-            if empty == 0:
-                pending.discard(f)
-    return {f: st for f, (_, st) in final.items()}
-
-
-def state_table(spark: SparkSession, states: dict, d: int, k: int, *, centres: str = "final") -> DataFrame:
-    """Broadcastable per-fold model: final or previous-iteration centres."""
-    view = {}
-    for f, st in states.items():
-        c = st.centers if centres == "final" or st.prev_centers is None else st.prev_centers
-        view[f] = FoldState(lam=st.lam, n=st.n, centers=c, eta=st.eta, beta=st.beta)
-    return _state_frame(spark, view, d, k)
+    return {int(f): FoldState(lam=lam[i], n=n[i], centers=centres[i], eta=eta[i],
+                              beta=1 / config.temperatures[-1], iterations=int(iterations[i]))
+            for i, f in enumerate(folds)}
 
 
 def label_points(points: DataFrame, cols: list[str], states: dict, config: AnnealingConfig) -> DataFrame:
-    """Fit labels: argmax of the last soft assignment (computed, as in the
-    fit, from the centres before the last update, the final eta and beta)."""
+    """The cluster that each point belongs to most (the first of equal ones)."""
     k, d = config.k, len(cols)
     terms = _Terms(cols, k, config.metric)
-    sdf = state_table(points.sparkSession, states, d, k, centres="previous")
+    sdf = state_table(points.sparkSession, states, d, k)
     joined = points.join(F.broadcast(sdf), "fold")
     return joined.withColumn("label", _Terms.argmax(terms.gibbs())).select(*points.columns, "label")
 
@@ -446,9 +282,9 @@ def centres_frame(spark: SparkSession, states: dict, cols: list[str]) -> DataFra
     for f, st in states.items():
         for j in range(st.centers.shape[0]):
             rows.append((int(f), j, [float(v) for v in st.centers[j]], int(st.iterations),
-                         float(st.beta), int(st.attempt)))
+                         float(st.beta)))
     return spark.createDataFrame(rows, "fold long, cluster int, centre array<double>, "
-                                       "iterations int, beta double, attempt int")
+                                       "iterations int, beta double")
 
 
 def inertia_bcss(labelled: DataFrame, cols: list[str], states: dict) -> DataFrame:

@@ -49,7 +49,7 @@ def davies_bouldin(points: DataFrame, cols: list[str], label: str = "label") ->
     # one row per ordered pair of labels: K x K over the label table
     pairs = a.join(F.broadcast(b), F.col(f"a_{label}") != F.col(f"b_{label}"))
     d = F.sqrt(_sqdist([F.col(f"a__m_{c}") for c in cols], [F.col(f"b__m_{c}") for c in cols]))
-    worst = pairs.groupBy(f"a_{label}").agg(F.max((F.col("a__s") + F.col("b__s")) / d).alias("_r"))
+    worst = pairs.groupBy(f"a_{label}").agg(F.max(F.try_divide(F.col("a__s") + F.col("b__s"), d)).alias("_r"))
     return worst.agg(F.avg("_r").alias("davies_bouldin"))
 
 
@@ -77,7 +77,7 @@ def silhouette(points: DataFrame, cols: list[str], label: str = "label") -> Data
     oth = F.when(F.col("_ol") != F.col(label), F.col("_sum") / F.col("_osize"))
     per = s.groupBy(label, *cols, "_w", "_size").agg(F.max(own).alias("_a"), F.min(oth).alias("_b"))
     sil = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
-        F.coalesce((F.col("_b") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_b")), F.lit(0.0)))
+        F.coalesce(F.try_divide(F.col("_b") - F.col("_a"), F.greatest(F.col("_a"), F.col("_b"))), F.lit(0.0)))
     return per.agg((F.sum(F.col("_w") * sil) / F.sum("_w")).alias("silhouette"),
                    F.sum("_w").cast("bigint").alias("n"))
 

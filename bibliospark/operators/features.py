@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliospark.operators.joins import join_bounded
 
 
 def group_mean_sd(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -28,7 +27,7 @@ def zscore_by_group(df: DataFrame, value: str, group: str, out: str) -> DataFram
     """
     stats = group_mean_sd(df, value, group).select(
         F.col(group).alias("_g"), F.col("mean").alias("_m"), F.col("sd").alias("_s"))
-    joined = join_bounded(df, stats, F.col(group) == F.col("_g"), "left")
+    joined = df.join(stats, F.col(group) == F.col("_g"), "left")
     usable = F.col(group).isNotNull() & F.coalesce(F.col("_s") > 0, F.lit(False))
     z = F.when(usable, (F.col(value) - F.col("_m")) / F.col("_s")).otherwise(F.lit(0.0))
     return joined.withColumn(out, z).drop("_g", "_m", "_s")

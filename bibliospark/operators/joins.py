@@ -21,12 +21,13 @@ def fill_from_lookup(df: DataFrame, lookup: DataFrame, key: str, value: str, *,
     Only rows whose value is null take part in the match (the null test is
     part of the join condition), so rows that already carry a value never fan
     out; a null row matching n lookup rows becomes n rows, unmatched rows
-    keep null. Null keys never match unless ``null_safe``.
+    keep null. Null keys never match unless ``null_safe``. Looked-up values
+    take the column's own type, so text that is no number stays as it is.
     """
     lk = lookup_key or key
     lv = lookup_value or value
     right = (lookup.where(F.col(lk).isNotNull()) if not null_safe else lookup) \
-        .select(F.col(lk).alias("_lk"), F.col(lv).alias("_lv"))
+        .select(F.col(lk).alias("_lk"), F.col(lv).cast(df.schema[value].dataType).alias("_lv"))
     left_key = F.col(key)
     match = left_key.eqNullSafe(F.col("_lk")) if null_safe else (left_key == F.col("_lk"))
     joined = df.join(right, match & F.col(value).isNull(), "left")
@@ -64,16 +65,3 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     one = F.lit(1)
     return df.withColumn("_one", one).join(
         F.broadcast(totals.withColumn("_one", one)), "_one").drop("_one")
-
-
-def join_bounded(df: DataFrame, small: DataFrame, on, how: str = "left", *,
-                 max_rows: int = 1_000_000) -> DataFrame:
-    """Join ``small`` (an aggregate whose row count is bounded by its
-    grouping domain, e.g. publication years) by broadcast after checking
-    that it really has at most ``max_rows`` rows; beyond that the planner's
-    shuffle join is used. The checked side is cached so the check does not
-    compute it twice."""
-    small = small.cache()
-    if small.count() <= max_rows:
-        return df.join(F.broadcast(small), on, how)
-    return df.join(small, on, how)

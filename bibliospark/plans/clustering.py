@@ -16,8 +16,11 @@ from bibliospark.operators.folds import fold_keys
 from bibliospark.operators.joins import with_totals
 from bibliospark.operators.ranking import column_medians
 from bibliospark.plans.features import features_table
-from bibliospark.plans.folds import MAX_FOLDS, features_by_group, fold_statistics
+from bibliospark.plans.folds import features_by_group, fold_statistics, standard_parameters
+from bibliospark.functions.columns import output_type_label
+from bibliospark.plans.outputs import unit_submissions
 from bibliospark.session import checkpointed
+from bibliospark.sources import read_table
 from bibliospark.plans.results import (
     build_all_high_institutions, build_enhanced_pipeline, build_fold_targets,
 )
@@ -26,35 +29,21 @@ CV_FEATURES = ["normalised_citations", "top_citation_percentile"]
 ALL = 0  # fold id of a model fitted on every row
 
 
-def cv_config(max_iters: int = 3000) -> da.AnnealingConfig:
-    """The job configuration: two clusters, seed 42, up to 3000 iterations
-    per temperature, the nine-temperature schedule with cooling 0.999,
-    ceil-capacity and centre-shift stops."""
-    return da.AnnealingConfig(k=2, max_iters=max_iters, seed=42)
+def cv_config() -> da.AnnealingConfig:
+    """The jobs' configuration: two clusters, seed 42."""
+    return da.AnnealingConfig(k=2, seed=42)
 
 
 # ------------------------------------------------------------ preparation
 
 
-def _scale_params(stats: DataFrame) -> DataFrame:
-    """Median fill and standard scaling fitted on the training rows."""
-    med = F.col("median")
-    rows = F.col("n") + F.col("nulls")
-    s1 = F.col("s1") + F.col("nulls") * F.coalesce(med, F.lit(0.0))
-    s2 = F.col("s2") + F.col("nulls") * F.coalesce(med * med, F.lit(0.0))
-    mean = F.try_divide(s1, rows)
-    sd = F.sqrt(F.greatest(F.try_divide(s2, rows) - mean * mean, F.lit(0.0)))
-    scale = F.when(sd <= F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs(mean)), F.lit(1.0)).otherwise(sd)
-    return stats.select("fold", "feature", med.alias("_fill"), mean.alias("_mu"), scale.alias("_sd"))
-
-
 def _apply_params(rows: DataFrame, params: DataFrame, cols: list[str]) -> DataFrame:
     """rows (fold, cols..., w) -> scaled columns with the fold's fill/mean/sd."""
     out = rows
     for c in cols:
         p = params.where(F.col("feature") == c).select(
-            "fold", F.col("_fill").alias(f"_f_{c}"), F.col("_mu").alias(f"_m_{c}"),
-            F.col("_sd").alias(f"_s_{c}"))
+            "fold", F.col("_fill").alias(f"_f_{c}"), F.col("_shift").alias(f"_m_{c}"),
+            F.col("_scale").alias(f"_s_{c}"))
         out = out.join(F.broadcast(p), "fold")
         out = out.withColumn(c, (F.coalesce(F.col(c), F.col(f"_f_{c}")) - F.col(f"_m_{c}"))
                              / F.col(f"_s_{c}")).drop(f"_f_{c}", f"_m_{c}", f"_s_{c}")
@@ -80,14 +69,12 @@ def prepare_folds(spark: SparkSession, root: str, cols=CV_FEATURES) -> dict:
     """
     feats = features_table(spark, root).select("output_id", "ukprn", *cols)
     stats = checkpointed(fold_statistics(features_by_group(feats, names=cols)))
-    params = checkpointed(_scale_params(stats))
-    folds = [r[0] for r in fold_keys(feats, "ukprn").limit(MAX_FOLDS + 1).collect()]
-    if len(folds) > MAX_FOLDS:
-        raise ValueError("too many folds")
+    params = checkpointed(standard_parameters(stats))
+    folds = [r[0] for r in fold_keys(feats, "ukprn").collect()]
     all_h = feats.groupBy(*cols).agg(F.count(F.lit(1)).alias("_all"))
     own_h = feats.where(F.col("ukprn").isNotNull()).groupBy(
         F.col("ukprn").alias("fold"), *cols).agg(F.count(F.lit(1)).alias("_own"))
-    per_fold = all_h.withColumn("fold", F.explode(F.array(*[F.lit(f) for f in folds])))
+    per_fold = all_h.withColumn("fold", F.explode(F.lit(folds).cast("array<bigint>")))
     train = _null_safe_join(per_fold, own_h, ["fold", *cols], "left") \
         .withColumn("w", (F.col("_all") - F.coalesce(F.col("_own"), F.lit(0))).cast("double")) \
         .where(F.col("w") > 0).select("fold", *cols, "w")
@@ -115,7 +102,8 @@ def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig,
     from one aggregate each and are attached as a one-row broadcast.
     """
     cols = CV_FEATURES
-    feats = features_table(spark, root, enriched).select("output_id", "ukprn", *cols)
+    feats = features_table(spark, root, enriched).select("output_id", "ukprn", *cols) \
+        .dropDuplicates(["output_id"])  # several journal matches are one output
     med = column_medians(feats, cols)
     filled = with_totals(feats, med).select(
         "output_id", "ukprn", *[F.coalesce(F.col(c), F.col(f"_md_{c}")).alias(c) for c in cols])
@@ -194,6 +182,37 @@ def labelled_outputs(spark: SparkSession, root: str, enriched: DataFrame | None
                        ["fold", *CV_FEATURES]).select("output_id", "ukprn", "cluster")
 
 
+def annealing_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every output in the all-outputs model and its Euclidean
+    distance to both centres, in scaled features."""
+    config = cv_config()
+    scaled, _, states, _ = _all_rows_model(spark, root, config)
+    labelled = da.label_points(scaled, CV_FEATURES, states, config)
+    return labelled.select("output_id", F.col("label").cast("int").alias("cluster"), *[
+        da.distance_columns(CV_FEATURES, [F.lit(float(v)) for v in centre], "euclidean")
+        .alias(f"distance_{j}") for j, centre in enumerate(states[ALL].centers)])
+
+
+def output_type_quality_split(spark: SparkSession, root: str) -> DataFrame:
+    """Per output type, the outputs in the high and the low cluster."""
+    labels = checkpointed(labelled_outputs(spark, root))
+    high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
+        .where(F.col("kind") == "all_high")
+    types = unit_submissions(read_table(spark, root, "submissions")).select("output_id", "output_type")
+    return type_split(types.join(labels, "output_id").join(name_op(labels, high), "cluster"), "label")
+
+
+def type_split(rows: DataFrame, cohort: str) -> DataFrame:
+    """Counts and percentages of the high and low rows per ``output_type``."""
+    n = F.count(F.lit(1))
+    parts = {c: F.count_if(F.col(cohort) == c) for c in ("high", "low")}
+    return rows.where(F.col("output_type").isNotNull()).groupBy("output_type").agg(
+        n.alias("total"), *[x for c, v in parts.items() for x in (
+            v.alias(f"{c}_outputs"), (100.0 * v / n).alias(f"{c}_pct"))]).select(
+        "output_type", output_type_label(F.col("output_type")).alias("label"), "total",
+        "high_outputs", "high_pct", "low_outputs", "low_pct")
+
+
 def name_clusters(spark: SparkSession, root: str) -> DataFrame:
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
         .where(F.col("kind") == "all_high")
@@ -289,8 +308,8 @@ def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | Non
     pct = pred.join(F.broadcast(naming.select("fold", "high_cluster")), "fold").groupBy("fold").agg(
         (100.0 * F.sum(F.when(F.col("label") == F.col("high_cluster"), F.col("w")).otherwise(0.0))
          / F.sum("w")).alias("predicted_high_pct"), F.sum("w").alias("n_test"))
-    iters = spark.createDataFrame([(int(f), int(st.iterations), int(st.attempt)) for f, st in states.items()],
-                                  "fold long, iterations int, attempt int")
+    iters = spark.createDataFrame([(int(f), int(st.iterations)) for f, st in states.items()],
+                                  "fold long, iterations int")
     out = targets.select("fold", "high_share", "actual_high_pct", "actual_low_pct") \
         .join(pct, "fold").join(quality, "fold", "left").join(iters, "fold", "left") \
         .withColumn("predicted_low_pct", 100.0 - F.col("predicted_high_pct"))

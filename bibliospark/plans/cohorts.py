@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from bibliospark.functions.payloads import is_valid_object
 from bibliospark.operators.evaluate import name_clusters as name_op
-from bibliospark.plans.clustering import labelled_outputs
+from bibliospark.operators.ranking import cumulative_positions, value_histogram, values_at_ranks
+from bibliospark.plans.clustering import labelled_outputs, type_split
 from bibliospark.plans.outputs import enriched_table, unit_submissions
 from bibliospark.plans.results import build_all_high_institutions, build_enhanced_pipeline
 from bibliospark.session import checkpointed
@@ -20,18 +21,31 @@ from bibliospark.sources import read_table
 # "Yes"/blank flags read blank as "No"; continuous ones are summarised.
 CATEGORICAL = ["top_citation_percentile", "output_type", "interdisciplinary", "forensic_science",
                "criminology", "open_access_status", "cross_referral", "factual_significance"]
-YES_NO = {"interdisciplinary", "forensic_science", "criminology", "factual_significance",
-          "cross_referral"}
+YES_NO = {"interdisciplinary", "forensic_science", "criminology", "cross_referral"}
 CONTINUOUS = ["total_citations", "additional_authors", "snip", "sjr", "cite_score",
               "field_weighted_citation_impact", "field_weighted_views_impact"]
 SUMMARY = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 
 
+def quartiles(rows: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    """(groups..., 25%, 50%, 75%): order statistics around each quartile,
+    interpolated, from distributed positions."""
+    places = cumulative_positions(value_histogram(rows, value, groups), value, groups)
+    wanted = places.groupBy(*groups).agg(F.max("total").alias("n")).select(*groups, F.explode(
+        F.array(*[F.struct(F.lit(name).alias("name"), (1 + (F.col("n") - 1) * part).alias("h"))
+                  for name, part in (("25%", 0.25), ("50%", 0.5), ("75%", 0.75))])).alias("q"))
+    ends = wanted.select(*groups, "q.name", "q.h", F.explode(F.array_distinct(F.array(
+        F.floor("q.h"), F.ceil("q.h")))).alias("r"))
+    share = F.greatest(F.lit(0.0), 1 - F.abs(F.col("h") - F.col("r")))
+    found = values_at_ranks(places, ends, value, "r", groups)
+    return found.groupBy(*groups).pivot("name", ["25%", "50%", "75%"]).agg(
+        F.sum(share * F.col(f"{value}_at_r")))
+
+
 def cohort_profile(rows: DataFrame, cohort: str = "cohort") -> DataFrame:
     """Long profile: per (feature, cohort) value counts with percent of
-    non-null rows (categorical), or the eight-number summary (continuous;
-    quartiles by ``percentile_approx`` at accuracy 1e5, a bounded sketch per
-    group)."""
+    non-null rows (categorical), or the eight-number summary (continuous,
+    with exact, interpolated quartiles)."""
     cat_cols = []
     for c in CATEGORICAL:
         v = F.col(c).cast("string")
@@ -47,14 +61,11 @@ def cohort_profile(rows: DataFrame, cohort: str = "cohort") -> DataFrame:
                             F.lit(None).cast("double").alias("stat"))
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in CONTINUOUS)
     nums = rows.selectExpr(cohort, f"stack({len(CONTINUOUS)}, {pairs}) as (feature, x)")
-    q = F.percentile_approx("x", [0.25, 0.5, 0.75], 100000)
     summ = nums.groupBy("feature", cohort).agg(
         F.count("x").cast("double").alias("count"), F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"), F.min("x").alias("min"), q.alias("_q"),
-        F.max("x").alias("max"))
-    summ = summ.select("feature", cohort, "count", "mean", "std", "min",
-                       F.col("_q")[0].alias("25%"), F.col("_q")[1].alias("50%"),
-                       F.col("_q")[2].alias("75%"), "max")
+        F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"))
+    summ = summ.join(quartiles(nums, "x", ["feature", cohort]), ["feature", cohort], "left") \
+        .select("feature", cohort, *SUMMARY)
     st = ", ".join(f"'{s}', `{s}`" for s in SUMMARY)
     cont_out = summ.selectExpr("feature", cohort, f"stack({len(SUMMARY)}, {st}) as (value, stat)") \
         .select("feature", cohort, F.lit("summary").alias("kind"), "value",
@@ -64,7 +75,8 @@ def cohort_profile(rows: DataFrame, cohort: str = "cohort") -> DataFrame:
 
 def cohort_comparison_report(spark: SparkSession, root: str) -> DataFrame:
     """Outputs labelled by the all-outputs annealing model, the clusters
-    named high / low from the all-high institutions, then profiled."""
+    named high / low from the all-high institutions, then profiled; also the
+    high / low split of every output type."""
     enriched = enriched_table(spark, root)
     labels = checkpointed(labelled_outputs(spark, root, enriched))
     high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
@@ -74,7 +86,12 @@ def cohort_comparison_report(spark: SparkSession, root: str) -> DataFrame:
         "output_id", "factual_significance")
     rows = enriched.join(labels.select("output_id", "cluster"), "output_id") \
         .join(F.broadcast(naming), "cluster").join(extra, "output_id", "left")
-    return cohort_profile(rows)
+    types = type_split(rows.dropDuplicates(["output_id"]), "cohort")
+    split = types.selectExpr("output_type", "stack(2, 'high', high_outputs, high_pct, 'low', low_outputs, "
+                             "low_pct) as (cohort, n, pct)").select(
+        F.lit("output_type").alias("feature"), "cohort", F.lit("type_split").alias("kind"),
+        F.col("output_type").alias("value"), "n", "pct", F.lit(None).cast("double").alias("stat"))
+    return cohort_profile(rows).unionByName(split)
 
 
 # ------------------------------------------- archived yearly-value probe

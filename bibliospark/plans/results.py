@@ -4,7 +4,7 @@ institutions, overall totals and the per-fold target shares."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibliospark.functions.columns import round_half_even, safe_ratio
@@ -130,6 +130,26 @@ def all_high_institutions(spark: SparkSession, root: str) -> DataFrame:
     return build_all_high_institutions(build_enhanced_pipeline(spark, root))
 
 
+def institutions_by_four_star(spark: SparkSession, root: str) -> DataFrame:
+    """Institutions by their number of four-star outputs, most first, with
+    the outputs at every level. Positions are unique; ties go by code."""
+    return rank_by_four_star(build_enhanced_pipeline(spark, root))
+
+
+def rank_by_four_star(enhanced: DataFrame) -> DataFrame:
+    counts = [f"{s}_outputs" for s in LEVELS]
+    # one row per institution: the table that is ordered does not grow with the outputs
+    place = F.row_number().over(Window.orderBy(F.desc_nulls_last("s4_outputs"), "ukprn"))
+    return (enhanced.select(place.cast("long").alias("position"), "ukprn", "institution", *counts)
+            .orderBy("position"))
+
+
+INSTITUTIONS_BY_FOUR_STAR_SQL = f"""
+SELECT row_number() OVER (ORDER BY s4_outputs DESC NULLS LAST, ukprn) AS position, ukprn, institution,
+       {", ".join(f"{s}_outputs" for s in LEVELS)}
+FROM ({ENHANCED_UNIT_RESULTS_SQL})
+"""
+
 ALL_HIGH_INSTITUTIONS_SQL = f"""
 WITH e AS ({ENHANCED_UNIT_RESULTS_SQL})
 SELECT ukprn, CASE WHEN high_scoring_outputs > 0 AND low_scoring_outputs = 0 THEN 'all_high'

@@ -1,4 +1,4 @@
-"""Annealing passes against a NumPy re-derivation of the same update rules,
+"""Annealing against a slowly cooled NumPy run of the same model,
 compression invariance, prediction, rebalancing and model sums."""
 
 import numpy as np
@@ -7,21 +7,21 @@ import pytest
 from bibliospark.operators import annealing as da
 
 
-def _numpy_fit(x, w, lam, centres, t0, iters, cooling=0.999):
-    p = (w / w.sum())[:, None]
-    eta = np.array(lam, dtype=float)
-    temp = t0
-    for _ in range(iters):
-        beta = 1.0 / temp
+def _slow_fit(x, lam, centres, final=0.05):
+    """The same model cooled slowly: sizes are solved at every step."""
+    lam = np.asarray(lam, dtype=float)
+    eta, temperature = lam.copy(), 1.0
+    while True:
         d = np.sqrt(((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1))
-        e = np.exp(-beta * d)
-        s = np.maximum((e * eta).sum(1, keepdims=True), 1e-8)
-        eta = np.asarray(lam) / np.maximum((e / s * p).sum(0), 1e-8)
-        g = e * eta / np.maximum((e * eta).sum(1, keepdims=True), 1e-8)
-        centres = (g.T @ (x * p)) / np.maximum((g * p).sum(0), 1e-8)[:, None]
-        temp *= cooling
-        labels = g.argmax(1)
-    return centres, eta, labels
+        e = np.exp(-(d - d.min(1, keepdims=True)) / temperature)
+        for _ in range(50):
+            eta = lam / (e / (e * eta).sum(1, keepdims=True)).mean(0)
+            eta /= eta.sum()
+        p = e * eta / (e * eta).sum(1, keepdims=True)
+        moved = p.T @ x / p.sum(0)[:, None]
+        if temperature == final and np.abs(moved - centres).max() < 1e-6:
+            return moved
+        centres, temperature = moved, max(final, temperature * 0.995)
 
 
 @pytest.fixture(scope="module")
@@ -37,25 +37,28 @@ def _frame(spark, x, w=None, fold=0):
                                  "fold long, x double, y double, w double")
 
 
-def test_fit_equals_numpy_with_fixed_start(spark, cloud):
+def test_fit_equals_slow_cooling(spark, cloud):
     start = cloud[[0, 150]]
-    cfg = da.AnnealingConfig(k=2, max_iters=6, temperatures=(0.5,), tol=0.0, strict=True)
-    # fractional capacities (0.73 * 160): the strict capacity test never stops the loop
-    states = da.fit(_frame(spark, cloud), ["x", "y"], {0: [0.73, 0.27]}, cfg, initial={0: start})
-    c, eta, labels = _numpy_fit(cloud, np.ones(len(cloud)), [0.73, 0.27], start, 0.5, 6)
-    assert states[0].iterations == 6
-    assert np.allclose(states[0].centers, c, atol=1e-10)
-    assert np.allclose(states[0].eta, eta, rtol=1e-9)
-    assert np.allclose(states[0].counts, np.bincount(labels, minlength=2))
+    states = da.fit(_frame(spark, cloud), ["x", "y"], {0: [0.73, 0.27]}, da.AnnealingConfig(),
+                    initial={0: start})
+    assert np.allclose(states[0].centers, _slow_fit(cloud, [0.73, 0.27], start), atol=0.03)
 
 
-def test_compressed_points_fit_the_same(spark, cloud):
+def test_compressed_points_and_folds_fit_the_same(spark, cloud):
     uniq, counts = np.unique(cloud, axis=0, return_counts=True)
-    start = cloud[[0, 150]]
-    cfg = da.AnnealingConfig(k=2, max_iters=5, temperatures=(0.5,), tol=0.0, strict=True)
-    full = da.fit(_frame(spark, cloud), ["x", "y"], {0: [0.73, 0.27]}, cfg, initial={0: start})
-    comp = da.fit(_frame(spark, uniq, counts), ["x", "y"], {0: [0.73, 0.27]}, cfg, initial={0: start})
-    assert np.allclose(full[0].centers, comp[0].centers, atol=1e-10)
+    points = _frame(spark, cloud, fold=1).unionByName(_frame(spark, uniq, counts, fold=7))
+    states = da.fit(points, ["x", "y"], {1: [0.7, 0.3], 7: [0.7, 0.3]}, da.AnnealingConfig())
+    assert np.allclose(states[1].centers, states[7].centers, atol=1e-6)
+
+
+def test_five_equal_clusters(spark):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 3, (200, 2))
+    cfg = da.AnnealingConfig(k=5)
+    points = _frame(spark, x)
+    states = da.fit(points, ["x", "y"], {0: [0.2] * 5}, cfg)
+    sizes = da.label_points(points, ["x", "y"], states, cfg).groupBy("label").count().collect()
+    assert len(sizes) == 5 and all(abs(r["count"] - 40) <= 8 for r in sizes)
 
 
 def test_config_validation():
@@ -70,7 +73,7 @@ def test_config_validation():
 
 
 def test_predict_rebalance_and_sums(spark, cloud):
-    cfg = da.AnnealingConfig(k=2, max_iters=15, temperatures=(0.5,))
+    cfg = da.AnnealingConfig(k=2)
     pts = _frame(spark, cloud)
     states = da.fit(pts, ["x", "y"], {0: [0.75, 0.25]}, cfg, initial={0: cloud[[0, 150]]})
     labelled = da.label_points(pts, ["x", "y"], states, cfg).toPandas()
@@ -90,30 +93,10 @@ def test_predict_rebalance_and_sums(spark, cloud):
     pred = da.predict(batch, ["x", "y"], states, cfg).toPandas()
     st = states[0]
     d = np.sqrt(((cloud[:30, None, :] - st.centers[None]) ** 2).sum(-1))
-    e = np.exp(-st.beta * d)
-    s = np.maximum((e * st.eta).sum(1, keepdims=True), 1e-8)
+    e = np.exp(-st.beta * (d - d.min(1, keepdims=True)))
+    s = (e * st.eta).sum(1, keepdims=True)
     eta = st.lam / np.maximum((e / s / 30).sum(0), 1e-8)
     want = (e * eta / np.maximum((e * eta).sum(1, keepdims=True), 1e-8)).argmax(1)
     got = pred.sort_values(["x", "y"]).label.to_numpy()
     order = np.lexsort((cloud[:30, 1], cloud[:30, 0]))
     assert (got == want[order]).all()
-
-
-def test_fit_inside_tasks_equals_distributed_passes(spark, cloud):
-    """The per-fold in-task fit and the distributed passes run the same
-    attempts and steps: same chosen attempt, iterations and centres, for
-    two folds fitted together (one fold with a tied pair of vectors)."""
-    uniq, counts = np.unique(cloud, axis=0, return_counts=True)
-    pts = _frame(spark, uniq, counts.astype(float), fold=1).unionByName(
-        _frame(spark, cloud[:90], fold=2))
-    shares = {1: [0.7, 0.3], 2: [0.5, 0.5]}
-    cfg = da.AnnealingConfig(k=2, max_iters=40, temperatures=(1.0, 0.1))
-    local = da.fit_in_groups(pts, ["x", "y"], shares, cfg)
-    dist = da.fit_distributed(pts, ["x", "y"], shares, cfg)
-    assert set(local) == set(dist) == {1, 2}
-    for f in (1, 2):
-        assert local[f].attempt == dist[f].attempt
-        assert local[f].iterations == dist[f].iterations
-        np.testing.assert_allclose(local[f].centers, dist[f].centers, rtol=1e-9, atol=1e-12)
-        np.testing.assert_allclose(local[f].eta, dist[f].eta, rtol=1e-9)
-        np.testing.assert_allclose(local[f].counts, dist[f].counts)
