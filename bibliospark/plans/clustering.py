@@ -67,7 +67,8 @@ def prepare_folds(spark: SparkSession, root: str, cols=CV_FEATURES) -> dict:
     distinct raw vector (rows are never copied per fold; only distinct
     vectors are, once per fold).
     """
-    feats = features_table(spark, root).select("output_id", "ukprn", *cols)
+    feats = features_table(spark, root).select("output_id", "ukprn", *cols) \
+        .dropDuplicates(["output_id"])
     stats = checkpointed(fold_statistics(features_by_group(feats, names=cols)))
     params = checkpointed(standard_parameters(stats))
     folds = [r[0] for r in fold_keys(feats, "ukprn").collect()]
@@ -298,25 +299,66 @@ def cv_models(spark: SparkSession, root: str, config: da.AnnealingConfig | None
             "naming": naming, "pred": pred, "config": config}
 
 
+def output_quality_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """For every output, the high or low label that the model fitted without
+    its institution gives it."""
+    m = cv_models(spark, root)
+    own = m["prep"]["features"].select("output_id", F.col("ukprn").alias("fold"), *CV_FEATURES,
+                                       F.lit(1.0).alias("w"))
+    own = own.where(F.col("fold").isin(list(m["states"])))
+    labelled = da.predict(checkpointed(_apply_params(own, m["prep"]["params"], CV_FEATURES)),
+                          CV_FEATURES, m["states"], m["config"])
+    high = F.col("label") == F.col("high_cluster")
+    return labelled.join(m["naming"].select("fold", "high_cluster"), "fold").select(
+        "output_id", F.col("fold").alias("ukprn"), F.col("label").cast("int").alias("cluster"),
+        F.when(high, "high").otherwise("low").alias("label"))
+
+
+def two_cluster_indices(labels: DataFrame, cols: list[str]) -> DataFrame:
+    """(fold, davies_bouldin, calinski_harabasz) of weighted points in two
+    clusters, from sums per cluster. Null with fewer than two clusters or
+    where they share a centre; 1 for Calinski-Harabasz without any spread."""
+    w = F.col("w")
+    centre = labels.groupBy("fold", "label").agg(
+        F.sum(w).alias("_n"), *[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"_m_{c}") for c in cols])
+    square = sum(((F.col(c) - F.col(f"_m_{c}")) ** 2 for c in cols), F.lit(0.0))
+    spread = labels.join(centre, ["fold", "label"]).groupBy("fold", "label").agg(
+        (F.sum(w * F.sqrt(square)) / F.sum(w)).alias("_s"), F.sum(w * square).alias("_w"))
+    both = centre.join(spread, ["fold", "label"]).groupBy("fold").agg(
+        F.count(F.lit(1)).alias("_k"), F.sum("_n").alias("_all"), F.sum("_w").alias("_within"),
+        F.sum("_s").alias("_s"), (F.min_by("_n", "label") * F.max_by("_n", "label")).alias("_nn"),
+        F.sqrt(sum(((F.min_by(f"_m_{c}", "label") - F.max_by(f"_m_{c}", "label")) ** 2 for c in cols),
+                   F.lit(0.0))).alias("_d"))
+    between = F.col("_nn") / F.col("_all") * F.col("_d") ** 2
+    index = F.when(F.col("_within") == 0, 1.0).otherwise(
+        F.try_divide(between * (F.col("_all") - 2), F.col("_within")))
+    return both.select("fold", F.try_divide(F.col("_s"), F.col("_d")).alias("davies_bouldin"),
+                       F.when(F.col("_k") == 2, index).alias("calinski_harabasz"))
+
+
 def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | None = None) -> DataFrame:
-    """One row per left-out institution: target share, fit statistics,
-    predicted and actual high / low percentages and divergences."""
+    """One row per left-out institution: target share, predicted and actual
+    high / low percentages, their divergences, and how well the model's
+    clusters separate the rows it was fitted to. A row with fold null holds
+    the means."""
     m = cv_models(spark, root, config)
-    cols = CV_FEATURES
-    states, naming, pred, targets = m["states"], m["naming"], m["pred"], m["targets"]
-    quality = da.inertia_bcss(m["labels"], cols, states)
-    pct = pred.join(F.broadcast(naming.select("fold", "high_cluster")), "fold").groupBy("fold").agg(
+    naming, pred, targets = m["naming"], m["pred"], m["targets"]
+    quality = da.inertia_bcss(m["labels"], CV_FEATURES, m["states"]) \
+        .join(two_cluster_indices(m["labels"], CV_FEATURES), "fold", "left")
+    pct = pred.join(naming.select("fold", "high_cluster"), "fold").groupBy("fold").agg(
         (100.0 * F.sum(F.when(F.col("label") == F.col("high_cluster"), F.col("w")).otherwise(0.0))
-         / F.sum("w")).alias("predicted_high_pct"), F.sum("w").alias("n_test"))
-    iters = spark.createDataFrame([(int(f), int(st.iterations)) for f, st in states.items()],
-                                  "fold long, iterations int")
-    out = targets.select("fold", "high_share", "actual_high_pct", "actual_low_pct") \
-        .join(pct, "fold").join(quality, "fold", "left").join(iters, "fold", "left") \
+         / F.sum("w")).alias("predicted_high_pct"))
+    out = targets.select("fold", F.col("high_share").alias("target_high_share"), "actual_high_pct",
+                         "actual_low_pct").join(pct, "fold").join(quality, "fold", "left") \
         .withColumn("predicted_low_pct", 100.0 - F.col("predicted_high_pct"))
-    out = out.withColumn("_p0", F.col("predicted_high_pct") / 100).withColumn("_p1", F.col("predicted_low_pct") / 100) \
-        .withColumn("_a0", F.col("actual_high_pct") / 100).withColumn("_a1", F.col("actual_low_pct") / 100)
-    out = divergences_op(out, ["_p0", "_p1"], ["_a0", "_a1"]).drop("_p0", "_p1", "_a0", "_a1")
-    return out
+    p, a = F.col("predicted_high_pct") / 100, F.col("actual_high_pct") / 100
+    out = out.select("*", p.alias("_p0"), (1 - p).alias("_p1"), a.alias("_a0"), (1 - a).alias("_a1"))
+    out = checkpointed(divergences_op(out, ["_p0", "_p1"], ["_a0", "_a1"]).select(
+        F.col("fold").cast("bigint").alias("fold"), "target_high_share", "actual_high_pct",
+        "actual_low_pct", "predicted_high_pct", "predicted_low_pct", "kl", "js", "tvd",
+        "davies_bouldin", "calinski_harabasz", "inertia", "bcss"))
+    return out.unionByName(out.agg(F.lit(None).cast("bigint").alias("fold"),
+                                   *[F.avg(c).alias(c) for c in out.columns[1:]]))
 
 
 def cluster_share_report(spark: SparkSession, root: str) -> DataFrame:
@@ -346,14 +388,14 @@ def logo_cv_clustering(spark: SparkSession, root: str) -> DataFrame:
 def cv_regression_errors(spark: SparkSession, root: str) -> DataFrame:
     """MAE, RMSE, MAPE and R2 of the cross-validated model's predicted
     high percentage against the actual one, over folds."""
-    cv = checkpointed(run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()))
+    cv = checkpointed(run_logo_cv(spark, root).where("fold is not null and actual_high_pct is not null"))
     return regression_op(cv, "actual_high_pct", "predicted_high_pct", "actual_low_pct", "predicted_low_pct")
 
 
 def cv_divergences(spark: SparkSession, root: str) -> DataFrame:
     """Per fold KL, JS and TVD between the cross-validated model's predicted
     and the actual shares, plus a row with fold null holding the means."""
-    cv = checkpointed(run_logo_cv(spark, root).where(F.col("actual_high_pct").isNotNull()))
+    cv = checkpointed(run_logo_cv(spark, root).where("fold is not null and actual_high_pct is not null"))
     per = cv.select(F.col("fold").cast("bigint").alias("fold"), "kl", "js", "tvd")
     mean = per.agg(F.lit(None).cast("bigint").alias("fold"), F.avg("kl").alias("kl"),
                    F.avg("js").alias("js"), F.avg("tvd").alias("tvd"))

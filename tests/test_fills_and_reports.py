@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from bibliospark.operators.joins import fill_from_lookup
+from bibliospark.operators.evaluate import calinski_harabasz, davies_bouldin
+from bibliospark.plans.clustering import two_cluster_indices
 from bibliospark.plans.cohorts import quartiles
 from bibliospark.plans.folds import features_by_group, fold_statistics, standard_parameters
 from bibliospark.plans.results import rank_by_four_star
@@ -44,3 +46,12 @@ def test_institutions_without_four_star_counts_come_last(spark):
         "*", *[f"0D AS {s}_outputs" for s in ("s3", "s2", "s1", "unclassified")])
     assert [(r["position"], r["ukprn"]) for r in rank_by_four_star(rows).collect()] == [
         (1, 4), (2, 2), (3, 3), (4, 1)]
+
+
+def test_indices_per_fold_equal_those_of_all_points(spark):
+    rng = np.random.default_rng(6)
+    made = [(1, float(x), float(y), 1.0, int(i % 3 == 0)) for i, (x, y) in enumerate(rng.normal(size=(40, 2)))]
+    points = spark.createDataFrame(made, "fold bigint, x double, y double, w double, label int")
+    got = two_cluster_indices(points, ["x", "y"]).first()
+    assert got["davies_bouldin"] == pytest.approx(davies_bouldin(points, ["x", "y"]).first()[0])
+    assert got["calinski_harabasz"] == pytest.approx(calinski_harabasz(points, ["x", "y"]).first()[0])
