@@ -55,6 +55,12 @@ def grams(text: str | None) -> np.ndarray | None:
     return present
 
 
+def _as_set(numbers: np.ndarray) -> np.ndarray:
+    present = np.zeros(1 << HASH_BITS, bool)
+    present[numbers] = True
+    return present
+
+
 @dataclass
 class LanguageModel:
     """Landmark n-grams and the regression on the landmarks' kernel values."""
@@ -96,20 +102,21 @@ class LanguageModel:
 
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Fit the model on labelled texts; those without a letter are left out."""
-    found = [(grams(text), label) for text, label in zip(texts, labels)]
-    found = [(codes, label) for codes, label in found if codes is not None]
+    # the sample is kept as n-gram numbers, which take far less memory than the sets
+    found = [(np.flatnonzero(present).astype(np.int32), label) for present, label in
+             ((grams(text), label) for text, label in zip(texts, labels)) if present is not None]
     languages = sorted({label for _, label in found})
     if not found:
         empty = np.zeros((0, 0), np.float32)
         return LanguageModel([], np.empty(0, int), empty, np.empty(0), empty, empty)
     # the longest texts of each language in turn: they know the most n-grams
     by_language = [sorted((codes for codes, label in found if label == language),
-                          key=np.count_nonzero, reverse=True)
+                          key=len, reverse=True)
                    for language in languages]
     marks = [own[i] for i in range(max(map(len, by_language))) for own in by_language
              if i < len(own)][:max(LANDMARKS, len(languages))]
-    vocabulary = np.flatnonzero(np.any(marks, axis=0))
-    presence = np.stack([m[vocabulary] for m in marks], 1).astype(np.float32)
+    vocabulary = np.unique(np.concatenate(marks))
+    presence = np.stack([np.isin(vocabulary, m) for m in marks], 1).astype(np.float32)
     sizes = presence.sum(0)
     values, vectors = np.linalg.eigh((presence.T @ presence / np.sqrt(np.outer(sizes, sizes))
                                       ).astype(float))
@@ -117,7 +124,7 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     projection = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
     model = LanguageModel(languages, vocabulary, presence, sizes, projection,
                           np.empty((0, 0), np.float32))
-    x = np.concatenate([model.features([codes for codes, _ in found[i:i + BATCH]])
+    x = np.concatenate([model.features([_as_set(codes) for codes, _ in found[i:i + BATCH]])
                         for i in range(0, len(found), BATCH)]).astype(float)
     y = np.array([[1.0 if label == language else -1.0 for language in languages]
                   for _, label in found])
