@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bibliospark.llm.filters import hash_filter, may_hold
 from bibliospark.llm.tables import documents, small_batches
 
 LENGTH = 200
@@ -27,9 +28,6 @@ LENGTH = 200
 ANCHOR = 48
 #: Neighbouring strings that are compared together.
 RUN = 32
-#: Bits of the filter of repeated anchors, and the parts it is built in.
-FILTER_BITS = 1 << 27
-FILTER_PARTS = 64
 
 _U = np.uint64
 _CODES = np.random.default_rng(10).integers(1, 1 << 63, 256, dtype=_U) * _U(2) + _U(1)
@@ -99,8 +97,6 @@ class Corpus:
 
 def repeated_anchors(docs: DataFrame) -> np.ndarray:
     """A bit filter of fixed size of the anchors that occur more than once."""
-    part_bits = FILTER_BITS // FILTER_PARTS
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             corpus = Corpus(batch["text"])
@@ -109,26 +105,9 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
                 if len(at) else (at, at)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["anchor", "n"])
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            bits = batch["bit"].to_numpy()
-            for part in np.unique(bits // part_bits):
-                own = bits[bits // part_bits == part] % part_bits
-                parts.setdefault(int(part), np.zeros(part_bits, bool))[own] = True
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(parts, pa.int32()),
-             pa.array([np.packbits(p).tobytes() for p in parts.values()], pa.binary())], ["part", "bits"])
-
     anchors = docs.select("text").mapInArrow(find, "anchor bigint, n bigint")
     often = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    rows = (often.select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("bit"))
-            .repartition(FILTER_PARTS, F.floor(F.col("bit") / part_bits))
-            .mapInArrow(mark, "part int, bits binary").collect())
-    out = np.zeros((FILTER_PARTS, part_bits // 8), np.uint8)
-    for r in rows:
-        out[r["part"]] = np.frombuffer(r["bits"], np.uint8)
-    return out.reshape(-1)
+    return hash_filter(often.select("anchor"))
 
 
 def _runs(corpus: Corpus, keys: np.ndarray, repeated: np.ndarray) -> dict[str, np.ndarray]:
@@ -136,8 +115,7 @@ def _runs(corpus: Corpus, keys: np.ndarray, repeated: np.ndarray) -> dict[str, n
     most ``RUN - 1`` bytes before ``at`` and all hold the core that begins
     there; bit ``a`` of ``owned`` stands for the one that starts ``a`` earlier."""
     starts, anchors = corpus.anchors()
-    bit = corpus.hashes(anchors, ANCHOR) % _U(FILTER_BITS) if len(anchors) else anchors.astype(_U)
-    hit = repeated[(bit >> _U(3)).astype(np.int64)] >> (7 - (bit & _U(7))).astype(np.uint8) & 1 > 0
+    hit = may_hold(repeated, corpus.hashes(anchors, ANCHOR) if len(anchors) else anchors.astype(_U))
     starts, anchors = starts[hit], anchors[hit]
     step = (anchors - starts) // RUN
     new = np.append(True, (anchors[1:] != anchors[:-1]) | (step[1:] != step[:-1]))[:len(starts)]
