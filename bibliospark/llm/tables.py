@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,9 +23,17 @@ def documents(spark: SparkSession, root: str, *more: str) -> DataFrame:
     return read_columns(spark, root, "documents", f"doc_id bigint, text string{extra}")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut to ``rows`` rows, to bound what a task holds of
-    long texts and of what is made from them."""
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000,
+                  text_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to ``rows`` rows and, where they have a ``text``, to
+    about ``text_bytes`` bytes of it, to bound what a task makes from them. A
+    longer text stays whole."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        part = np.arange(batch.num_rows) // rows
+        if "text" in batch.schema.names:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            part = part + np.cumsum(sizes, dtype=np.int64) // text_bytes
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(bounds, bounds[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
