@@ -135,18 +135,18 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
 
 def learn(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on about ``per_language`` rows of each language of ``labelled``
-    (doc_id, text, lang), chosen by a hash of the id. Rows without a text or
-    language are left out. The sample is the only part of the corpus that
+    (doc_id, text, lang), chosen by a hash of the id, or of the text where there
+    is none. Rows without a text or language are left out. The sample is the only part of the corpus that
     reaches the driver."""
     labelled = labelled.where("lang is not null and text is not null")
     share = {r["lang"]: per_language / r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not share:
         return fit([], [])
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    part = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1_000_000)) / 1e6
     shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
     rows = (labelled.where(part < shares[F.col("lang")]).select("doc_id", "text", "lang")
             .collect())
-    rows.sort(key=lambda r: r["doc_id"])
+    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"], r["lang"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -22,10 +22,26 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    classes = similar.similar_classes(docs)
-    kept = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near copies, the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by a hash of all
+    their columns; it also settles ties. Rows that are equal in every column
+    are one, and a row with an id goes before those without.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns]))
+    classes = similar.similar_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = rows.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.isnull("id").alias("no_id"), "id", "_row", "n")).alias("first")
+    base = f"{tables_dir(spark)}/corpus/{new_version_id()}"
+    ids.join(classes, "_row").groupBy("component_id").agg(first).select("first._row", "first.n").write.parquet(
+        f"{base}/kept")
+    kept = spark.read.parquet(f"{base}/kept")
+    # only rows that occur more than once need to be gathered
+    kept.where("n > 1").select("_row").write.parquet(f"{base}/repeated")
+    repeated = spark.read.parquet(f"{base}/repeated")
+    single = rows.join(kept.where("n = 1"), "_row", "left_semi")
+    return single.unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
