@@ -14,10 +14,10 @@ from bibliospark.session import new_version_id, tables_dir
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones have. Those without a
-    letter go; a missing language label is filled with the prediction."""
+    """Documents that have a letter, with missing language labels filled by
+    the prediction. Without any label to learn from, all are undetermined."""
     found = language.identify(docs, language.learn(docs))
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
+    return (found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 

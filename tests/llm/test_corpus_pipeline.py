@@ -34,3 +34,8 @@ def test_one_row_of_each_group_is_packed(spark, tmp_path):
             (9, once, None), (10, None, "x"), (None, "", "x"), (11, " 12 ", None)]
     assert packed_documents(spark, tmp_path, rows) == Counter((i, n_tokens(text)) for i, text in [
         (1, same), (1, other), (2, near), (None, lone), (None, nulls), (9, once)])
+
+
+def test_documents_without_any_language_label_are_kept(spark, tmp_path):
+    rows = [(1, "Ein Satz", None), (2, "слово", None), (3, "12 + 3", None), (4, None, None), (5, "", None)]
+    assert packed_documents(spark, tmp_path, rows) == Counter((i, n_tokens(t)) for i, t, _ in rows[:2])
