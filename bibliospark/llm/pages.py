@@ -8,6 +8,7 @@ neighbour, so a headline follows its article and a menu entry its menu.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -50,6 +51,26 @@ samp small span strike strong sub sup time tt u var wbr
 """.split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+
+def _closes(starts: str, ends: str, within: str) -> dict[str, tuple[list[str], list[str]]]:
+    return {tag: (ends.split(), within.split()) for tag in starts.split()}
+
+
+#: Start tags that end open elements whose own end tag may be left out, and
+#: the elements that such an end does not reach beyond.
+IMPLIED_ENDS = {
+    **_closes("address article aside blockquote center details dialog dir div dl fieldset figcaption "
+              "figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre search section "
+              "summary table ul", "p", "button caption object table td template th"),
+    **_closes("li", "li", "dir menu ol table template ul"),
+    **_closes("dt dd", "dt dd", "dl table template"),
+    **_closes("td th", "td th caption", "table template tr"),
+    **_closes("tr", "tr td th caption", "table template"),
+    **_closes("thead tbody tfoot", "thead tbody tfoot tr td th caption", "table template"),
+    **_closes("option", "option", "datalist select"),
+    **_closes("optgroup", "optgroup option", "select"),
+}
+
 SHORT_CHARS = 80
 MAX_LINK_DENSITY = 0.4
 MIN_STOP_DENSITY = 0.15
@@ -76,7 +97,8 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """Blocks of a page in order. Tags may be unclosed or unbalanced."""
     out: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, side, main: what holds inside it
+    open_tags: list[tuple[str, bool, bool]] = []  # tag; side and main as they were before it
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in open_tags
     parts: list[str] = []
     link_chars = links = 0
     side = main = False
@@ -96,6 +118,16 @@ def blocks(page: str) -> list[Block]:
             if links:
                 link_chars += len("".join(text.split()))
 
+    def last(tags: list[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=-1)
+
+    def close(place: int) -> None:
+        """End the open element at a place and all that it contains."""
+        nonlocal side, main
+        _, side, main = open_tags[place]
+        while len(open_tags) > place:
+            places[open_tags.pop()[0]].pop()
+
     at = 0
     for token in _TOKEN.finditer(page):
         add(page[at:token.start()])
@@ -108,6 +140,11 @@ def blocks(page: str) -> list[Block]:
         if tag not in INLINE_TAGS:
             flush()
             links = 0
+        if not token["close"] and tag in IMPLIED_ENDS:
+            ends, within = IMPLIED_ENDS[tag]
+            bound = last(within)
+            if ended := [places[t][-1] for t in ends if places[t] and places[t][-1] > bound]:
+                close(min(ended))
         if tag in VOID_TAGS:
             continue
         if not token["close"]:
@@ -119,16 +156,13 @@ def blocks(page: str) -> list[Block]:
                 if tag in INLINE_TAGS:
                     flush()
                 if not (token["attrs"] or "").endswith("/"):
+                    places[tag].append(len(open_tags))
                     open_tags.append((tag, side, main))
                     side, main = side or furniture, main or tag in MAIN_TAGS
-        else:
-            for i in range(len(open_tags) - 1, max(-1, len(open_tags) - 65), -1):
-                if open_tags[i][0] == tag:
-                    if tag in INLINE_TAGS:
-                        flush()
-                    _, side, main = open_tags[i]
-                    del open_tags[i:]
-                    break
+        elif places[tag]:
+            if tag in INLINE_TAGS:
+                flush()
+            close(places[tag][-1])
     add(page[at:])
     flush()
     return out

@@ -178,6 +178,17 @@ def test_article_of_a_page():
     assert pages.main_text("") == "" == pages.main_text("<nav>x")
 
 
+def test_end_tags_may_be_left_out():
+    story = "This is the story of a man who went to the sea and was never seen again by those he knew."
+    menu = "<li><a href=/>Menu entry</a>" * 200
+    assert pages.main_text(f"<nav><ul>{menu}</ul></nav><p>{story}") == story
+    assert pages.main_text(f"<p class=ad>{story}<p>{story}<div>{story}</div>") == f"{story} {story}"
+    assert pages.main_text(f"<ul><li class=ad><ul><li>{story}</ul>{story}<li>{story}</ul>") == story
+    cells = f"<tr><td class=ad>{story}<td>{story}<tr class=ad><td>{story}<tr><td>{story}"
+    assert pages.main_text(f"<table>{cells}</table>") == f"{story} {story}"
+    assert pages.main_text(f"<dl><dt class=ad>{story}<dd>{story}</dl>") == story
+
+
 def test_edited_text_digest(spark, tmp_path):
     frame = spark.createDataFrame([(1, "abcd"), (5, "wxyz1")], "doc_id bigint, text string")
     frame.write.parquet(str(tmp_path / "documents.parquet"))
