@@ -81,9 +81,15 @@ _TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)"
     r"(?P<attrs>[^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>"
     r"|</?[a-z!?/][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: What a name says about other elements: "with-sidebar" is no sidebar.
+_ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
 _WORD = re.compile(r"[^\W\d_]+")
 
+#: Whether text is page furniture: an article in an element that only a class
+#: or id marks is an article all the same, one in a SIDE_TAGS element is not.
+NOT_SIDE, SIDE_BY_NAME, SIDE = range(3)
+
 
 @dataclass
 class Block:
@@ -94,19 +100,34 @@ class Block:
     main: bool
 
 
+def _side(tag: str, attrs: str, main: bool) -> int:
+    """What an element's tag, class, id and role say about its text."""
+    if tag in ("html", "body"):
+        return NOT_SIDE
+    if tag in SIDE_TAGS and not (tag == "header" and main):
+        return SIDE
+    found = NOT_SIDE
+    for kind, *values in _NAMES.findall(attrs) if "=" in attrs else ():
+        names = re.split(r"[^a-z]+", _ABOUT_OTHERS.sub("", "".join(values).lower()))
+        if not SIDE_NAMES.isdisjoint(names):
+            found = max(found, SIDE if kind.lower() == "role" else SIDE_BY_NAME)
+    # the main element holds the content, whatever its layout is called
+    return NOT_SIDE if tag == "main" and found == SIDE_BY_NAME else found
+
+
 def blocks(page: str) -> list[Block]:
     """Blocks of a page in order. Tags may be unclosed or unbalanced."""
     out: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag; side and main as they were before it
+    open_tags: list[tuple[str, int, bool]] = []  # tag; side and main as they were before it
     places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in open_tags
     parts: list[str] = []
     link_chars = links = 0
-    side = main = False
+    side, main = NOT_SIDE, False
 
     def flush() -> None:
         nonlocal link_chars
         if text := " ".join("".join(parts).split()):
-            out.append(Block(text, link_chars, side, main))
+            out.append(Block(text, link_chars, side != NOT_SIDE, main))
         parts.clear()
         link_chars = 0
 
@@ -148,17 +169,17 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID_TAGS:
             continue
         if not token["close"]:
-            names = {w for m in _NAMES.findall(token["attrs"] or "") for w in
-                     re.split(r"[^a-z]+", "".join(m).lower())} if "=" in (token["attrs"] or "") else ()
-            furniture = tag not in ("html", "body") and (
-                tag in SIDE_TAGS and not (tag == "header" and main) or not SIDE_NAMES.isdisjoint(names))
-            if (furniture and not side) or tag in MAIN_TAGS or tag not in INLINE_TAGS:
+            attrs = token["attrs"] or ""
+            own = _side(tag, attrs, main)
+            if own > side or tag not in INLINE_TAGS:
                 if tag in INLINE_TAGS:
                     flush()
-                if not (token["attrs"] or "").endswith("/"):
+                if not attrs.endswith("/"):
+                    # an article in another one is a comment on it or a teaser
+                    fresh = side == SIDE_BY_NAME and (tag == "main" or tag == "article" and not places[tag])
                     places[tag].append(len(open_tags))
                     open_tags.append((tag, side, main))
-                    side, main = side or furniture, main or tag in MAIN_TAGS
+                    side, main = own if fresh else max(side, own), main or tag in MAIN_TAGS
         elif places[tag]:
             if tag in INLINE_TAGS:
                 flush()

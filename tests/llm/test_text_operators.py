@@ -189,6 +189,20 @@ def test_end_tags_may_be_left_out():
     assert pages.main_text(f"<dl><dt class=ad>{story}<dd>{story}</dl>") == story
 
 
+def test_names_of_layouts_do_not_hide_an_article():
+    story = "This is the story of a man who went to the sea and was never seen again by those he knew."
+    for name in ("content with-sidebar", "no-sidebar", "page has_left_sidebar"):
+        assert pages.main_text(f'<div class="{name}"><p>{story}</div>') == story
+    side = f"<div class=related><p>{story}</div>"
+    for tag in ("article", "main"):
+        page = f'<div class="sidebar-layout">{side}<{tag}><p>{story}</{tag}><p>{story}</div>'
+        assert pages.main_text(page) == story
+    assert pages.main_text(f'<main class="search-page"><p>{story}</main>') == story
+    comment = f"<section class=comments><article><p>{story}</article></section>"
+    assert pages.main_text(f"<article><p>{story}{comment}</article>") == story
+    assert pages.main_text(f"<aside><article><p>{story}</article></aside>") == ""
+
+
 def test_edited_text_digest(spark, tmp_path):
     frame = spark.createDataFrame([(1, "abcd"), (5, "wxyz1")], "doc_id bigint, text string")
     frame.write.parquet(str(tmp_path / "documents.parquet"))
