@@ -8,6 +8,9 @@ parts that the input partitions contribute are merged as Burrows-Wheeler
 transforms are: all start in one interval, which is refined by one more byte
 at a time, to the right and to the left, until every string of ``LENGTH``
 bytes has its interval. Intervals with two or more members are repeats.
+
+The strings of very common anchors would be too many for one place. They are
+counted by their hashes instead, which never gathers them.
 """
 
 from __future__ import annotations
@@ -21,13 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bibliospark.llm.filters import hash_filter, may_hold
-from bibliospark.llm.tables import documents, small_batches
+from bibliospark.llm.tables import documents, small_batches, stored
 
 LENGTH = 200
 #: Bytes of an anchor.
 ANCHOR = 48
 #: Neighbouring strings that are compared together.
 RUN = 32
+#: An anchor or string is common when it occurs more often than this, and than
+#: one in ``MOST_COMMON`` of all, so that the common ones always fit in memory.
+COMMON = 10_000
+MOST_COMMON = 100_000
 
 _U = np.uint64
 _CODES = np.random.default_rng(10).integers(1, 1 << 63, 256, dtype=_U) * _U(2) + _U(1)
@@ -95,8 +102,22 @@ class Corpus:
         return starts, (least[starts] & _U(0xFFFFFFFF)).astype(np.int64)
 
 
-def repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """A bit filter of fixed size of the anchors that occur more than once."""
+def _common(counts: DataFrame) -> np.ndarray:
+    """The common ones of the hashes in ``counts`` (hash, n), in order."""
+    limit = max(COMMON, (counts.agg(F.sum("n")).first()[0] or 0) // MOST_COMMON)
+    found = counts.where(F.col("n") > limit).select(counts.columns[0]).toArrow()
+    return np.sort(found.column(0).to_numpy().view(_U))
+
+
+def _is_in(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(hashes), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)] == hashes
+
+
+def repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A bit filter of fixed size of the anchors that occur more than once,
+    and the hashes of the common ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             corpus = Corpus(batch["text"])
@@ -106,16 +127,17 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["anchor", "n"])
 
     anchors = docs.select("text").mapInArrow(find, "anchor bigint, n bigint")
-    often = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    return hash_filter(often.select("anchor"))
+    often = stored(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
+    return hash_filter(often.select("anchor")), _common(often)
 
 
-def _runs(corpus: Corpus, keys: np.ndarray, repeated: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of strings with a repeated anchor. The strings of a run start at
+def _runs(corpus: Corpus, keys: np.ndarray, repeated: np.ndarray, common: np.ndarray) -> dict[str, np.ndarray]:
+    """Runs of strings with a repeated anchor that is not common. The strings of a run start at
     most ``RUN - 1`` bytes before ``at`` and all hold the core that begins
     there; bit ``a`` of ``owned`` stands for the one that starts ``a`` earlier."""
     starts, anchors = corpus.anchors()
-    hit = may_hold(repeated, corpus.hashes(anchors, ANCHOR) if len(anchors) else anchors.astype(_U))
+    named = corpus.hashes(anchors, ANCHOR) if len(anchors) else anchors.astype(_U)
+    hit = may_hold(repeated, named) & ~_is_in(common, named)
     starts, anchors = starts[hit], anchors[hit]
     step = (anchors - starts) // RUN
     new = np.append(True, (anchors[1:] != anchors[:-1]) | (step[1:] != step[:-1]))[:len(starts)]
@@ -160,17 +182,66 @@ def repeated_strings(core: np.ndarray, owned: np.ndarray, edges: np.ndarray) ->
     return out
 
 
+def common_spans(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
+    """(text_key, start, end): byte ranges of the repeated strings whose
+    anchors are among the common ones."""
+    shared = docs.sparkSession.sparkContext.broadcast(anchors)
+
+    def strings(corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
+        starts, at = corpus.anchors()
+        if len(starts):
+            starts = starts[_is_in(shared.value, corpus.hashes(at, ANCHOR))]
+        return starts, corpus.hashes(starts, LENGTH) if len(starts) else starts.astype(_U)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found, n = np.unique(strings(Corpus(batch["text"]))[1].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["string", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "string bigint, n bigint")
+                    .groupBy("string").agg(F.sum("n").alias("n")).where("n > 1"))
+    common = docs.sparkSession.sparkContext.broadcast(_common(counts))
+    repeated = docs.sparkSession.sparkContext.broadcast(hash_filter(counts.select("string")))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            corpus = Corpus(batch["text"])
+            starts, names = strings(corpus)
+            text = np.searchsorted(corpus.offsets, starts, side="right") - 1
+            # common strings are known to be repeated; those that overlap are one range
+            known = _is_in(common.value, names)
+            at = np.flatnonzero(known)
+            new = np.append(True, (np.diff(starts[at]) > LENGTH) | (np.diff(text[at]) > 0))[:len(at)]
+            first, last = at[new], at[np.append(new[1:], True)[:len(at)]]
+            # the others look themselves up
+            rest = np.flatnonzero(~known & may_hold(repeated.value, names))
+            begin, end = np.concatenate([first, rest]), np.concatenate([last, rest])
+            key = batch["text_key"].to_numpy()[text[begin]]
+            start = starts[begin] - corpus.offsets[text[begin]]
+            spread = _mix((key + starts[begin])[:len(first)].view(_U))  # copies of a text differ, too
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([spread, names[rest]]).view(np.int64)),
+                 pa.array(np.arange(len(begin)) < len(first)), pa.array(key), pa.array(start),
+                 pa.array(starts[end] - corpus.offsets[text[end]] + LENGTH)],
+                ["string", "known", "text_key", "start", "end"])
+
+    rows = docs.mapInArrow(mark, "string bigint, known boolean, text_key bigint, start bigint, end bigint")
+    return (rows.join(counts, "string", "left").where("known or n is not null")
+            .select("text_key", "start", "end"))
+
+
 RUN_SCHEMA = "core bigint, text_key bigint, at bigint, owned bigint, known boolean, edges binary"
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(text_key, start, end): byte ranges of the repeated strings of
     ``docs`` (text_key, text). Ranges of a text may overlap."""
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
+    anchors, common = repeated_anchors(docs)
+    repeated = docs.sparkSession.sparkContext.broadcast((anchors, common))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            runs = _runs(Corpus(batch["text"]), batch["text_key"].to_numpy(), repeated.value)
+            runs = _runs(Corpus(batch["text"]), batch["text_key"].to_numpy(), *repeated.value)
             rows = np.concatenate([runs["core"][:, None].view(np.uint8), runs["owned"][:, None].view(np.uint8),
                                    runs["edges"]], 1) if len(runs["core"]) else np.empty((0, 1), np.uint8)
             _, first, same, n = np.unique(
@@ -222,8 +293,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield spans(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
-    return (docs.mapInArrow(cut, RUN_SCHEMA).repartition("core").sortWithinPartitions("core")
-            .mapInArrow(merge, "text_key bigint, start bigint, end bigint"))
+    found = (docs.mapInArrow(cut, RUN_SCHEMA).repartition("core").sortWithinPartitions("core")
+             .mapInArrow(merge, "text_key bigint, start bigint, end bigint"))
+    return found.union(common_spans(docs, common)) if len(common) else found
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from bibliospark.session import new_version_id, tables_dir
+
 
 def read_columns(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
     """``<root>/<table>.parquet`` read with a declared DDL ``schema``, so
@@ -23,6 +25,14 @@ def documents(spark: SparkSession, root: str, *more: str) -> DataFrame:
     return read_columns(spark, root, "documents", f"doc_id bigint, text string{extra}")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the shared folder and read again."""
+    spark = df.sparkSession
+    path = f"{tables_dir(spark)}/text/{new_version_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000,
                   text_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut to ``rows`` rows and, where they have a ``text``, to

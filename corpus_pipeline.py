@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliospark.llm import language, packing, repeats, similar
+from bibliospark.llm.tables import stored
 from bibliospark.session import new_version_id, tables_dir
 
 
@@ -33,13 +34,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     classes = classes.select(F.col("doc_id").alias("_row"), "component_id").distinct()
     ids = rows.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
     first = F.min(F.struct(F.isnull("id").alias("no_id"), "id", "_row", "n")).alias("first")
-    base = f"{tables_dir(spark)}/corpus/{new_version_id()}"
-    ids.join(classes, "_row").groupBy("component_id").agg(first).select("first._row", "first.n").write.parquet(
-        f"{base}/kept")
-    kept = spark.read.parquet(f"{base}/kept")
+    kept = stored(ids.join(classes, "_row").groupBy("component_id").agg(first).select("first._row", "first.n"))
     # only rows that occur more than once need to be gathered
-    kept.where("n > 1").select("_row").write.parquet(f"{base}/repeated")
-    repeated = spark.read.parquet(f"{base}/repeated")
+    repeated = stored(kept.where("n > 1").select("_row"))
     single = rows.join(kept.where("n = 1"), "_row", "left_semi")
     return single.unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns)
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,7 +59,9 @@ def test_similar_classes_equal_brute_force(docs, rows):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
-def test_repeats_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("common", [repeats.COMMON, 2, 1])
+def test_repeats_equal_brute_force(docs, rows, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     counts = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
     for r in repeats.remove_repeats(docs).collect():
@@ -70,6 +73,18 @@ def test_repeats_equal_brute_force(docs, rows):
         assert r["found"] == "x" and r["n_bytes"] == len(text)
 
 
+def test_no_task_gathers_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 20)
+    rng = random.Random(5)
+    passage = sentence(rng, 80)
+    texts = [(i, f"{sentence(rng, 40)} {passage} {sentence(rng, 40)}") for i in range(60)]
+    docs = spark.createDataFrame(texts, "text_key bigint, text string")
+    repeated, common = repeats.repeated_anchors(docs)
+    corpus = repeats.Corpus(pa.array([t for _, t in texts]))
+    runs = repeats._runs(corpus, np.arange(60), repeated, common)
+    assert len(common) and max(Counter(runs["core"].tolist()).values(), default=0) <= 20
+
+
 def test_tokens_round_trip_like_the_plain_encoder(docs, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     plain = tokens._encodings(ranks)[0]
