@@ -19,8 +19,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from bibliospark.llm.tables import read_columns
+from bibliospark.llm.tables import read_columns, row_batches, small_batches
 from bibliospark.session import new_version_id, tables_dir
 
 #: Longest block of a record; the rest of a message goes on in further records.
@@ -29,10 +30,12 @@ CHUNK_BYTES = 1 << 14
 
 MARK, VERSION, END = b"WARC/1.", b"1", b"\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-SEGMENT = ("record_id string, type string, uri string, refers_to string, digest string, "
-           "number int, total bigint, block binary")
-RECORD = ("record_id string, type string, uri string, refers_to string, payload_digest string, "
-          "payload_bytes bigint, payload binary, intact boolean")
+SEGMENT = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("uri", pa.string()),
+                     ("refers_to", pa.string()), ("digest", pa.string()), ("number", pa.int32()),
+                     ("total", pa.int64()), ("block", pa.binary())])
+RECORD = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("uri", pa.string()),
+                    ("refers_to", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
+                    ("payload", pa.binary()), ("intact", pa.bool_())])
 
 
 def base32_sha1(payload: bytes) -> str:
@@ -101,11 +104,12 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0,
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page_id, url, html, first in zip(*(batch[c] for c in ("page_id", "url", "html", "refers_to"))):
-                out = list(page_records(page_id.as_py(), url.as_py(), html.as_buffer().to_pybytes(), first.as_py(),
-                                        date, segment_bytes))
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
+        for batch in small_batches(batches, text="html"):
+            columns = (batch[c].to_pylist() for c in ("page_id", "url", "html", "refers_to"))
+            yield pa.RecordBatch.from_arrays([pa.array(
+                [record for page_id, url, html, first in zip(*columns)
+                 for record in page_records(page_id, url, html.encode(), first, date, segment_bytes)],
+                pa.binary())], ["record"])
 
     (rows.join(repeated, "digest", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
      .mapInArrow(records, "record binary").select(F.col("record").cast("string"))
@@ -188,39 +192,35 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     pieces = (spark.read.option("lineSep", MARK.decode()).option("recursiveFileLookup", "true").text(path)
               .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece")))
 
-    def parsed(segmented: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = ((file, piece.as_buffer().to_pybytes()) for batch in batches
-                     for file, piece in zip(batch["file"].to_pylist(), batch["piece"]))
-            for fields, block in whole_records(found):
-                number = fields.get("warc-segment-number")
-                if (number is not None) == segmented:
-                    total = fields.get("warc-segment-total-length")
-                    origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
-                    row = [origin, fields["warc-type"], fields.get("warc-target-uri"), fields.get("warc-refers-to"),
-                           fields.get("warc-payload-digest"), number and int(number), total and int(total), block]
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, row))], kinds)
-        return run
-
-    names = [x.split()[0] for x in SEGMENT.split(", ")]
-    kinds = pa.schema(list(zip(names, [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()])))
-    first = {c: F.min_by(c, "number").alias(c) for c in ("type", "uri", "refers_to", "digest")}
-    joined = pieces.mapInArrow(parsed(True), SEGMENT).groupBy("record_id").agg(
-        *first.values(), F.max("total").alias("total"),
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("segments"))
-    single = pieces.mapInArrow(parsed(False), SEGMENT).select(
-        "record_id", *first, F.octet_length("block").cast("bigint").alias("total"),
-        F.array(F.struct(F.lit(1).alias("number"), "block")).alias("segments"))
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def segments(found: Iterator[dict], segmented: bool) -> Iterator[dict]:
+        """The parsed records that are, or are not, segments of longer ones."""
+        for fields, block in whole_records(found):
+            number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
+            if (number is not None) == segmented:
+                yield {"record_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+                       "type": fields["warc-type"], "uri": fields.get("warc-target-uri"),
+                       "refers_to": fields.get("warc-refers-to"), "digest": fields.get("warc-payload-digest"),
+                       "number": int(number or 1), "total": total and int(total), "block": block}
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield pa.RecordBatch.from_pylist([_decoded(row)], out)
+            yield from zip(batch["file"].to_pylist(), (piece.as_buffer().to_pybytes() for piece in batch["piece"]))
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return row_batches((_decoded({**row, "total": len(row["block"]), "segments": [row]})
+                            for row in segments(texts(batches), False)), RECORD, "payload")
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return row_batches(segments(texts(batches), True), SEGMENT, "block")
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return row_batches((_decoded(batch.slice(i, 1).to_pylist()[0]) for batch in batches
+                            for i in range(batch.num_rows)), RECORD, "payload")
 
-    out = pa.schema([(x.split()[0], k) for x, k in zip(RECORD.split(", "), [
-        *[pa.string()] * 5, pa.int64(), pa.binary(), pa.bool_()])])
-    return single.unionByName(joined).mapInArrow(decoded, RECORD)
+    first = [F.min_by(c, "number").alias(c) for c in ("type", "uri", "refers_to", "digest")]
+    long = pieces.mapInArrow(parts, from_arrow_schema(SEGMENT)).groupBy("record_id").agg(
+        *first, F.max("total").alias("total"), F.sort_array(F.collect_list(F.struct("number", "block"))).alias("segments"))
+    return pieces.mapInArrow(single, from_arrow_schema(RECORD)).unionByName(long.mapInArrow(joined, from_arrow_schema(RECORD)))
 
 
 def _decoded(row: dict) -> dict:

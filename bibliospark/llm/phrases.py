@@ -17,15 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from bibliospark.llm.tables import documents, stored
 
 UNDETERMINED = "und"
 #: Bytes of text in a shard, and of the text whose phrases are summed together.
 SHARD_BYTES = 16 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 
 SPACE, STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _NEXT_BREAK = re.compile(b"[" + SPACE + STOPS + b"]")
@@ -34,7 +36,8 @@ _LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(n
 _IS_STOP = np.isin(_CODES, list(STOPS))
 _IS_WORD = ~(_IS_STOP | np.isin(_CODES, list(SPACE)))
 
-COUNTED = "lang string, bucket int, words array<string>, phrases array<int>, counts array<bigint>"
+PACKED = pa.schema([("lang", pa.string()), ("bucket", pa.int32()), *(
+    (c, pa.binary()) for c in ("words", "phrases", "counts"))])
 
 
 def slices(text: bytes, depth: int, size: int = SHARD_BYTES) -> Iterator[tuple[bytes, bytes]]:
@@ -103,9 +106,10 @@ def shard_phrases(ids: np.ndarray, counts: np.ndarray, depth: int) -> Iterator[t
 
 def _shard_rows(lang: str, parts: list[tuple[bytes, bytes]], depth: int,
                 buckets: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of a shard, one row per bucket, their words by number.
-    ``phrases`` holds ``depth`` numbers each, -1 after the last word."""
+    """The phrases of a shard, one packed row per bucket: its words, and for
+    each phrase the numbers of its words, -1 after the last one."""
     ids, counts, words = word_ids(parts)
+    words = words.cast(pa.string())
     hashes = np.fromiter((zlib.crc32(w.as_buffer()) for w in words), np.uint64, len(words))
     hashes = np.append(hashes, np.uint64(0))
     rows, sums = [np.full((1, depth), -1, np.int32)], [np.array([counts.sum()])]
@@ -130,14 +134,11 @@ def _shard_rows(lang: str, parts: list[tuple[bytes, bytes]], depth: int,
         used = np.unique(part)
         used = used[used >= 0]
         seen[used] = np.arange(len(used))
-        yield pa.RecordBatch.from_arrays([
-            pa.array([lang]), pa.array(bucket[start:start + 1]),
-            _one_list(words.take(pa.array(used)).cast(pa.string())), _one_list(pa.array(seen[part].ravel())),
-            _one_list(pa.array(sums[start:end]))], ["lang", "bucket", "words", "phrases", "counts"])
-
-
-def _one_list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        names = pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), words.take(pa.array(used)))
+        packed = (pc.binary_join(names, "\n")[0].as_buffer(), seen[part].T.tobytes(), sums[start:end].tobytes())  # column by column packs best
+        yield pa.RecordBatch.from_pylist([dict(zip(
+            ("lang", "bucket", "words", "phrases", "counts"),
+            (lang, int(bucket[start]), *(zlib.compress(x, 1) for x in packed))))], PACKED)
 
 
 def phrase_counts(docs: DataFrame, depth: int = 3, least: int = 10) -> DataFrame:
@@ -168,26 +169,28 @@ def phrase_counts(docs: DataFrame, depth: int = 3, least: int = 10) -> DataFrame
             yield from _shard_rows(lang, parts, depth, buckets)
 
     def summed(table: pa.Table) -> pa.Table:
-        lists = {c: table[c].combine_chunks() for c in ("words", "phrases", "counts")}
-        words = lists["words"].flatten().dictionary_encode()
-        first = np.concatenate([[0], np.cumsum(lists["words"].value_lengths().to_numpy())])[:-1]
-        local = lists["phrases"].flatten().to_numpy().reshape(-1, depth)
-        at = local + np.repeat(first, lists["counts"].value_lengths().to_numpy())[:, None]
-        ids = np.append(words.indices.to_numpy(), -1)[np.where(local < 0, -1, at)]
+        rows = [[zlib.decompress(row[c]) for c in ("words", "phrases", "counts")] for row in table.to_pylist()]
+        names = pc.split_pattern(pa.array([x for x, *_ in rows], pa.large_string()), "\n")
+        words = names.flatten().dictionary_encode()
+        first = np.cumsum([0, *names.value_lengths().to_numpy()])
+        local = [np.frombuffer(x, np.int32).reshape(depth, -1).T for _, x, _ in rows]
+        numbers = np.append(words.indices.to_numpy(), -1)
+        ids = np.concatenate([numbers[np.where(x < 0, -1, x + start)] for x, start in zip(local, first)])
         place = np.lexsort(ids.T)
-        ids, n = ids[place], lists["counts"].flatten().to_numpy()[place]
+        ids, n = ids[place], np.concatenate([np.frombuffer(x, np.int64) for *_, x in rows])[place]
         starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]).any(1)))
         n = np.add.reduceat(n, starts)
         ids, n = ids[starts][n >= least], n[n >= least]
         ends = np.concatenate([[0], np.cumsum((ids >= 0).sum(1))]).astype(np.int32)
         return pa.table({
             "lang": pa.array([table["lang"][0].as_py()] * len(n), pa.string()),
-            "words": pa.ListArray.from_arrays(pa.array(ends), words.dictionary.take(pa.array(ids[ids >= 0]))),
+            "words": pa.ListArray.from_arrays(
+                pa.array(ends), words.dictionary.take(pa.array(ids[ids >= 0])).cast(pa.string())),
             "n": pa.array(n, pa.int64())})
 
     texts = docs.where(F.col("text").isNotNull()).select(
         F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    return (texts.mapInArrow(index, COUNTED).groupBy("lang", "bucket")
+    return (texts.mapInArrow(index, from_arrow_schema(PACKED)).groupBy("lang", "bucket")
             .applyInArrow(summed, "lang string, words array<string>, n bigint"))
 
 
@@ -234,6 +237,9 @@ def collocations(docs: DataFrame, depth: int = 3, least: int = 10, covered: int
 
 def common_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest phrases of each language of the documents."""
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (collocations(documents(spark, root, "lang")).withColumn("rank", F.row_number().over(best))
+    found, order = collocations(documents(spark, root, "lang")), (F.desc("score"), F.desc("a"), "phrase")
+    # the best of each part first, so that one task never ranks a whole language
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(32))).orderBy(*order)
+    found = found.withColumn("rank", F.row_number().over(part)).where("rank <= 2000")
+    return (found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
             .where("rank <= 2000").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +34,31 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000,
-                  text_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut to ``rows`` rows and, where they have a ``text``, to
-    about ``text_bytes`` bytes of it, to bound what a task makes from them. A
+                  text_bytes: int = 1 << 21, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to ``rows`` rows and, where they have a column ``text``,
+    to about ``text_bytes`` bytes of it, to bound what a task makes from them. A
     longer text stays whole."""
     for batch in batches:
         part = np.arange(batch.num_rows) // rows
-        if "text" in batch.schema.names:
-            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        if text in batch.schema.names:
+            sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
             part = part + np.cumsum(sizes, dtype=np.int64) // text_bytes
         bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(bounds, bounds[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+
+
+def row_batches(rows: Iterable[dict], schema: pa.Schema, data: str, most: int = 1_000,
+                data_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches of at most ``most`` rows and about
+    ``data_bytes`` bytes in their column ``data``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[data] or b"")
+        if len(held) >= most or size >= data_bytes:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
