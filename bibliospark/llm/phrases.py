@@ -26,8 +26,8 @@ from bibliospark.llm.tables import documents, stored
 
 UNDETERMINED = "und"
 #: Bytes of text in a shard, and of the text whose phrases are summed together.
-SHARD_BYTES = 16 << 20
-BUCKET_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
 
 SPACE, STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _NEXT_BREAK = re.compile(b"[" + SPACE + STOPS + b"]")
@@ -212,12 +212,12 @@ def collocations(docs: DataFrame, depth: int = 3, least: int = 10, covered: int
     counts = stored(phrase_counts(docs, depth, least))
     size = F.size("words")
     found = counts.where(size >= 2).withColumnRenamed("n", "a")
-    part = counts.where(size >= 1).select("lang", F.col("words").alias("part"), F.col("n").alias("f"))
+    parts = counts.where(size >= 1).select("lang", F.col("words").alias("part"), F.col("n").alias("f"))
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
     sides = cuts.select("lang", "words", "a", "k", F.posexplode(F.array(
         F.slice("words", F.lit(1), F.col("k")), F.slice("words", F.col("k") + 1, size - F.col("k"))))
         .alias("side", "part"))
-    cut = (sides.join(part, ["lang", "part"]).groupBy("lang", "words", "k").agg(
+    cut = (sides.join(parts, ["lang", "part"]).groupBy("lang", "words", "k").agg(
         F.first("a").alias("a"), F.max(F.when(F.col("side") == 0, F.col("f"))).alias("l"),
         F.max(F.when(F.col("side") == 1, F.col("f"))).alias("r"))
         .withColumn("top", F.lit(1_000_000).cast("decimal(7,0)") * (_wide("a") * _wide("a")))
@@ -229,10 +229,12 @@ def collocations(docs: DataFrame, depth: int = 3, least: int = 10, covered: int
         "i", F.explode(F.sequence(F.lit(1), size - F.col("m") + 1)))
     inner = inner.groupBy("lang", F.slice("words", F.col("i"), F.col("m")).alias("words")).agg(
         F.max("a").alias("longer"))
-    total = counts.where(size == 0).select("lang", "n")
+    # a language may hold most phrases, so its number of words goes to several tasks
+    part = F.pmod(F.xxhash64("words"), F.lit(32))
+    total = counts.where(size == 0).select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("part"))
     return (scored.join(inner, ["lang", "words"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a")))
-            .join(total, "lang").select("lang", F.array_join("words", " ").alias("phrase"), "a", "l", "r", "n", "score"))
+            .withColumn("part", part).join(total, ["lang", "part"]).select("lang", F.array_join("words", " ").alias("phrase"), "a", "l", "r", "n", "score"))
 
 
 def common_phrases(spark: SparkSession, root: str) -> DataFrame:
