@@ -2,23 +2,27 @@
 distributed aggregate passes.
 
 Points arrive compressed: one row per distinct feature vector with a weight
-``w``. Many independent models are fitted at once; every row carries the
-``fold`` of its model. At temperature T a point belongs to cluster j with
+``w``. Many models are fitted at once over one table of raw points: each fills,
+shifts and scales them for itself, and takes those of its own ``group`` or of
+all others. At temperature T a point belongs to cluster j with
 
     p_ij = eta_j exp(-d(x_i, c_j) / T) / sum_l eta_l exp(-d(x_i, c_l) / T).
 
-One pass over the points returns, per fold, k x (1 + k + d) sums. From them a
-Newton step moves the weights eta towards soft cluster sizes that equal the
-target shares, and every centre moves to the p-weighted mean of the points. Passes repeat
-until sizes and centres stand still; then the temperature falls. The number
-of passes does not depend on the number of points, and no task or driver
-ever holds the points of a model.
+Sums over the points say how large the soft clusters are and where their
+means lie. From them a Newton step moves the weights eta towards sizes that
+equal the target shares, and every centre moves to the p-weighted mean.
+
+The models are first cooled on a summary of the points, the means of at most
+``SUMMARY_CELLS`` cells. A pass over all points then tells how far the summary's
+sums are off, and the models settle again with that correction, until a pass
+finds sizes and centres standing still. A few passes do, whatever the number
+of points, and no task or driver ever holds the points of a model.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,7 +46,7 @@ METRICS = ("euclidean", "sqeuclidean", "manhattan")
 @dataclass
 class AnnealingConfig:
     k: int = 2
-    max_iters: int = 200  # passes per temperature
+    max_iters: int = 200  # steps per temperature
     temperatures: tuple[float, ...] = DEFAULT_TEMPERATURES
     tol: float = 1e-3
     seed: int = 42
@@ -139,107 +143,173 @@ def state_table(spark: SparkSession, states: dict, d: int, k: int) -> DataFrame:
     return spark.createDataFrame(pdf, schema)
 
 
-def initial_centers(points: DataFrame, cols: list[str], k: int, seed: int) -> dict:
-    """k distinct vectors per fold: the k smallest of a seeded hash of the
-    vector (one ``min_by`` aggregate per centre, no sort of the fold)."""
-    spark = points.sparkSession
-    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
-    taken = points.select("fold", F.array(*[F.col(c) for c in cols]).alias("_v"), h.alias("_h"))
-    chosen: dict = {}
-    picked: list[tuple[int, int]] = []
-    for _ in range(k):
-        rest = taken
-        if picked:
-            done = spark.createDataFrame(picked, "fold long, _h long")
-            rest = taken.join(F.broadcast(done), ["fold", "_h"], "left_anti")
-        got = rest.groupBy("fold").agg(F.min_by("_v", "_h").alias("_v"),
-                                       F.min("_h").alias("_h")).collect()
-        picked.extend((r["fold"], r["_h"]) for r in got)
-        for r in got:
-            chosen.setdefault(r["fold"], []).append(list(r["_v"]))
-    out = {}
-    for fold, vs in chosen.items():
-        arr = np.array(vs, dtype=float)
-        if len(arr) < k:
-            arr = np.vstack([arr, np.repeat(arr[-1:], k - len(arr), axis=0)])
-        out[fold] = arr
-    return out
-
-
-#: Compressed points that one task of a pass reads.
+#: Compressed points that one task of a pass reads, and cells of their summary.
 ROWS_PER_TASK = 200_000
+SUMMARY_CELLS = 1_024
+#: Passes over all points after which a fit that still moves is given up.
+MAX_PASSES = 40
+
+
+@dataclass
+class Models:
+    """What tells models over the same points apart, one row each."""
+
+    group: np.ndarray  # the group that the model is about
+    shares: np.ndarray  # models x k
+    fill: np.ndarray  # models x features: value for nulls, then shift and scale
+    shift: np.ndarray
+    scale: np.ndarray
+    leave_out: bool  # fitted to all other groups instead of its own
+
+    def __len__(self) -> int:
+        return len(self.group)
 
+    def points(self, m: int, raw: np.ndarray) -> np.ndarray:
+        return (np.where(np.isnan(raw), self.fill[m], raw) - self.shift[m]) / self.scale[m]
 
-def _soft_sums(points: DataFrame, cols: list[str], folds: np.ndarray, centres: np.ndarray,
-               eta: np.ndarray, beta: float, metric: str) -> np.ndarray:
-    """One pass: for each of ``folds`` and each cluster j, the sums of
-    ``w p_j``, ``w p_j p_l`` (every l) and ``w p_j x`` over the fold's points.
-    Every task returns its part of them."""
-    k, d = centres.shape[1:]
+    def fits(self, m: int, group: np.ndarray) -> np.ndarray:
+        """Whether the model is fitted to points of these groups (NaN: none)."""
+        return (group == self.group[m]) != self.leave_out
 
+
+def model_sums(points: DataFrame, cols: list[str], models: Models,
+               each: Callable[[int, np.ndarray, pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Sum over all points of ``each(m, x, rows)`` for every model m: x are its
+    scaled points, ``rows`` the columns of ``points``. Tasks return their part."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((len(folds), k, 1 + k + d))
-        for pdf in batches:
-            at = np.minimum(np.searchsorted(folds, pdf["fold"].to_numpy()), len(folds) - 1)
-            own = folds[at] == pdf["fold"].to_numpy()
-            at, x, w = at[own], pdf[cols].to_numpy(float)[own], pdf["w"].to_numpy(float)[own]
-            diff = x[:, None, :] - centres[at]
-            dist = np.abs(diff).sum(-1) if metric == "manhattan" else (diff * diff).sum(-1)
-            if metric == "euclidean":
-                dist = np.sqrt(dist)
-            e = np.exp(-beta * (dist - dist.min(1, keepdims=True)))
-            p = e * eta[at] / (e * eta[at]).sum(1, keepdims=True)
-            each = np.concatenate([np.ones((len(x), 1)), p, x], 1)
-            np.add.at(sums, at, (w[:, None] * p)[:, :, None] * each[:, None, :])
-        yield pd.DataFrame({"fold": folds, "sums": list(sums.reshape(len(folds), -1))})
-
-    out = np.zeros((len(folds), k, 1 + k + d))
-    for r in points.mapInPandas(run, "fold long, sums array<double>").collect():
-        out[np.searchsorted(folds, r["fold"])] += np.reshape(r["sums"], out.shape[1:])
-    return out
+        sums = 0
+        for rows in batches:
+            raw = rows[cols].to_numpy(float)
+            sums = sums + np.stack([each(m, models.points(m, raw), rows) for m in range(len(models))])
+        if np.ndim(sums):
+            yield pd.DataFrame({"m": np.arange(len(sums)), "sums": list(sums)})
+
+    out: dict[int, np.ndarray] = {}
+    for r in points.mapInPandas(run, "m int, sums array<double>").toLocalIterator():
+        out[r["m"]] = out.get(r["m"], 0) + np.array(r["sums"])
+    return np.stack([out[m] for m in range(len(models))])
+
+
+def attraction(x: np.ndarray, centres: np.ndarray, beta: float, metric: str) -> np.ndarray:
+    """exp(-distance / T) of points to centres, relative to the nearest one,
+    so that far points do not underflow."""
+    diff = x[:, None, :] - centres
+    dist = np.abs(diff).sum(-1) if metric == "manhattan" else (diff * diff).sum(-1)
+    if metric == "euclidean":
+        dist = np.sqrt(dist)
+    return np.exp(-beta * (dist - dist.min(1, keepdims=True)))
+
+
+def soft_sums(x: np.ndarray, w: np.ndarray, centres: np.ndarray, eta: np.ndarray,
+              beta: float, metric: str) -> np.ndarray:
+    """For each cluster j the sums of ``w p_j``, ``w p_j p_l`` (every l) and
+    ``w p_j x``."""
+    p = attraction(x, centres, beta, metric) * eta
+    p = p / p.sum(1, keepdims=True)
+    return (w[:, None] * p).T @ np.concatenate([np.ones((len(x), 1)), p, x], 1)
+
+
+def _moved(sums: np.ndarray, share: np.ndarray, centres: np.ndarray,
+           eta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Next centres and weights from the sums per point, and how far the
+    present ones are from standing still."""
+    k = len(share)
+    sizes, pairs = sums[:, 0], sums[:, 1:1 + k]
+    means = sums[:, 1 + k:] / np.maximum(sizes, EPS)[:, None]
+    gap = share - sizes
+    slope = np.diag(sizes) - pairs + 1e-6 * np.eye(k)
+    weights = np.maximum(eta * np.exp(np.clip(np.linalg.solve(slope, gap), -2, 2)), 1e-300)
+    return means, weights / weights.sum(), max(float(np.abs(means - centres).max()), float(np.abs(gap).max()))
+
+
+def summary(points: DataFrame, cols: list[str], by_group: bool) -> pd.DataFrame:
+    """Means and weights of the cells between quantiles of every feature, at
+    most about ``SUMMARY_CELLS`` of them; nulls have cells of their own."""
+    parts = max(2, int(SUMMARY_CELLS ** (1 / len(cols))))
+    probs = [i / parts for i in range(1, parts)]
+    cuts = points.agg(*[F.percentile_approx(c, probs, 1_000).alias(c) for c in cols]).first()
+    keys = [F.when(F.col(c).isNotNull(), sum((F.when(F.col(c) > float(v), 1).otherwise(0)
+                                              for v in sorted(set(cuts[c] or []))), F.lit(0))).alias(f"_k{i}")
+            for i, c in enumerate(cols)]
+    key = ["group"] * by_group + [f"_k{i}" for i in range(len(cols))]
+    return points.select("*", *keys).groupBy(*key).agg(
+        F.sum("w").alias("w"), *[(F.sum(F.col("w") * F.col(c)) / F.sum("w")).alias(c) for c in cols]
+    ).toPandas().sort_values(key, ignore_index=True)
+
+
+def fit_models(points: DataFrame, cols: list[str], models: Models, config: AnnealingConfig,
+               initial: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Centres (models x k x features), weights eta (models x k), the number
+    of points of each model, and of passes over ``points`` (group, cols..., w).
+
+    ``initial`` gives starting centres; else they are drawn from the summary.
+    Raises if a fit doesn't settle.
+    """
+    beta, tol = 1 / config.temperatures[-1], config.tol
+    rough = summary(points, cols, not models.leave_out)
+    raw, w = rough[cols].to_numpy(float), rough["w"].to_numpy(float)
+    own = [np.ones(len(w), bool) if models.leave_out else models.fits(m, rough["group"].to_numpy(float))
+           for m in range(len(models))]
+    cells = [(models.points(m, raw)[own[m]], w[own[m]] / w[own[m]].sum()) for m in range(len(models))]
+
+    def settled(m: int, centres: np.ndarray, eta: np.ndarray, beta: float, off) -> tuple[np.ndarray, np.ndarray]:
+        for _ in range(config.max_iters):
+            sums = soft_sums(*cells[m], centres, eta, beta, config.metric) + off
+            centres, eta, error = _moved(sums, models.shares[m], centres, eta)
+            if error < tol / 10:
+                break
+        return centres, eta
+
+    state = []
+    for m, (x, _) in enumerate(cells):
+        rng = np.random.default_rng(config.seed)
+        centres = x[np.resize(rng.permutation(len(x)), config.k)] if initial is None else initial[m]
+        eta, apart = models.shares[m], rng.normal(size=centres.shape)
+        for temperature in config.temperatures:
+            # centres that met can part again
+            centres, eta = settled(m, centres + 10 * tol * apart, eta, 1 / temperature, 0)
+        state.append((centres, eta))
+
+    def each(m: int, x: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
+        w = rows["w"].to_numpy(float) * models.fits(m, rows["group"].to_numpy(float))
+        return np.append(soft_sums(x, w, *state[m], beta, config.metric).ravel(), w.sum())
+
+    for passes in range(1, MAX_PASSES + 1):
+        sums = model_sums(points, cols, models, each)
+        n, moving = sums[:, -1], False
+        for m, (centres, eta) in enumerate(state):
+            full = sums[m, :-1].reshape(config.k, -1) / n[m]
+            if _moved(full, models.shares[m], centres, eta)[2] >= tol:
+                moving = True
+                off = full - soft_sums(*cells[m], centres, eta, beta, config.metric)
+                state[m] = settled(m, centres, eta, beta, off)
+        if not moving:
+            return np.stack([c for c, _ in state]), np.stack([e for _, e in state]), n, passes
+    raise ArithmeticError(f"the clusters still move after {MAX_PASSES} passes")
+
+
+def shared_points(points: DataFrame) -> DataFrame:
+    """``points`` written once, in parts that a task of a pass can take."""
+    return checkpointed(points.repartition(1 + points.count() // ROWS_PER_TASK))
 
 
 def fit(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig,
         initial: dict | None = None) -> dict:
-    """Fit one model per fold. ``points``: (fold, cols..., w) with w > 0;
-    ``shares``: fold -> array of k target shares; ``initial``: optional
-    fold -> k x d starting centres (otherwise drawn by a seeded hash).
-    Returns fold -> FoldState."""
-    points = points.select("fold", *cols, "w")
-    points = checkpointed(points.repartition(1 + points.count() // ROWS_PER_TASK))
-    totals = {r["fold"]: float(r["n"]) for r in
-              points.groupBy("fold").agg(F.sum("w").alias("n")).collect()}
-    if not totals:
+    """Fit one model per fold, each to its own points. ``points``: (fold,
+    cols..., w) with w > 0; ``shares``: fold -> array of k target shares;
+    ``initial``: optional fold -> k x d starting centres. Returns fold ->
+    FoldState."""
+    points = shared_points(points.select(F.col("fold").alias("group"), *cols, "w"))
+    folds = np.array(sorted(r[0] for r in points.select("group").distinct().collect()))
+    if not len(folds):
         return {}
-    folds = np.array(sorted(totals))
-    starts = initial or initial_centers(points, cols, config.k, config.seed)
-    lam = np.stack([validate_shares(shares[f], config.k) for f in folds])
-    n = np.array([totals[f] for f in folds])
-    centres = np.stack([np.asarray(starts[f], dtype=float) for f in folds])
-    eta, iterations = lam.copy(), np.zeros(len(folds), int)
-    apart = np.random.default_rng(config.seed).normal(size=centres.shape[1:])
-    for temperature in config.temperatures:
-        centres = centres + 10 * config.tol * apart  # centres that met can part again
-        active = np.arange(len(folds))
-        for _ in range(config.max_iters):
-            sums = _soft_sums(points, cols, folds[active], centres[active], eta[active],
-                              1 / temperature, config.metric) / n[active, None, None]
-            sizes, pairs = sums[..., 0], sums[..., 1:1 + config.k]
-            moved = sums[..., 1 + config.k:] / np.maximum(sizes, EPS)[..., None]
-            gap = lam[active] - sizes
-            still = (np.abs(moved - centres[active]).max((1, 2)) < config.tol) \
-                & (np.abs(gap).max(1) < config.tol)
-            centres[active] = moved
-            slope = sizes[..., None] * np.eye(config.k) - pairs + 1e-6 * np.eye(config.k)
-            step = np.linalg.solve(slope, gap[..., None])[..., 0]
-            weights = np.maximum(eta[active] * np.exp(np.clip(step, -2, 2)), 1e-300)
-            eta[active] = weights / weights.sum(1, keepdims=True)
-            iterations[active] += 1
-            active = active[~still]
-            if not len(active):
-                break
-    return {int(f): FoldState(lam=lam[i], n=n[i], centers=centres[i], eta=eta[i],
-                              beta=1 / config.temperatures[-1], iterations=int(iterations[i]))
+    plain = np.zeros((len(folds), len(cols)))
+    models = Models(folds, np.stack([validate_shares(shares[f], config.k) for f in folds]),
+                    plain, plain, plain + 1, leave_out=False)
+    starts = None if initial is None else np.stack([np.asarray(initial[f], float) for f in folds])
+    centres, eta, n, passes = fit_models(points, cols, models, config, starts)
+    return {int(f): FoldState(lam=models.shares[i], n=n[i], centers=centres[i], eta=eta[i],
+                              beta=1 / config.temperatures[-1], iterations=passes)
             for i, f in enumerate(folds)}
 
 
