@@ -9,8 +9,8 @@ all others. At temperature T a point belongs to cluster j with
     p_ij = eta_j exp(-d(x_i, c_j) / T) / sum_l eta_l exp(-d(x_i, c_l) / T).
 
 Sums over the points say how large the soft clusters are and where their
-means lie. From them a Newton step moves the weights eta towards sizes that
-equal the target shares, and every centre moves to the p-weighted mean.
+means lie. The weights eta are set so that sizes equal the target shares, and
+every centre moves to the p-weighted mean.
 
 The models are first cooled on a summary of the points, the means of at most
 ``SUMMARY_CELLS`` cells. A pass over all points then tells how far the summary's
@@ -145,7 +145,7 @@ def state_table(spark: SparkSession, states: dict, d: int, k: int) -> DataFrame:
 
 #: Compressed points that one task of a pass reads, and cells of their summary.
 ROWS_PER_TASK = 200_000
-SUMMARY_CELLS = 1_024
+SUMMARY_CELLS = 4_096
 #: Passes over all points after which a fit that still moves is given up.
 MAX_PASSES = 40
 
@@ -202,24 +202,42 @@ def attraction(x: np.ndarray, centres: np.ndarray, beta: float, metric: str) ->
 
 def soft_sums(x: np.ndarray, w: np.ndarray, centres: np.ndarray, eta: np.ndarray,
               beta: float, metric: str) -> np.ndarray:
-    """For each cluster j the sums of ``w p_j``, ``w p_j p_l`` (every l) and
-    ``w p_j x``."""
+    """For each cluster j the sums of ``w p_j`` and ``w p_j x``."""
     p = attraction(x, centres, beta, metric) * eta
     p = p / p.sum(1, keepdims=True)
-    return (w[:, None] * p).T @ np.concatenate([np.ones((len(x), 1)), p, x], 1)
+    return (w[:, None] * p).T @ np.column_stack([np.ones(len(x)), x])
+
+
+def balanced_weights(e: np.ndarray, w: np.ndarray, share: np.ndarray, eta: np.ndarray) -> np.ndarray:
+    """Cluster weights with which the soft clusters of points with attractions
+    ``e`` have the sizes ``share``: Newton steps, halved where they overshoot."""
+    def gap_at(log: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        p = e * np.exp(log - log.max())
+        p = p / np.maximum(p.sum(1, keepdims=True), 1e-300)
+        return share - w @ p, p
+
+    log = np.log(np.maximum(eta, 1e-300))
+    gap, p = gap_at(log)
+    for _ in range(100):
+        if np.abs(gap).max() < 1e-8:
+            break
+        step = np.linalg.solve(np.diag(w @ p) - (w[:, None] * p).T @ p + 1e-9 * np.eye(len(share)), gap)
+        step *= min(1.0, 5 / np.abs(step).max())
+        for _ in range(20):
+            new, new_p = gap_at(log + step)
+            if np.abs(new).sum() < np.abs(gap).sum():
+                break
+            step = step / 2
+        log, gap, p = log + step, new, new_p
+    weights = np.maximum(np.exp(log - log.max()), 1e-300)
+    return weights / weights.sum()
 
 
-def _moved(sums: np.ndarray, share: np.ndarray, centres: np.ndarray,
-           eta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Next centres and weights from the sums per point, and how far the
-    present ones are from standing still."""
-    k = len(share)
-    sizes, pairs = sums[:, 0], sums[:, 1:1 + k]
-    means = sums[:, 1 + k:] / np.maximum(sizes, EPS)[:, None]
-    gap = share - sizes
-    slope = np.diag(sizes) - pairs + 1e-6 * np.eye(k)
-    weights = np.maximum(eta * np.exp(np.clip(np.linalg.solve(slope, gap), -2, 2)), 1e-300)
-    return means, weights / weights.sum(), max(float(np.abs(means - centres).max()), float(np.abs(gap).max()))
+def _means(sums: np.ndarray, share: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """Means of the soft clusters from their sums per point, and how far
+    sizes and centres are from standing still."""
+    means = sums[:, 1:] / np.maximum(sums[:, 0], EPS)[:, None]
+    return means, max(float(np.abs(means - centres).max()), float(np.abs(share - sums[:, 0]).max()))
 
 
 def summary(points: DataFrame, cols: list[str], by_group: bool) -> pd.DataFrame:
@@ -253,36 +271,44 @@ def fit_models(points: DataFrame, cols: list[str], models: Models, config: Annea
     cells = [(models.points(m, raw)[own[m]], w[own[m]] / w[own[m]].sum()) for m in range(len(models))]
 
     def settled(m: int, centres: np.ndarray, eta: np.ndarray, beta: float, off) -> tuple[np.ndarray, np.ndarray]:
+        (x, w), share = cells[m], models.shares[m]
         for _ in range(config.max_iters):
-            sums = soft_sums(*cells[m], centres, eta, beta, config.metric) + off
-            centres, eta, error = _moved(sums, models.shares[m], centres, eta)
+            target = np.maximum(share - off[:, 0], EPS)
+            eta = balanced_weights(attraction(x, centres, beta, config.metric), w, target / target.sum(), eta)
+            means, error = _means(soft_sums(x, w, centres, eta, beta, config.metric) + off, share, centres)
             if error < tol / 10:
                 break
+            centres = means
         return centres, eta
 
-    state = []
+    state, none = [], np.zeros((config.k, 1 + len(cols)))
     for m, (x, _) in enumerate(cells):
         rng = np.random.default_rng(config.seed)
         centres = x[np.resize(rng.permutation(len(x)), config.k)] if initial is None else initial[m]
         eta, apart = models.shares[m], rng.normal(size=centres.shape)
         for temperature in config.temperatures:
             # centres that met can part again
-            centres, eta = settled(m, centres + 10 * tol * apart, eta, 1 / temperature, 0)
+            centres, eta = settled(m, centres + 10 * tol * apart, eta, 1 / temperature, none)
         state.append((centres, eta))
 
     def each(m: int, x: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
         w = rows["w"].to_numpy(float) * models.fits(m, rows["group"].to_numpy(float))
         return np.append(soft_sums(x, w, *state[m], beta, config.metric).ravel(), w.sum())
 
+    offs, parts, last = [none] * len(models), np.ones(len(models)), np.full(len(models), np.inf)
     for passes in range(1, MAX_PASSES + 1):
         sums = model_sums(points, cols, models, each)
         n, moving = sums[:, -1], False
         for m, (centres, eta) in enumerate(state):
             full = sums[m, :-1].reshape(config.k, -1) / n[m]
-            if _moved(full, models.shares[m], centres, eta)[2] >= tol:
+            error = _means(full, models.shares[m], centres)[1]
+            if error >= tol:
                 moving = True
                 off = full - soft_sums(*cells[m], centres, eta, beta, config.metric)
-                state[m] = settled(m, centres, eta, beta, off)
+                if error > 0.7 * last[m]:  # going back and forth: follow the correction less
+                    parts[m] = max(0.6 * parts[m], 0.1)
+                last[m], offs[m] = error, offs[m] + parts[m] * (off - offs[m])
+                state[m] = settled(m, centres, eta, beta, offs[m])
         if not moving:
             return np.stack([c for c, _ in state]), np.stack([e for _, e in state]), n, passes
     raise ArithmeticError(f"the clusters still move after {MAX_PASSES} passes")

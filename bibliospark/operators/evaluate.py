@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from bibliospark.operators.joins import with_totals
 
-MAX_DISTINCT_FOR_EXACT_SILHOUETTE = 60_000
-
 
 def _sqdist(cols_a: list[Column], cols_b: list[Column]) -> Column:
     return sum(((a - b) * (a - b) for a, b in zip(cols_a, cols_b)), F.lit(0.0))
@@ -53,35 +51,6 @@ def davies_bouldin(points: DataFrame, cols: list[str], label: str = "label") ->
     return worst.agg(F.avg("_r").alias("davies_bouldin"))
 
 
-def silhouette(points: DataFrame, cols: list[str], label: str = "label") -> DataFrame:
-    """Mean Euclidean silhouette, exact.
-
-    Points are reduced to distinct (label, vector) rows with weights; every
-    distinct vector is compared with the distinct vectors of each label
-    (a broadcast of the distinct table, whose size is checked first). Raises
-    when the distinct table is too large for the pairwise pass.
-    """
-    dist = points.groupBy(label, *cols).agg(F.count(F.lit(1)).alias("_w")).cache()
-    n_distinct = dist.count()
-    if n_distinct > MAX_DISTINCT_FOR_EXACT_SILHOUETTE:
-        raise ValueError(f"{n_distinct} distinct vectors: too many for the exact silhouette")
-    other = dist.select(F.col(label).alias("_ol"), *[F.col(c).alias(f"_o_{c}") for c in cols],
-                        F.col("_w").alias("_ow"))
-    d = F.sqrt(_sqdist([F.col(c) for c in cols], [F.col(f"_o_{c}") for c in cols]))
-    pair = dist.join(F.broadcast(other), how="inner", on=F.lit(True))
-    sums = pair.groupBy(label, *cols, "_w", "_ol").agg(F.sum(F.col("_ow") * d).alias("_sum"))
-    sizes = dist.groupBy(label).agg(F.sum("_w").alias("_size"))
-    s = sums.join(F.broadcast(sizes.select(F.col(label).alias("_ol"), F.col("_size").alias("_osize"))), "_ol") \
-        .join(F.broadcast(sizes), label)
-    own = F.when(F.col("_ol") == F.col(label), F.col("_sum") / (F.col("_size") - 1))
-    oth = F.when(F.col("_ol") != F.col(label), F.col("_sum") / F.col("_osize"))
-    per = s.groupBy(label, *cols, "_w", "_size").agg(F.max(own).alias("_a"), F.min(oth).alias("_b"))
-    sil = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(
-        F.coalesce(F.try_divide(F.col("_b") - F.col("_a"), F.greatest(F.col("_a"), F.col("_b"))), F.lit(0.0)))
-    return per.agg((F.sum(F.col("_w") * sil) / F.sum("_w")).alias("silhouette"),
-                   F.sum("_w").cast("bigint").alias("n"))
-
-
 def silhouette_squared(points: DataFrame, cols: list[str], label: str = "label") -> DataFrame:
     """Mean silhouette with squared Euclidean dissimilarity, exact in O(n k).
 

@@ -1,6 +1,5 @@
-"""Size-constrained two-cluster annealing on the output features: fit,
-batch prediction, rebalancing, model quality, cluster naming and the
-leave-one-institution-out cross-validation of predicted high shares."""
+"""Size-constrained annealing on the features of all outputs: fit, batch
+prediction, exact group sizes, model quality and cluster naming."""
 
 from __future__ import annotations
 
@@ -8,22 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliospark.operators import annealing as da
+from bibliospark.operators.balance import exact_sizes
 from bibliospark.operators.evaluate import (
-    calinski_harabasz, davies_bouldin, divergences as divergences_op, name_clusters as name_op,
-    predicted_shares as shares_op, regression_errors as regression_op, silhouette, silhouette_squared,
+    calinski_harabasz, davies_bouldin, name_clusters as name_op, predicted_shares as shares_op,
+    silhouette_squared,
 )
-from bibliospark.operators.folds import fold_keys
 from bibliospark.operators.joins import with_totals
 from bibliospark.operators.ranking import column_medians
+from bibliospark.operators.silhouette import silhouette
 from bibliospark.plans.features import features_table
-from bibliospark.plans.folds import features_by_group, fold_statistics, standard_parameters
 from bibliospark.functions.columns import output_type_label
 from bibliospark.plans.outputs import unit_submissions
 from bibliospark.session import checkpointed
 from bibliospark.sources import read_table
-from bibliospark.plans.results import (
-    build_all_high_institutions, build_enhanced_pipeline, build_fold_targets,
-)
+from bibliospark.plans.results import build_all_high_institutions, build_enhanced_pipeline
 
 CV_FEATURES = ["normalised_citations", "top_citation_percentile"]
 ALL = 0  # fold id of a model fitted on every row
@@ -34,69 +31,13 @@ def cv_config() -> da.AnnealingConfig:
     return da.AnnealingConfig(k=2, seed=42)
 
 
-# ------------------------------------------------------------ preparation
-
-
-def _apply_params(rows: DataFrame, params: DataFrame, cols: list[str]) -> DataFrame:
-    """rows (fold, cols..., w) -> scaled columns with the fold's fill/mean/sd."""
-    out = rows
-    for c in cols:
-        p = params.where(F.col("feature") == c).select(
-            "fold", F.col("_fill").alias(f"_f_{c}"), F.col("_shift").alias(f"_m_{c}"),
-            F.col("_scale").alias(f"_s_{c}"))
-        out = out.join(F.broadcast(p), "fold")
-        out = out.withColumn(c, (F.coalesce(F.col(c), F.col(f"_f_{c}")) - F.col(f"_m_{c}"))
-                             / F.col(f"_s_{c}")).drop(f"_f_{c}", f"_m_{c}", f"_s_{c}")
-    return out
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    cond = None
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
-                     *[c for c in right.columns if c not in keys])
-    for c in keys:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in keys])
-
-
-def prepare_folds(spark: SparkSession, root: str, cols=CV_FEATURES) -> dict:
-    """Training and test points of every fold, compressed and scaled.
-
-    Training weights are all-row counts minus the fold's own counts per
-    distinct raw vector (rows are never copied per fold; only distinct
-    vectors are, once per fold).
-    """
-    feats = features_table(spark, root).select("output_id", "ukprn", *cols) \
-        .dropDuplicates(["output_id"])
-    stats = checkpointed(fold_statistics(features_by_group(feats, names=cols)))
-    params = checkpointed(standard_parameters(stats))
-    folds = [r[0] for r in fold_keys(feats, "ukprn").collect()]
-    all_h = feats.groupBy(*cols).agg(F.count(F.lit(1)).alias("_all"))
-    own_h = feats.where(F.col("ukprn").isNotNull()).groupBy(
-        F.col("ukprn").alias("fold"), *cols).agg(F.count(F.lit(1)).alias("_own"))
-    per_fold = all_h.withColumn("fold", F.explode(F.lit(folds).cast("array<bigint>")))
-    train = _null_safe_join(per_fold, own_h, ["fold", *cols], "left") \
-        .withColumn("w", (F.col("_all") - F.coalesce(F.col("_own"), F.lit(0))).cast("double")) \
-        .where(F.col("w") > 0).select("fold", *cols, "w")
-    train = _apply_params(train, params, cols).groupBy("fold", *cols).agg(F.sum("w").alias("w"))
-    test = _apply_params(own_h.select("fold", *cols, F.col("_own").cast("double").alias("w")),
-                         params, cols).groupBy("fold", *cols).agg(F.sum("w").alias("w"))
-    return {"features": feats, "params": params, "folds": folds,
-            "own": checkpointed(own_h), "train": checkpointed(train),
-            "test": checkpointed(test)}
-
-
-def fold_shares(spark: SparkSession, root: str) -> DataFrame:
-    return checkpointed(build_fold_targets(build_enhanced_pipeline(spark, root)))
-
-
 # --------------------------------------------------------- single model
 
 
-def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig,
-                    enriched: DataFrame | None = None):
-    """One model over every output, target shares from all institutions.
+def scaled_outputs(spark: SparkSession, root: str,
+                   enriched: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every output with its scaled features, and the distinct points of them
+    with weights.
 
     Null features are filled with the feature median, then standard-scaled
     with the population moments of the filled column; the scalars come
@@ -116,12 +57,18 @@ def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig,
            / F.when(F.col(f"_sd_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_sd_{c}"))).alias(c)
           for c in cols])
     scaled = checkpointed(scaled)
-    points = checkpointed(scaled.groupBy("fold", *cols).agg(F.count(F.lit(1)).cast("double").alias("w")))
+    return scaled, checkpointed(scaled.groupBy("fold", *cols).agg(F.count(F.lit(1)).cast("double").alias("w")))
+
+
+def _all_rows_model(spark: SparkSession, root: str, config: da.AnnealingConfig,
+                    enriched: DataFrame | None = None):
+    """One model over every output, target shares from all institutions."""
+    scaled, points = scaled_outputs(spark, root, enriched)
     totals = build_enhanced_pipeline(spark, root).agg(
         F.sum("high_scoring_outputs").alias("h"), F.sum("low_scoring_outputs").alias("l")).first()
     high = float(totals["h"]) / float(totals["h"] + totals["l"])
     shares = {ALL: [high, 1.0 - high]}
-    states = da.fit(points, cols, shares, config)
+    states = da.fit(points, CV_FEATURES, shares, config)
     return scaled, points, states, shares
 
 
@@ -194,6 +141,22 @@ def annealing_labels(spark: SparkSession, root: str) -> DataFrame:
         .alias(f"distance_{j}") for j, centre in enumerate(states[ALL].centers)])
 
 
+def balanced_output_groups(spark: SparkSession, root: str, groups: int = 5) -> DataFrame:
+    """All outputs in groups of similar outputs whose sizes differ by one at
+    most: clusters of equal target shares, then made exact."""
+    config = da.AnnealingConfig(k=groups, seed=42)
+    scaled, points = scaled_outputs(spark, root)
+    states = da.fit(points, CV_FEATURES, {ALL: [1 / groups] * groups}, config)
+    distances = F.array(*[da.distance_columns(CV_FEATURES, [F.lit(float(v)) for v in centre], "euclidean")
+                          for centre in states[ALL].centers])
+    rows = da.label_points(scaled, CV_FEATURES, states, config).select(
+        "output_id", F.col("label").cast("int").alias("model_cluster"), distances.alias("distances"))
+    n = rows.count()
+    targets = [n // groups + (j < n % groups) for j in range(groups)]
+    return exact_sizes(rows, "output_id", "model_cluster", "distances", targets).select(
+        "output_id", "model_cluster", "final_cluster", "distances")
+
+
 def output_type_quality_split(spark: SparkSession, root: str) -> DataFrame:
     """Per output type, the outputs in the high and the low cluster."""
     labels = checkpointed(labelled_outputs(spark, root))
@@ -241,6 +204,8 @@ def labelled_feature_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silhouette_index(spark: SparkSession, root: str) -> DataFrame:
+    """Mean Euclidean silhouette of the same points and labels, within 0.02
+    at any size."""
     return silhouette(labelled_feature_points(spark, root), CV_FEATURES)
 
 
@@ -256,147 +221,3 @@ def davies_bouldin_index(spark: SparkSession, root: str) -> DataFrame:
 
 def calinski_harabasz_index(spark: SparkSession, root: str) -> DataFrame:
     return calinski_harabasz(labelled_feature_points(spark, root), CV_FEATURES)
-
-
-# --------------------------------------------------- cross-validation
-
-
-def cv_models(spark: SparkSession, root: str, config: da.AnnealingConfig | None = None) -> dict:
-    """Fit one model per left-out institution and label its rows.
-
-    Returns the fold preparation, targets, fitted states, the training
-    labels (weighted distinct vectors), the naming of each fold's clusters
-    from the all-high institutions among its training rows, and the batch
-    predictions of the left-out rows.
-    """
-    config = config or cv_config()
-    cols = CV_FEATURES
-    prep = prepare_folds(spark, root, cols)
-    targets = fold_shares(spark, root)
-    tgt = {r["fold"]: r for r in targets.collect()}
-    usable = [f for f in prep["folds"] if f in tgt and tgt[f]["high_share"] is not None]
-    shares = {f: [float(tgt[f]["high_share"]), 1.0 - float(tgt[f]["high_share"])] for f in usable}
-    train = prep["train"].where(F.col("fold").isin(usable))
-    states = da.fit(train, cols, shares, config)
-    labels = da.label_points(train, cols, states, config)
-    # naming: training rows of all-high institutions under each fold's model
-    high = build_all_high_institutions(build_enhanced_pipeline(spark, root)) \
-        .where(F.col("kind") == "all_high").select(F.col("ukprn").alias("_inst"))
-    own = prep["own"].withColumnRenamed("fold", "_inst").join(F.broadcast(high), "_inst", "left_semi")
-    ah = own.withColumn("fold", F.explode(F.array(*[F.lit(f) for f in usable]))) \
-        .where(F.col("fold") != F.col("_inst")) \
-        .select("fold", *cols, F.col("_own").cast("double").alias("w"))
-    ah = _apply_params(ah, prep["params"], cols)
-    ah_lab = da.label_points(ah, cols, states, config)
-    naming = ah_lab.groupBy("fold").agg(
-        F.sum(F.when(F.col("label") == 0, F.col("w")).otherwise(0.0)).alias("_c0"),
-        F.sum(F.when(F.col("label") == 1, F.col("w")).otherwise(0.0)).alias("_c1"))
-    naming = prep["train"].select("fold").distinct().join(naming, "fold", "left").fillna(0.0) \
-        .withColumn("high_cluster", F.when(F.col("_c0") > F.col("_c1"), 0).otherwise(1))
-    test = prep["test"].where(F.col("fold").isin(usable))
-    pred = da.predict(test, cols, states, config)
-    return {"prep": prep, "targets": targets, "states": states, "labels": labels,
-            "naming": naming, "pred": pred, "config": config}
-
-
-def output_quality_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """For every output, the high or low label that the model fitted without
-    its institution gives it."""
-    m = cv_models(spark, root)
-    own = m["prep"]["features"].select("output_id", F.col("ukprn").alias("fold"), *CV_FEATURES,
-                                       F.lit(1.0).alias("w"))
-    own = own.where(F.col("fold").isin(list(m["states"])))
-    labelled = da.predict(checkpointed(_apply_params(own, m["prep"]["params"], CV_FEATURES)),
-                          CV_FEATURES, m["states"], m["config"])
-    high = F.col("label") == F.col("high_cluster")
-    return labelled.join(m["naming"].select("fold", "high_cluster"), "fold").select(
-        "output_id", F.col("fold").alias("ukprn"), F.col("label").cast("int").alias("cluster"),
-        F.when(high, "high").otherwise("low").alias("label"))
-
-
-def two_cluster_indices(labels: DataFrame, cols: list[str]) -> DataFrame:
-    """(fold, davies_bouldin, calinski_harabasz) of weighted points in two
-    clusters, from sums per cluster. Null with fewer than two clusters or
-    where they share a centre; 1 for Calinski-Harabasz without any spread."""
-    w = F.col("w")
-    centre = labels.groupBy("fold", "label").agg(
-        F.sum(w).alias("_n"), *[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"_m_{c}") for c in cols])
-    square = sum(((F.col(c) - F.col(f"_m_{c}")) ** 2 for c in cols), F.lit(0.0))
-    spread = labels.join(centre, ["fold", "label"]).groupBy("fold", "label").agg(
-        (F.sum(w * F.sqrt(square)) / F.sum(w)).alias("_s"), F.sum(w * square).alias("_w"))
-    both = centre.join(spread, ["fold", "label"]).groupBy("fold").agg(
-        F.count(F.lit(1)).alias("_k"), F.sum("_n").alias("_all"), F.sum("_w").alias("_within"),
-        F.sum("_s").alias("_s"), (F.min_by("_n", "label") * F.max_by("_n", "label")).alias("_nn"),
-        F.sqrt(sum(((F.min_by(f"_m_{c}", "label") - F.max_by(f"_m_{c}", "label")) ** 2 for c in cols),
-                   F.lit(0.0))).alias("_d"))
-    between = F.col("_nn") / F.col("_all") * F.col("_d") ** 2
-    index = F.when(F.col("_within") == 0, 1.0).otherwise(
-        F.try_divide(between * (F.col("_all") - 2), F.col("_within")))
-    return both.select("fold", F.try_divide(F.col("_s"), F.col("_d")).alias("davies_bouldin"),
-                       F.when(F.col("_k") == 2, index).alias("calinski_harabasz"))
-
-
-def run_logo_cv(spark: SparkSession, root: str, config: da.AnnealingConfig | None = None) -> DataFrame:
-    """One row per left-out institution: target share, predicted and actual
-    high / low percentages, their divergences, and how well the model's
-    clusters separate the rows it was fitted to. A row with fold null holds
-    the means."""
-    m = cv_models(spark, root, config)
-    naming, pred, targets = m["naming"], m["pred"], m["targets"]
-    quality = da.inertia_bcss(m["labels"], CV_FEATURES, m["states"]) \
-        .join(two_cluster_indices(m["labels"], CV_FEATURES), "fold", "left")
-    pct = pred.join(naming.select("fold", "high_cluster"), "fold").groupBy("fold").agg(
-        (100.0 * F.sum(F.when(F.col("label") == F.col("high_cluster"), F.col("w")).otherwise(0.0))
-         / F.sum("w")).alias("predicted_high_pct"))
-    out = targets.select("fold", F.col("high_share").alias("target_high_share"), "actual_high_pct",
-                         "actual_low_pct").join(pct, "fold").join(quality, "fold", "left") \
-        .withColumn("predicted_low_pct", 100.0 - F.col("predicted_high_pct"))
-    p, a = F.col("predicted_high_pct") / 100, F.col("actual_high_pct") / 100
-    out = out.select("*", p.alias("_p0"), (1 - p).alias("_p1"), a.alias("_a0"), (1 - a).alias("_a1"))
-    out = checkpointed(divergences_op(out, ["_p0", "_p1"], ["_a0", "_a1"]).select(
-        F.col("fold").cast("bigint").alias("fold"), "target_high_share", "actual_high_pct",
-        "actual_low_pct", "predicted_high_pct", "predicted_low_pct", "kl", "js", "tvd",
-        "davies_bouldin", "calinski_harabasz", "inertia", "bcss"))
-    return out.unionByName(out.agg(F.lit(None).cast("bigint").alias("fold"),
-                                   *[F.avg(c).alias(c) for c in out.columns[1:]]))
-
-
-def cluster_share_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per left-out institution, the share of training rows (fit labels)
-    and of left-out rows (batch predictions) in each cluster id, with the
-    fold's name for the cluster. Shares are by cluster id, so a fold whose
-    clusters come out in the other order is still reported correctly."""
-    m = cv_models(spark, root)
-    rows = m["labels"].select("fold", F.lit("train").alias("role"), F.col("label").alias("cluster"), "w") \
-        .unionByName(m["pred"].select("fold", F.lit("test").alias("role"),
-                                      F.col("label").alias("cluster"), "w"))
-    per = rows.groupBy("fold", "role", "cluster").agg(F.sum("w").alias("_n"))
-    tot = rows.groupBy("fold", "role").agg(F.sum("w").alias("_t"))
-    grid = tot.select("fold", "role", F.explode(F.array(F.lit(0), F.lit(1))).alias("cluster"))
-    names = m["naming"].select("fold", "high_cluster")
-    return grid.join(tot, ["fold", "role"]).join(per, ["fold", "role", "cluster"], "left") \
-        .join(F.broadcast(names), "fold") \
-        .select(F.col("fold").cast("bigint").alias("fold"), "role", F.col("cluster").cast("int").alias("cluster"),
-                F.when(F.col("cluster") == F.col("high_cluster"), "high").otherwise("low").alias("label"),
-                (F.coalesce(F.col("_n"), F.lit(0.0)) / F.col("_t")).alias("share"))
-
-
-def logo_cv_clustering(spark: SparkSession, root: str) -> DataFrame:
-    return run_logo_cv(spark, root)
-
-
-def cv_regression_errors(spark: SparkSession, root: str) -> DataFrame:
-    """MAE, RMSE, MAPE and R2 of the cross-validated model's predicted
-    high percentage against the actual one, over folds."""
-    cv = checkpointed(run_logo_cv(spark, root).where("fold is not null and actual_high_pct is not null"))
-    return regression_op(cv, "actual_high_pct", "predicted_high_pct", "actual_low_pct", "predicted_low_pct")
-
-
-def cv_divergences(spark: SparkSession, root: str) -> DataFrame:
-    """Per fold KL, JS and TVD between the cross-validated model's predicted
-    and the actual shares, plus a row with fold null holding the means."""
-    cv = checkpointed(run_logo_cv(spark, root).where("fold is not null and actual_high_pct is not null"))
-    per = cv.select(F.col("fold").cast("bigint").alias("fold"), "kl", "js", "tvd")
-    mean = per.agg(F.lit(None).cast("bigint").alias("fold"), F.avg("kl").alias("kl"),
-                   F.avg("js").alias("js"), F.avg("tvd").alias("tvd"))
-    return per.unionByName(mean)

@@ -7,7 +7,7 @@ import pytest
 
 from bibliospark.operators.joins import fill_from_lookup
 from bibliospark.operators.evaluate import calinski_harabasz, davies_bouldin
-from bibliospark.plans.clustering import two_cluster_indices
+from bibliospark.plans.cross_validation import two_cluster_indices
 from bibliospark.plans.cohorts import quartiles
 from bibliospark.plans.folds import features_by_group, fold_statistics, standard_parameters
 from bibliospark.plans.results import rank_by_four_star
@@ -52,6 +52,11 @@ def test_indices_per_fold_equal_those_of_all_points(spark):
     rng = np.random.default_rng(6)
     made = [(1, float(x), float(y), 1.0, int(i % 3 == 0)) for i, (x, y) in enumerate(rng.normal(size=(40, 2)))]
     points = spark.createDataFrame(made, "fold bigint, x double, y double, w double, label int")
-    got = two_cluster_indices(points, ["x", "y"]).first()
+    x, label = np.array([r[1:3] for r in made]), np.array([r[4] for r in made])
+    sizes = np.bincount(label).astype(float)
+    means = np.stack([x[label == j].mean(0) for j in range(2)])
+    square = ((x - means[label]) ** 2).sum(1)
+    got = two_cluster_indices(sizes[None], means[None], np.bincount(label, np.sqrt(square))[None],
+                              np.bincount(label, square)[None]).iloc[0]
     assert got["davies_bouldin"] == pytest.approx(davies_bouldin(points, ["x", "y"]).first()[0])
     assert got["calinski_harabasz"] == pytest.approx(calinski_harabasz(points, ["x", "y"]).first()[0])

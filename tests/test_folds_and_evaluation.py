@@ -9,8 +9,9 @@ import pytest
 
 from bibliospark.operators.evaluate import (
     calinski_harabasz, davies_bouldin, divergences, name_clusters, predicted_shares,
-    regression_errors, silhouette,
+    regression_errors,
 )
+from bibliospark.operators.silhouette import silhouette
 from bibliospark.plans.folds import fold_statistics
 
 
