@@ -47,6 +47,10 @@ JOURNAL_PAYLOADS = _payload_schema("issn")
 CITATION_PAYLOADS = _payload_schema("doi")
 METRIC_PAYLOADS = _payload_schema("scopus_id")
 
+JOURNAL_YEARLY_PAYLOADS = _schema(
+    ("issn", _S), ("scopus_id", _S), ("request", _S), ("http_status", _I),
+    ("headers", _HEADERS), ("body", _S), ("fetched_at", _TS), ("landed_at", _TS))
+
 SJR_RAW = _schema(
     ("sourceid", _L), ("rank", _I), ("title", _S), ("type", _S), ("issn", _S),
     ("sjr", _S), ("sjr_best_quartile", _S), ("h_index", _S),
@@ -63,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "submissions": SUBMISSIONS,
     "unit_results": UNIT_RESULTS,
     "journal_payloads": JOURNAL_PAYLOADS,
+    "journal_yearly_payloads": JOURNAL_YEARLY_PAYLOADS,
     "citation_payloads": CITATION_PAYLOADS,
     "metric_payloads": METRIC_PAYLOADS,
     "sjr_raw": SJR_RAW,
