@@ -27,6 +27,8 @@ from bibliospark.llm.filters import hash_filter, may_hold
 from bibliospark.llm.tables import documents, small_batches, stored
 
 LENGTH = 200
+#: Bytes of text that are searched at once; this takes 75 times as much memory.
+WINDOW = 1 << 18
 #: Bytes of an anchor.
 ANCHOR = 48
 #: Neighbouring strings that are compared together.
@@ -57,11 +59,29 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(32))
 
 
+def windows(batches: Iterator[pa.RecordBatch], size: int = WINDOW) -> Iterator[pa.RecordBatch]:
+    """The texts of ``batches`` as bytes in windows of about ``size`` bytes with
+    their place ``base`` in the text; other columns are repeated. Every string of
+    ``LENGTH`` bytes starts in exactly one window and lies in it as a whole."""
+    for batch in small_batches(batches, text_bytes=size):
+        row, base, parts = [], [], []
+        for i, text in enumerate(batch["text"]):
+            data = text.as_buffer().to_pybytes() if text.is_valid else b""
+            for start in range(0, max(1, len(data) - LENGTH + 1), size):
+                row.append(i)
+                base.append(start)
+                parts.append(data[start:start + size + LENGTH - 1])
+        others = [n for n in batch.schema.names if n != "text"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[n].take(pa.array(row, pa.int32())) for n in others), pa.array(base, pa.int64()),
+             pa.array(parts, pa.large_binary())], [*others, "base", "text"])
+
+
 class Corpus:
-    """Texts of a batch in one byte array, with hashes of any substring."""
+    """Windows of texts in one byte array, with hashes of any substring."""
 
     def __init__(self, texts: pa.Array):
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
         self.data = (np.frombuffer(raw, np.uint8) if raw else np.empty(0, np.uint8))[offsets[0]:offsets[-1]]
@@ -119,7 +139,7 @@ def repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """A bit filter of fixed size of the anchors that occur more than once,
     and the hashes of the common ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in windows(batches):
             corpus = Corpus(batch["text"])
             at = np.unique(corpus.anchors()[1])
             found, n = np.unique(corpus.hashes(at, ANCHOR).view(np.int64), return_counts=True) \
@@ -131,7 +151,8 @@ def repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hash_filter(often.select("anchor")), _common(often)
 
 
-def _runs(corpus: Corpus, keys: np.ndarray, repeated: np.ndarray, common: np.ndarray) -> dict[str, np.ndarray]:
+def _runs(corpus: Corpus, keys: np.ndarray, base: np.ndarray, repeated: np.ndarray,
+          common: np.ndarray) -> dict[str, np.ndarray]:
     """Runs of strings with a repeated anchor that is not common. The strings of a run start at
     most ``RUN - 1`` bytes before ``at`` and all hold the core that begins
     there; bit ``a`` of ``owned`` stands for the one that starts ``a`` earlier."""
@@ -156,7 +177,7 @@ def _runs(corpus: Corpus, keys: np.ndarray, repeated: np.ndarray, common: np.nda
     place = np.arange(RUN - 1)
     edges[:, :RUN - 1][place >= left[:, None]] = 0
     edges[:, RUN - 1:][place >= right[:, None]] = 0
-    return {"core": named.view(np.int64), "text_key": keys[text], "at": at - corpus.offsets[text],
+    return {"core": named.view(np.int64), "text_key": keys[text], "at": at - corpus.offsets[text] + base[text],
             "owned": owned, "edges": edges}
 
 
@@ -194,7 +215,7 @@ def common_spans(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
         return starts, corpus.hashes(starts, LENGTH) if len(starts) else starts.astype(_U)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in windows(batches):
             found, n = np.unique(strings(Corpus(batch["text"]))[1].view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["string", "n"])
 
@@ -204,7 +225,7 @@ def common_spans(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
     repeated = docs.sparkSession.sparkContext.broadcast(hash_filter(counts.select("string")))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in windows(batches):
             corpus = Corpus(batch["text"])
             starts, names = strings(corpus)
             text = np.searchsorted(corpus.offsets, starts, side="right") - 1
@@ -217,12 +238,13 @@ def common_spans(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
             rest = np.flatnonzero(~known & may_hold(repeated.value, names))
             begin, end = np.concatenate([first, rest]), np.concatenate([last, rest])
             key = batch["text_key"].to_numpy()[text[begin]]
-            start = starts[begin] - corpus.offsets[text[begin]]
+            base = batch["base"].to_numpy() - corpus.offsets[:-1]
+            start = starts[begin] + base[text[begin]]
             spread = _mix((key + starts[begin])[:len(first)].view(_U))  # copies of a text differ, too
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([spread, names[rest]]).view(np.int64)),
                  pa.array(np.arange(len(begin)) < len(first)), pa.array(key), pa.array(start),
-                 pa.array(starts[end] - corpus.offsets[text[end]] + LENGTH)],
+                 pa.array(starts[end] + base[text[end]] + LENGTH)],
                 ["string", "known", "text_key", "start", "end"])
 
     rows = docs.mapInArrow(mark, "string bigint, known boolean, text_key bigint, start bigint, end bigint")
@@ -240,8 +262,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     repeated = docs.sparkSession.sparkContext.broadcast((anchors, common))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            runs = _runs(Corpus(batch["text"]), batch["text_key"].to_numpy(), *repeated.value)
+        for batch in windows(batches):
+            runs = _runs(Corpus(batch["text"]), batch["text_key"].to_numpy(), batch["base"].to_numpy(), *repeated.value)
             rows = np.concatenate([runs["core"][:, None].view(np.uint8), runs["owned"][:, None].view(np.uint8),
                                    runs["edges"]], 1) if len(runs["core"]) else np.empty((0, 1), np.uint8)
             _, first, same, n = np.unique(

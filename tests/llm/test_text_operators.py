@@ -224,3 +224,31 @@ def test_edited_text_digest(spark, tmp_path):
     got = {r["doc_id"]: r["edited_sha256"]
            for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
     assert got == {5: hashlib.sha256(b"wxyab").hexdigest(), 1: hashlib.sha256(b"abwx").hexdigest()}
+
+
+def test_long_texts_are_searched_in_windows(spark, docs):
+    """Windows shorter than the texts find the same repeated passages."""
+    rng = random.Random(14)
+    texts = [sentence(rng, 300), sentence(rng, 80)]
+    texts = [texts[0] + texts[1] + texts[0][150:900], "é" * 700, None, "", texts[0][::-1], texts[1] + "x"]
+    whole = [pa.RecordBatch.from_pydict({"text": texts, "text_key": range(len(texts))})]
+    for size in (64, 500, 1 << 20):
+        strings = [(key, base + i, bytes(text[i:i + repeats.LENGTH]))
+                   for part in repeats.windows(iter(whole), size)
+                   for key, base, text in zip(*(part[c].to_pylist() for c in ("text_key", "base", "text")))
+                   for i in range(len(text) - repeats.LENGTH + 1)]
+        assert sorted(strings) == sorted(
+            (key, i, data[i:i + repeats.LENGTH]) for key, data in enumerate((t or "").encode() for t in texts)
+            for i in range(len(data) - repeats.LENGTH + 1))
+
+
+def test_frequent_shingles_are_compared_block_by_block(spark, monkeypatch):
+    """Many different near copies share every shingle of their prefixes."""
+    monkeypatch.setattr(similar, "BLOCK", 4)
+    monkeypatch.setattr(similar, "PAIRS", 7)
+    rng = random.Random(15)
+    words = sentence(rng, 150).split()
+    texts = [" ".join(w if i != n * 6 else "changed" for i, w in enumerate(words)) for n in range(25)]
+    rows = [(i, t, None, None, None) for i, t in enumerate(texts + [sentence(rng, 150) for _ in range(5)])]
+    found = {r["doc_id"]: r["component_id"] for r in similar.similar_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: 0 if i < 25 else i for i in range(30)}
