@@ -151,8 +151,8 @@ def repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hash_filter(often.select("anchor")), _common(often)
 
 
-def _runs(corpus: Corpus, keys: np.ndarray, base: np.ndarray, repeated: np.ndarray,
-          common: np.ndarray) -> dict[str, np.ndarray]:
+def _runs(corpus: Corpus, keys: np.ndarray, repeated: np.ndarray, common: np.ndarray,
+          base: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Runs of strings with a repeated anchor that is not common. The strings of a run start at
     most ``RUN - 1`` bytes before ``at`` and all hold the core that begins
     there; bit ``a`` of ``owned`` stands for the one that starts ``a`` earlier."""
@@ -177,7 +177,7 @@ def _runs(corpus: Corpus, keys: np.ndarray, base: np.ndarray, repeated: np.ndarr
     place = np.arange(RUN - 1)
     edges[:, :RUN - 1][place >= left[:, None]] = 0
     edges[:, RUN - 1:][place >= right[:, None]] = 0
-    return {"core": named.view(np.int64), "text_key": keys[text], "at": at - corpus.offsets[text] + base[text],
+    return {"core": named.view(np.int64), "text_key": keys[text], "at": at - corpus.offsets[text] + (0 if base is None else base[text]),
             "owned": owned, "edges": edges}
 
 
@@ -263,7 +263,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in windows(batches):
-            runs = _runs(Corpus(batch["text"]), batch["text_key"].to_numpy(), batch["base"].to_numpy(), *repeated.value)
+            runs = _runs(Corpus(batch["text"]), batch["text_key"].to_numpy(), *repeated.value, batch["base"].to_numpy())
             rows = np.concatenate([runs["core"][:, None].view(np.uint8), runs["owned"][:, None].view(np.uint8),
                                    runs["edges"]], 1) if len(runs["core"]) else np.empty((0, 1), np.uint8)
             _, first, same, n = np.unique(
