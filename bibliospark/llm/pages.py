@@ -78,9 +78,10 @@ MIN_STOP_DENSITY = 0.15
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|title|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)"
-    r"(?P<attrs>[^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)"
+    r"(?P<attrs>[^>\"']*+(?:\"[^\"]*\"[^>\"']*+|'[^']*'[^>\"']*+)*+)>"
     r"|</?[a-z!?/][^>]*>", re.S | re.I)
+_NO_TAG = re.compile("<(?!!--)")
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: What a name says about other elements: "with-sidebar" is no sidebar.
 _ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
@@ -91,6 +92,13 @@ _WORD = re.compile(r"[^\W\d_]+")
 NOT_SIDE, SIDE_BY_NAME, SIDE = range(3)
 
 
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Tags, comments and elements without markup inside. After the last > no
+    tag can end, so none is looked for there."""
+    end = page.rfind(">") + 1
+    return _TOKEN.finditer(page[:end] + _NO_TAG.sub(" ", page[end:]))
+
+
 @dataclass
 class Block:
     """Text between two block-level tags."""
@@ -150,7 +158,7 @@ def blocks(page: str) -> list[Block]:
             places[open_tags.pop()[0]].pop()
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         add(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()

@@ -252,3 +252,12 @@ def test_frequent_shingles_are_compared_block_by_block(spark, monkeypatch):
     rows = [(i, t, None, None, None) for i, t in enumerate(texts + [sentence(rng, 150) for _ in range(5)])]
     found = {r["doc_id"]: r["component_id"] for r in similar.similar_classes(spark.createDataFrame(rows, DOCS)).collect()}
     assert found == {i: 0 if i < 25 else i for i in range(30)}
+
+
+def test_tags_that_never_end_are_text():
+    """Also very many of them, in a page made up for the test."""
+    story = "This is the story of a man who went to the sea and was never seen again by those he knew."
+    assert pages.main_text(f"<p>{story}</p>" + "<a" * 100_000).startswith(story)
+    assert pages.main_text(f"<p>{story}</p><!-- never closed <a") == story
+    assert pages.main_text(f"<p>{story}</p><script>if (a <b) c") == story
+    assert pages.main_text(f"<p title='a > b'>{story}</p>" + "<a " * 100_000 + ">").startswith(story)
