@@ -45,6 +45,8 @@ related replies reply search share sharing sidebar signup social sponsor sponsor
 widget
 """.split())
 MAIN_TAGS = frozenset(["article", "main"])
+#: A class that a page's outermost layout element has beside others.
+WHOLE_PAGE = "page"
 INLINE_TAGS = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s
 samp small span strike strong sub sup time tt u var wbr
@@ -108,23 +110,27 @@ class Block:
     main: bool
 
 
-def _side(tag: str, attrs: str, main: bool) -> int:
+def _side(tag: str, attrs: str, main: bool, forms: bool) -> int:
     """What an element's tag, class, id and role say about its text."""
-    if tag in ("html", "body"):
+    if tag in ("html", "body") or tag == "form" and not forms:
         return NOT_SIDE
     if tag in SIDE_TAGS and not (tag == "header" and main):
         return SIDE
     found = NOT_SIDE
     for kind, *values in _NAMES.findall(attrs) if "=" in attrs else ():
-        names = re.split(r"[^a-z]+", _ABOUT_OTHERS.sub("", "".join(values).lower()))
-        if not SIDE_NAMES.isdisjoint(names):
+        value = _ABOUT_OTHERS.sub("", "".join(values).lower())
+        names = set(re.split(r"[^a-z]+", value))
+        if main:  # the header of an article holds its headline
+            names.discard("header")
+        if not SIDE_NAMES.isdisjoint(names) and WHOLE_PAGE not in value.split():
             found = max(found, SIDE if kind.lower() == "role" else SIDE_BY_NAME)
     # the main element holds the content, whatever its layout is called
     return NOT_SIDE if tag == "main" and found == SIDE_BY_NAME else found
 
 
-def blocks(page: str) -> list[Block]:
-    """Blocks of a page in order. Tags may be unclosed or unbalanced."""
+def blocks(page: str, forms: bool = True) -> list[Block]:
+    """Blocks of a page in order. Tags may be unclosed or unbalanced.
+    ``forms`` tells whether forms are page furniture."""
     out: list[Block] = []
     open_tags: list[tuple[str, int, bool]] = []  # tag; side and main as they were before it
     places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in open_tags
@@ -178,7 +184,7 @@ def blocks(page: str) -> list[Block]:
             continue
         if not token["close"]:
             attrs = token["attrs"] or ""
-            own = _side(tag, attrs, main)
+            own = _side(tag, attrs, main, forms)
             if own > side or tag not in INLINE_TAGS:
                 if tag in INLINE_TAGS:
                     flush()
@@ -197,21 +203,35 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def _first_label(block: Block) -> bool | None:
-    """True: article; False: furniture; None: left to the neighbours."""
-    if block.side or block.link_chars > MAX_LINK_DENSITY * len(block.text):
-        return False
-    if len(block.text) < SHORT_CHARS:
-        return None
+def _stop_density(block: Block) -> float:
     words = _WORD.findall(block.text.lower())
-    dense = sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * max(1, len(words))
-    return True if dense or block.main else None
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def _first_labels(found: list[Block]) -> list[bool | None]:
+    """True: article; False: furniture; None: left to the neighbours. Where no
+    long block has stop words, the page's language is not among those listed,
+    and length and link density decide alone."""
+    labels: list[bool | None] = [
+        False if b.side or b.link_chars > MAX_LINK_DENSITY * len(b.text) else None for b in found]
+    long = {i: _stop_density(b) for i, b in enumerate(found)
+            if labels[i] is None and len(b.text) >= SHORT_CHARS}
+    unknown = max(long.values(), default=0.0) < MIN_STOP_DENSITY / 3
+    for i, density in long.items():
+        if unknown or density >= MIN_STOP_DENSITY or found[i].main:
+            labels[i] = True
+    return labels
 
 
 def main_text(page: str) -> str:
     """The article of a page, its blocks joined by one space."""
     found = blocks(page)
-    labels = [_first_label(b) for b in found]
+    labels = _first_labels(found)
+    if True not in labels and "<form" in page.lower():
+        # some servers put the whole page into one form
+        inside = blocks(page, forms=False)
+        if True in (other := _first_labels(inside)):
+            found, labels = inside, other
     # positions of the nearest decided blocks on both sides, in one pass each
     before, after = [None] * len(found), [None] * len(found)
     last = None

@@ -261,3 +261,19 @@ def test_tags_that_never_end_are_text():
     assert pages.main_text(f"<p>{story}</p><!-- never closed <a") == story
     assert pages.main_text(f"<p>{story}</p><script>if (a <b) c") == story
     assert pages.main_text(f"<p title='a > b'>{story}</p>" + "<a " * 100_000 + ">").startswith(story)
+
+
+def test_articles_in_unusual_pages():
+    """Pages made up for the test: one form around everything, a layout named
+    like furniture, a headline in the article's header, and a language whose
+    function words are not listed."""
+    story = "This is the story of a man who went to the sea and was never seen again by those he knew."
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>"
+    assert pages.main_text(f"<form id=f><nav>{menu}</nav><p>{story}</p></form>") == story
+    assert pages.main_text(f"<p>{story}</p><form><p>{story}</p></form>") == story
+    assert pages.main_text("<form><p>Your name</p></form><nav>x</nav>") == ""
+    assert pages.main_text(f'<div class="social page"><p>{story}</div>') == story
+    assert pages.main_text(f'<article><header class="entry-header"><h1>Sea</h1></header><p>{story}</article>'
+                           ) == f"Sea {story}"
+    russian = "Это рассказ о человеке, который ушёл к морю и которого больше никогда не видели его друзья. " * 2
+    assert pages.main_text(f"{menu}<div>{russian}</div>{menu}") == russian.strip()
