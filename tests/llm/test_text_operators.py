@@ -277,3 +277,17 @@ def test_articles_in_unusual_pages():
                            ) == f"Sea {story}"
     russian = "Это рассказ о человеке, который ушёл к морю и которого больше никогда не видели его друзья. " * 2
     assert pages.main_text(f"{menu}<div>{russian}</div>{menu}") == russian.strip()
+
+
+def test_sketches_never_overstate_differences():
+    """Of sets of all sizes, also where one sketch is folded to the other's length."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 9_000, dtype=np.uint64)
+    sets = [np.unique(base[start:end]) for start, end in (
+        (0, 1), (0, 2), (0, 3), (0, 130), (5, 140), (0, 4_100), (0, 4_090), (100, 9_000), (0, 9_000))]
+    sketches = [similar.parity_sketch(s) for s in sets]
+    x, y = map(np.ravel, np.indices((len(sets), len(sets))))
+    apart = similar.differing_bits(sketches, x, y)
+    exact = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(x, y)])
+    assert (apart <= exact).all() and (apart[x == y] == 0).all()
+    assert apart[(x == 5) & (y == 6)] == 10
