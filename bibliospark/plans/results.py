@@ -295,3 +295,41 @@ SELECT fold, kl, js, tvd FROM r
 UNION ALL
 SELECT CAST(NULL AS BIGINT), avg(kl), avg(js), avg(tvd) FROM r
 """
+
+# ---------------------------------------------------------- league table
+
+
+def build_league_table(unit_results: DataFrame) -> DataFrame:
+    """Institutions by grade point average and by research power (staff times
+    grade) over the latest overall profile of every unit they entered."""
+    rows = unit_results.where("profile = 'Overall'").select(
+        "ukprn", "unit", "institution", "fte", "s4", "s3", "s2", "s1", "published_at")
+    rows = pick_per_key(rows, ["ukprn", "unit"], [F.col("published_at")], largest=True).where("fte > 0")
+    grade = F.expr("(4 * s4 + 3 * s3 + 2 * s2 + s1) / 100")
+    totals = rows.groupBy("ukprn").agg(
+        F.min("institution").alias("institution"), F.count(F.lit(1)).alias("units"),
+        F.sum("fte").alias("fte"), F.sum(F.col("fte") * grade).alias("exact"))
+    totals = totals.withColumns({"gpa": F.round(F.col("exact") / F.col("fte"), 6), "power": F.round("exact", 6)})
+    # one row per institution: the table that is ranked does not grow with the outputs
+    ranks = {f"{c}_rank": F.rank().over(Window.orderBy(F.desc(c))).cast("long") for c in ("gpa", "power")}
+    return totals.withColumns(ranks).select(
+        "gpa_rank", "ukprn", "institution", "units", "fte", "gpa", "power", "power_rank")
+
+
+def institution_league_table(spark: SparkSession, root: str) -> DataFrame:
+    return build_league_table(read_table(spark, root, "unit_results"))
+
+
+INSTITUTION_LEAGUE_TABLE_SQL = """
+WITH l AS (
+  SELECT *, (4 * s4 + 3 * s3 + 2 * s2 + s1) / 100 AS grade FROM unit_results WHERE profile = 'Overall'
+  QUALIFY row_number() OVER (PARTITION BY ukprn, unit ORDER BY published_at DESC) = 1
+), t AS (
+  SELECT ukprn, min(institution) AS institution, count(*) AS units, sum(fte) AS fte,
+         round(sum(fte * grade) / sum(fte), 6) AS gpa, round(sum(fte * grade), 6) AS power
+  FROM l WHERE fte > 0 GROUP BY ukprn
+)
+SELECT rank() OVER (ORDER BY gpa DESC) AS gpa_rank, ukprn, institution, units, fte, gpa, power,
+       rank() OVER (ORDER BY power DESC) AS power_rank
+FROM t
+"""
