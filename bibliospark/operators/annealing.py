@@ -143,8 +143,11 @@ def state_table(spark: SparkSession, states: dict, d: int, k: int) -> DataFrame:
     return spark.createDataFrame(pdf, schema)
 
 
-#: Compressed points that one task of a pass reads, and cells of their summary.
+#: Compressed points that one task of a pass reads, points times models that it
+#: evaluates, models that it fits to the summary, and cells of the summary.
 ROWS_PER_TASK = 200_000
+STEPS_PER_TASK = 10_000_000
+MODELS_PER_TASK = 8
 SUMMARY_CELLS = 4_096
 #: Passes over all points after which a fit that still moves is given up.
 MAX_PASSES = 40
@@ -167,32 +170,62 @@ class Models:
     def points(self, m: int, raw: np.ndarray) -> np.ndarray:
         return (np.where(np.isnan(raw), self.fill[m], raw) - self.shift[m]) / self.scale[m]
 
-    def fits(self, m: int, group: np.ndarray) -> np.ndarray:
-        """Whether the model is fitted to points of these groups (NaN: none)."""
-        return (group == self.group[m]) != self.leave_out
 
+def model_parts(rows: pd.DataFrame, models: Models) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of ``rows`` (of ``shared_points``) with the numbers of the models
+    that they concern, and what each row weighs in the points that these models
+    are fitted to and in those that they leave out.
 
-def model_sums(points: DataFrame, cols: list[str], models: Models,
-               each: Callable[[int, np.ndarray, pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """Sum over all points of ``each(m, x, rows)`` for every model m: x are its
-    scaled points, ``rows`` the columns of ``points``. Tasks return their part."""
+    A model that leaves a group out is fitted to all points minus its group's:
+    rows that stand for all groups count, and its own group's count negative.
+    """
+    whole, group, w = rows["whole"].to_numpy(bool), rows["group"].to_numpy(float), rows["w"].to_numpy(float)
+    if whole.any():
+        yield rows[whole], np.arange(len(models)), w[whole], np.zeros(whole.sum())
+    for g in np.unique(group[~whole & ~np.isnan(group)]):
+        own, about = ~whole & (group == g), np.flatnonzero(models.group == g)
+        if len(about):
+            yield rows[own], about, (-w[own] if models.leave_out else w[own]), w[own] * models.leave_out
+
+
+def model_sums(points: DataFrame, cols: list[str], models: Models, width: int,
+               each: Callable[[int, np.ndarray, pd.DataFrame, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sums over all points of the ``width`` values of ``each(m, x, rows, fitted,
+    left)`` for every model m: x are its scaled points, ``rows`` the columns of
+    ``points``, then their weights among the fitted and the left-out points."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, met = np.zeros((len(models), width)), np.zeros(len(models), bool)
+        for batch in batches:
+            for rows, about, fitted, left in model_parts(batch, models):
+                raw = rows[cols].to_numpy(float)
+                met[about] = True
+                for m in about:
+                    sums[m] += each(m, models.points(m, raw), rows, fitted, left)
+        yield pd.DataFrame(sums[met], columns=names).assign(m=np.flatnonzero(met))[["m", *names]]
+
+    names = [f"s{i}" for i in range(width)]
+    found = points.mapInPandas(run, "m int, " + ", ".join(f"{n} double" for n in names)) \
+        .groupBy("m").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+    out = np.zeros((len(models), width))
+    out[found["m"]] = found[names]
+    return out
+
+
+def for_models(spark: SparkSession, chosen: np.ndarray, work: Callable[[int], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """(m, work(m)) of the ``chosen`` models, worked out by tasks."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = 0
         for rows in batches:
-            raw = rows[cols].to_numpy(float)
-            sums = sums + np.stack([each(m, models.points(m, raw), rows) for m in range(len(models))])
-        if np.ndim(sums):
-            yield pd.DataFrame({"m": np.arange(len(sums)), "sums": list(sums)})
+            at = chosen[rows["id"].to_numpy()]
+            yield pd.DataFrame({"m": at, "found": [work(m).ravel() for m in at]})
 
-    out: dict[int, np.ndarray] = {}
-    for r in points.mapInPandas(run, "m int, sums array<double>").toLocalIterator():
-        out[r["m"]] = out.get(r["m"], 0) + np.array(r["sums"])
-    return np.stack([out[m] for m in range(len(models))])
+    tasks = -(-len(chosen) // MODELS_PER_TASK)
+    for r in spark.range(0, len(chosen), 1, tasks).mapInPandas(run, "m int, found array<double>").collect():
+        yield r["m"], np.array(r["found"])
 
 
 def attraction(x: np.ndarray, centres: np.ndarray, beta: float, metric: str) -> np.ndarray:
-    """exp(-distance / T) of points to centres, relative to the nearest one,
-    so that far points do not underflow."""
+    """exp(-distance / T) of points to centres (the same for all, or each
+    point's own), relative to the nearest one, so that far points do not underflow."""
     diff = x[:, None, :] - centres
     dist = np.abs(diff).sum(-1) if metric == "manhattan" else (diff * diff).sum(-1)
     if metric == "euclidean":
@@ -258,20 +291,22 @@ def summary(points: DataFrame, cols: list[str], by_group: bool) -> pd.DataFrame:
 def fit_models(points: DataFrame, cols: list[str], models: Models, config: AnnealingConfig,
                initial: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Centres (models x k x features), weights eta (models x k), the number
-    of points of each model, and of passes over ``points`` (group, cols..., w).
+    of points of each model, and of passes over ``points`` (``shared_points``).
 
     ``initial`` gives starting centres; else they are drawn from the summary.
     Raises if a fit doesn't settle.
     """
-    beta, tol = 1 / config.temperatures[-1], config.tol
-    rough = summary(points, cols, not models.leave_out)
-    raw, w = rough[cols].to_numpy(float), rough["w"].to_numpy(float)
-    own = [np.ones(len(w), bool) if models.leave_out else models.fits(m, rough["group"].to_numpy(float))
-           for m in range(len(models))]
-    cells = [(models.points(m, raw)[own[m]], w[own[m]] / w[own[m]].sum()) for m in range(len(models))]
-
-    def settled(m: int, centres: np.ndarray, eta: np.ndarray, beta: float, off) -> tuple[np.ndarray, np.ndarray]:
-        (x, w), share = cells[m], models.shares[m]
+    beta, tol, shares = 1 / config.temperatures[-1], config.tol, models.shares
+    rough = summary(points.where("not whole"), cols, not models.leave_out)
+    raw, weights = rough[cols].to_numpy(float), rough["w"].to_numpy(float)
+    groups = None if models.leave_out else rough["group"].to_numpy(float)
+
+    def cells(m: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(None) if models.leave_out else groups == models.group[m]
+        return models.points(m, raw[own]), weights[own] / weights[own].sum()
+
+    def settled(x: np.ndarray, w: np.ndarray, share: np.ndarray, centres: np.ndarray, eta: np.ndarray, beta: float,
+                off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for _ in range(config.max_iters):
             target = np.maximum(share - off[:, 0], EPS)
             eta = balanced_weights(attraction(x, centres, beta, config.metric), w, target / target.sum(), eta)
@@ -281,42 +316,65 @@ def fit_models(points: DataFrame, cols: list[str], models: Models, config: Annea
             centres = means
         return centres, eta
 
-    state, none = [], np.zeros((config.k, 1 + len(cols)))
-    for m, (x, _) in enumerate(cells):
+    # a model's state: for every cluster its centre, its weight and how far the summary's sums are off
+    d = len(cols)
+    state = np.zeros((len(models), config.k, 2 * d + 2))
+
+    def cooled(m: int) -> np.ndarray:
+        (x, w), none = cells(m), np.zeros((config.k, 1 + d))
         rng = np.random.default_rng(config.seed)
         centres = x[np.resize(rng.permutation(len(x)), config.k)] if initial is None else initial[m]
-        eta, apart = models.shares[m], rng.normal(size=centres.shape)
+        eta, apart = shares[m], rng.normal(size=centres.shape)
         for temperature in config.temperatures:
             # centres that met can part again
-            centres, eta = settled(m, centres + 10 * tol * apart, eta, 1 / temperature, none)
-        state.append((centres, eta))
+            centres, eta = settled(x, w, shares[m], centres + 10 * tol * apart, eta, 1 / temperature, none)
+        return np.column_stack([centres, eta, none])
 
-    def each(m: int, x: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
-        w = rows["w"].to_numpy(float) * models.fits(m, rows["group"].to_numpy(float))
-        return np.append(soft_sums(x, w, *state[m], beta, config.metric).ravel(), w.sum())
+    def each(m: int, x: np.ndarray, rows: pd.DataFrame, w: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return np.append(soft_sums(x, w, state[m, :, :d], state[m, :, d], beta, config.metric).ravel(), w.sum())
 
-    offs, parts, last = [none] * len(models), np.ones(len(models)), np.full(len(models), np.inf)
+    def corrected(m: int) -> np.ndarray:
+        (x, w), centres, eta, off = cells(m), state[m, :, :d], state[m, :, d], state[m, :, d + 1:]
+        off = off + parts[m] * (full[m] - soft_sums(x, w, centres, eta, beta, config.metric) - off)
+        return np.column_stack([*settled(x, w, shares[m], centres, eta, beta, off), off])
+
+    def update(chosen: np.ndarray, work: Callable[[int], np.ndarray]) -> None:
+        for m, found in list(for_models(points.sparkSession, chosen, work)):
+            state[m] = found.reshape(state[m].shape)
+
+    update(np.arange(len(models)), cooled)
+    parts, last = np.ones(len(models)), np.full(len(models), np.inf)
     for passes in range(1, MAX_PASSES + 1):
-        sums = model_sums(points, cols, models, each)
-        n, moving = sums[:, -1], False
-        for m, (centres, eta) in enumerate(state):
-            full = sums[m, :-1].reshape(config.k, -1) / n[m]
-            error = _means(full, models.shares[m], centres)[1]
-            if error >= tol:
-                moving = True
-                off = full - soft_sums(*cells[m], centres, eta, beta, config.metric)
-                if error > 0.7 * last[m]:  # going back and forth: follow the correction less
-                    parts[m] = max(0.6 * parts[m], 0.1)
-                last[m], offs[m] = error, offs[m] + parts[m] * (off - offs[m])
-                state[m] = settled(m, centres, eta, beta, offs[m])
-        if not moving:
-            return np.stack([c for c, _ in state]), np.stack([e for _, e in state]), n, passes
+        sums = model_sums(points, cols, models, config.k * (1 + d) + 1, each)
+        n = sums[:, -1]
+        full = (sums[:, :-1] / n[:, None]).reshape(len(models), config.k, 1 + d)
+        error = np.array([_means(full[m], shares[m], state[m, :, :d])[1] for m in range(len(models))])
+        moving = error >= tol
+        if not moving.any():
+            return state[:, :, :d], state[:, :, d], n, passes
+        # going back and forth: follow the correction less
+        parts = np.where(moving & (error > 0.7 * last), np.maximum(0.6 * parts, 0.1), parts)
+        last = np.where(moving, error, last)
+        update(np.flatnonzero(moving), corrected)
     raise ArithmeticError(f"the clusters still move after {MAX_PASSES} passes")
 
 
-def shared_points(points: DataFrame) -> DataFrame:
-    """``points`` written once, in parts that a task of a pass can take."""
-    return checkpointed(points.repartition(1 + points.count() // ROWS_PER_TASK))
+def shared_points(points: DataFrame, models: int = 0) -> DataFrame:
+    """``points`` (group, w and what tells them apart) written once, in parts that
+    a task of a pass can take, as rows that are not ``whole``.
+
+    With a number of ``models`` that leave a group out, there are also rows that
+    are ``whole``: equal points of all groups as one. Every model evaluates these
+    and its own group's points, instead of the points of every group.
+    """
+    rows = points.withColumn("whole", F.lit(False))
+    rows = rows.repartitionByRange(1 + points.count() // ROWS_PER_TASK, "group", F.hash(*points.columns))
+    if models:
+        same = [c for c in points.columns if c not in ("group", "w")]
+        whole = checkpointed(points.groupBy(*same).agg(F.sum("w").alias("w")))
+        rows = rows.unionByName(whole.repartition(1 + whole.count() * models // STEPS_PER_TASK).withColumn(
+            "whole", F.lit(True)), allowMissingColumns=True)
+    return checkpointed(rows)
 
 
 def fit(points: DataFrame, cols: list[str], shares: dict, config: AnnealingConfig,

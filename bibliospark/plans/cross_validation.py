@@ -78,12 +78,13 @@ def cross_validate(spark: SparkSession, root: str, preparations=(USUAL,)) -> tup
     known = build_all_high_institutions(enhanced).where("kind = 'all_high'").select(
         F.col("ukprn").alias("group"), F.lit(True).alias("all_high"))
     points = outputs.groupBy(F.col("ukprn").alias("group"), *cols).agg(F.count(F.lit(1)).cast("double").alias("w"))
-    points = da.shared_points(points.join(known, "group", "left").fillna(False, ["all_high"]))
     stats = fold_statistics(features_by_group(outputs, names=cols)).toPandas()
     targets = build_fold_targets(enhanced).where("high_share is not null").toPandas()
     targets = targets[targets["fold"].isin(stats["fold"])].sort_values("fold", ignore_index=True)
     if targets.empty:
         raise ValueError("no institution has both outputs and results of others")
+    points = da.shared_points(points.join(known, "group", "left").fillna(False, ["all_high"]),
+                              len(targets) * len(preparations))
 
     def per_model(column: str) -> np.ndarray:
         return np.concatenate([np.stack([scaling_parameters(
@@ -97,34 +98,31 @@ def cross_validate(spark: SparkSession, root: str, preparations=(USUAL,)) -> tup
     beta, metric = 1 / config.temperatures[-1], config.metric
     k, d = centres.shape[1:]
 
-    def labels(m: int, x: np.ndarray, weights: np.ndarray, rows: pd.DataFrame, inside: bool) -> np.ndarray:
-        """Weights of the training or left-out points in the column of their cluster."""
-        label = (weights * da.attraction(x, centres[m], beta, metric)).argmax(1)
-        fits = models.fits(m, rows["group"].to_numpy(float))
-        return np.eye(k)[label] * (rows["w"].to_numpy(float) * (fits == inside))[:, None]
+    def labels(m: int, x: np.ndarray, weights: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """The weights ``w`` of points in the column of their cluster."""
+        return np.eye(k)[(weights * da.attraction(x, centres[m], beta, metric)).argmax(1)] * w[:, None]
 
-    def first(m: int, x: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
-        one = labels(m, x, eta[m], rows, True)
+    def first(m: int, x: np.ndarray, rows: pd.DataFrame, fitted: np.ndarray, left: np.ndarray) -> np.ndarray:
+        one = labels(m, x, eta[m], fitted)
         square = ((x[:, None, :] - centres[m]) ** 2).sum(-1)
         e = da.attraction(x, centres[m], beta, metric)
-        own = labels(m, x, eta[m], rows, False).sum(1, keepdims=True)
         return np.concatenate([one.sum(0), (one.T @ x).ravel(), (one * square).sum(0),
                                one[rows["all_high"].to_numpy(bool)].sum(0),
-                               (own * e / (e * eta[m]).sum(1, keepdims=True)).sum(0), [own.sum()]])
+                               (left[:, None] * e / (e * eta[m]).sum(1, keepdims=True)).sum(0), [left.sum()]])
 
-    sums = da.model_sums(points, cols, models, first)
+    sums = da.model_sums(points, cols, models, k * (4 + d) + 1, first)
     sizes, sums = sums[:, :k], sums[:, k:]
     means, sums = sums[:, :k * d].reshape(-1, k, d) / np.maximum(sizes, 1)[..., None], sums[:, k * d:]
     inertia, known_high, pull, n_own = sums[:, :k].sum(1), sums[:, k:2 * k], sums[:, 2 * k:3 * k], sums[:, -1]
     own_eta = models.shares / np.maximum(pull / np.maximum(n_own, 1)[:, None], da.EPS)
 
-    def second(m: int, x: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
-        one = labels(m, x, eta[m], rows, True)
+    def second(m: int, x: np.ndarray, rows: pd.DataFrame, fitted: np.ndarray, left: np.ndarray) -> np.ndarray:
+        one = labels(m, x, eta[m], fitted)
         square = ((x[:, None, :] - means[m]) ** 2).sum(-1)
         return np.concatenate([(one * np.sqrt(square)).sum(0), (one * square).sum(0),
-                               labels(m, x, own_eta[m], rows, False).sum(0)])
+                               labels(m, x, own_eta[m], left).sum(0)])
 
-    sums = da.model_sums(points, cols, models, second)
+    sums = da.model_sums(points, cols, models, 3 * k, second)
     quality = two_cluster_indices(sizes, means, sums[:, :k], sums[:, k:2 * k])
     middle = (sizes[..., None] * means).sum(1) / sizes.sum(1)[:, None]
     quality["inertia"] = inertia
@@ -161,24 +159,25 @@ def model_silhouettes(cv: CrossValidation) -> np.ndarray:
 
     def cells(parts: int) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                raw, group = rows[cols].to_numpy(float), rows["group"].to_numpy(float)
-                for m in range(len(models)):
-                    own = models.fits(m, group)
-                    x, w = models.points(m, raw)[own], rows["w"].to_numpy(float)[own]
-                    label = (eta[m] * da.attraction(x, centres[m], beta, metric)).argmax(1)
-                    at = np.clip((x - low[m]) / width[m] * parts, 0, parts - 1).astype(int)
-                    keys, cell = np.unique(np.column_stack([label, at]), axis=0, return_inverse=True)
-                    each = np.column_stack([np.ones(len(x)), x, (x * x).sum(1)]) * w[:, None]
-                    sums = np.zeros((len(keys), each.shape[1]))
-                    np.add.at(sums, cell.ravel(), each)
-                    yield pd.DataFrame({"model": m, "label": keys[:, 0], "cell": list(keys[:, 1:]), "w": sums[:, 0],
-                                        "sums": list(sums[:, 1:-1]), "square": sums[:, -1]})
+            for batch in batches:
+                for rows, about, w, _ in da.model_parts(batch, models):
+                    raw = rows[cols].to_numpy(float)
+                    for m in about:
+                        x = models.points(m, raw)
+                        label = (eta[m] * da.attraction(x, centres[m], beta, metric)).argmax(1)
+                        # points outside the range are only in the group that is left out
+                        at = np.clip((x - low[m]) / width[m] * parts, 0, parts - 1).astype(int)
+                        keys, cell = np.unique(np.column_stack([label, at]), axis=0, return_inverse=True)
+                        each = np.column_stack([np.ones(len(x)), x, (x * x).sum(1)]) * w[:, None]
+                        sums = np.zeros((len(keys), each.shape[1]))
+                        np.add.at(sums, cell.ravel(), each)
+                        yield pd.DataFrame({"model": m, "label": keys[:, 0], "cell": list(keys[:, 1:]), "w": sums[:, 0],
+                                            "sums": list(sums[:, 1:-1]), "square": sums[:, -1]})
 
         found = cv.points.mapInPandas(run, CELLS)
         return found.groupBy("model", "label", "cell").agg(
             F.sum("w").alias("w"), F.array(*[F.sum(F.col("sums")[i]) for i in range(len(cols))]).alias("sums"),
-            F.sum("square").alias("square"))
+            F.sum("square").alias("square")).where("w > 0.5")  # cells of only the left-out group are empty
 
     found = silhouettes(cells)
     return np.array([found[m][0] for m in range(len(models))])
@@ -262,12 +261,12 @@ def output_quality_predictions(spark: SparkSession, root: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for m in range(len(models)):
-                own = rows[rows["ukprn"] == models.group[m]]
-                x = models.points(m, own[cols].to_numpy(float))
-                cluster = (weights[m] * da.attraction(x, centres[m], beta, metric)).argmax(1)
-                yield own[["output_id", "ukprn"]].astype("int64").assign(
-                    cluster=cluster, label=np.where(cluster == high[m], "high", "low"))
+            own = rows[rows["ukprn"].isin(models.group)]
+            m = np.searchsorted(models.group, own["ukprn"])  # each row's model
+            x = models.points(m, own[cols].to_numpy(float))
+            cluster = (weights[m] * da.attraction(x, centres[m], beta, metric)).argmax(1)
+            yield own[["output_id", "ukprn"]].astype("int64").assign(
+                cluster=cluster, label=np.where(cluster == high[m], "high", "low"))
 
     return cv.outputs.where(F.col("ukprn").isNotNull()).mapInPandas(
         run, "output_id bigint, ukprn bigint, cluster int, label string")

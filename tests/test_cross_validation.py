@@ -85,6 +85,17 @@ def test_every_output_of_a_known_institution_has_a_label(outputs, found):
         assert counts.tolist() == models.own_sizes[usual + i].tolist()
 
 
+def test_models_share_the_equal_points_of_all_groups(spark):
+    """Only a model's own group is evaluated besides the distinct points."""
+    rows = [(g, float(x), 2.0) for g in range(1, 7) for x in range(5)]
+    points = da.shared_points(spark.createDataFrame(rows, "group long, x double, w double"), models=6)
+    plain = np.zeros((6, 1))
+    models = da.Models(np.arange(1, 7), np.full((6, 1), 1.0), plain, plain, plain + 1, leave_out=True)
+    sums = da.model_sums(points, ["x"], models, 4, lambda m, x, rows, fitted, left: np.array(
+        [len(x), fitted.sum(), (fitted * x[:, 0]).sum(), left.sum()]))
+    assert sums.tolist() == [[10, 50, 100, 10]] * 6
+
+
 def test_constant_and_empty_features():
     stats = pd.DataFrame({"n": [0, 4], "nulls": [4, 0], "s1": [0.0, 8.0], "s2": [0.0, 16.0], "min": [None, 2.0],
                           "max": [None, 2.0], "mean": [None, 2.0]}).astype(float)
