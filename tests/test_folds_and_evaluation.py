@@ -12,6 +12,7 @@ from bibliospark.operators.evaluate import (
     regression_errors,
 )
 from bibliospark.operators.silhouette import silhouette
+from bibliospark.plans import folds
 from bibliospark.plans.folds import fold_statistics
 
 
@@ -40,6 +41,34 @@ def test_fold_statistics_match_pandas(grouped):
         assert row["min"] == train.min() and row["max"] == train.max()
 
 
+def scaled(spark, monkeypatch, kind):
+    """Scaled rows of 90 outputs, and their table; made in parts."""
+    rng = np.random.default_rng(8)
+    table = pd.DataFrame({"output_id": range(90), "ukprn": rng.choice([1, 2, 3], 90), **{
+        f: np.where(rng.random(90) < 0.1, np.nan, rng.integers(0, 9, 90)) for f in folds.FEATURES}})
+    rows = [[None if pd.isna(v) else v for v in r] for r in table.astype(object).to_numpy().tolist()]
+    outputs = spark.createDataFrame(rows, "output_id long, ukprn long, " + ", ".join(f"{f} double" for f in folds.FEATURES))
+    monkeypatch.setattr(folds, "_materialised_features", lambda *_: outputs)
+    monkeypatch.setattr(folds, "ROWS_PER_TASK", 100)
+    made = getattr(folds, kind)(spark, "")
+    assert made.rdd.getNumPartitions() > 5
+    return table, made.toPandas()
+
+
+def assert_scaled(table, got, scale):
+    assert len(got) == 90 * 3 * 3
+    for (fold, feature), rows in got.groupby(["fold", "feature"]):
+        train = table[feature][table.ukprn != fold]
+        want = scale(table[feature].fillna(train.median()), train.fillna(train.median()))
+        rows = rows.set_index("output_id").sort_index()
+        assert np.allclose(rows.scaled, want)
+        assert ((rows.role == "test") == (table.ukprn == fold)).all()
+
+
+def test_standard_scaling_is_made_in_equal_parts(spark, monkeypatch):
+    assert_scaled(*scaled(spark, monkeypatch, "standard_scaling"), lambda x, train: (x - train.mean()) / train.std(ddof=0))
+
+
 def _points():
     rng = np.random.default_rng(2)
     a = np.round(rng.normal(0, 1, (40, 2)), 1)
