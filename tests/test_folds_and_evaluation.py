@@ -69,6 +69,10 @@ def test_standard_scaling_is_made_in_equal_parts(spark, monkeypatch):
     assert_scaled(*scaled(spark, monkeypatch, "standard_scaling"), lambda x, train: (x - train.mean()) / train.std(ddof=0))
 
 
+def test_minmax_scaling_keeps_values_outside_the_training_range(spark, monkeypatch):
+    assert_scaled(*scaled(spark, monkeypatch, "minmax_scaling"), lambda x, train: (x - train.min()) / (train.max() - train.min()))
+
+
 def _points():
     rng = np.random.default_rng(2)
     a = np.round(rng.normal(0, 1, (40, 2)), 1)
