@@ -22,12 +22,12 @@ from bibliospark.llm.components import components
 from bibliospark.llm.filters import hash_filter, may_hold
 from bibliospark.llm.tables import documents, small_batches, stored
 
-#: Rows whose shingles are counted to tell frequent ones from rare ones, and the
-#: counters. They only order shingles: the sample and shared counters cost time
-#: and never a link.
-SAMPLE_ROWS = 1 << 15
+#: Counters that tell frequent shingles from rare ones. They only order shingles:
+#: those that share a counter cost time and never a link. A counter is kept as a
+#: level; levels are an eighth of a doubling apart.
 COUNTERS = 1 << 23
 COUNTER_CHUNKS = 32
+LEVELS = 2 ** (np.arange(256) / 8) - 1
 MATCHES = (1, 2, 3, 4, 6, 8)
 #: Cost of verifying a candidate, in prefix entries.
 VERIFY_COST = 4
@@ -38,7 +38,7 @@ SHORT_BITS = 1_024
 #: Sets that are compared with each other at once, and pairs that a step forms.
 BLOCK = 1_024
 PAIRS = 100_000
-#: Bits of the filter of sets that are verified.
+#: Bits of the filter of documents whose sets are verified.
 SET_BITS = 1 << 22
 
 _U = np.uint64
@@ -89,10 +89,7 @@ def _counter(grams: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """Approximate document frequency of each counter, at most 255, in a sample
-    of about ``SAMPLE_ROWS`` rows. With more rows the counters would fill up and
-    tell nothing apart."""
-    docs = docs.sample(min(1.0, SAMPLE_ROWS / max(1, docs.count())), seed=7)
+    """The level of each counter: in how many rows its shingles are."""
     size = COUNTERS // COUNTER_CHUNKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +99,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
             if sets:
                 np.add.at(counts, _counter(np.concatenate(sets)), 1)
         if counts.any():
-            parts = np.minimum(counts, 65_535).astype("<u2").reshape(COUNTER_CHUNKS, size)
+            parts = counts.astype("<u4").reshape(COUNTER_CHUNKS, size)
             yield pa.RecordBatch.from_pydict({
                 "chunk": pa.array(range(COUNTER_CHUNKS), pa.int32()),
                 "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
@@ -112,10 +109,10 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist()):
                 sums.setdefault(chunk, np.zeros(size, np.uint64))
-                sums[chunk] += np.frombuffer(counts, "<u2")
+                sums[chunk] += np.frombuffer(counts, "<u4")
         yield pa.RecordBatch.from_pydict({
             "chunk": pa.array(sums, pa.int32()),
-            "counts": pa.array([np.minimum(s, 255).astype(np.uint8).tobytes()
+            "counts": pa.array([np.rint(8 * np.log2(1.0 + s)).astype(np.uint8).tobytes()
                                 for s in sums.values()], pa.binary())})
 
     schema = "chunk int, counts binary"
@@ -135,7 +132,7 @@ def needed_overlap(n: int, percent: int) -> int:
 def prefix(grams: np.ndarray, counts: np.ndarray, usual: float, percent: int
            ) -> tuple[int, np.ndarray]:
     """The number of matches that a set asks for and its prefix."""
-    often = counts[_counter(grams)]
+    often = LEVELS[counts[_counter(grams)]]
     order = np.lexsort((grams, often))
     need = needed_overlap(len(grams), percent)
     gain = np.cumsum(np.maximum(0.0, often[order] - usual))
@@ -193,7 +190,8 @@ def _node(grams: np.ndarray) -> int:
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     counts = shingle_frequencies(docs, width)
-    usual = float(np.median(counts)) + 1
+    usual = float(LEVELS[int(np.median(counts))])
+    usual += 1 + 3 * usual ** 0.5  # what rare shingles that share a counter reach
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,26 +303,29 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a bigint, b bigint"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose sets are as similar as asked."""
-    bit = F.pmod("a", F.lit(SET_BITS))
-    ends = pairs.select("a").union(pairs.select("b"))
-    words = (ends.groupBy(F.floor(bit / 64).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(a, {SET_BITS}) % 64 as int))")).alias("bits"))
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose sets are as similar as asked. Of the
+    documents (``sets``) that have a set, the text of one is read for it."""
+    ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    readers = sets.join(ends, "node", "left_semi").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("id"))
+    bit = F.pmod("id", F.lit(SET_BITS))
+    words = (readers.groupBy(F.floor(bit / 64).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(id, {SET_BITS}) % 64 as int))")).alias("bits"))
              .collect())  # a filter of fixed size
     wanted = np.zeros(SET_BITS // 64, np.int64)
     for r in words:
         wanted[r["word"]] = r["bits"]
     shared = docs.sparkSession.sparkContext.broadcast(wanted.view(_U))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = {}
-            for text in batch["text"].to_pylist():
-                grams = shingles(text, width)
-                node = _node(grams) if len(grams) else None
-                if node is not None and int(shared.value[node % SET_BITS // 64]) >> node % 64 & 1:
-                    found[node] = grams.tobytes()
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                at = (doc_id or 0) % SET_BITS
+                if int(shared.value[at // 64]) >> at % 64 & 1:
+                    grams = shingles(text, width)
+                    if len(grams):
+                        found[_node(grams)] = grams.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()),
                                               pa.array(found.values(), pa.binary())], ["node", "grams"])
 
@@ -337,8 +338,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    known = docs.select("text").mapInArrow(sets, "node bigint, grams binary").dropDuplicates(["node"])
-    known = stored(known.join(ends.distinct().withColumnRenamed("a", "node"), "node", "left_semi"))
+    known = docs.select("doc_id", "text").mapInArrow(read, "node bigint, grams binary")
+    known = stored(known.join(ends, "node", "left_semi").dropDuplicates(["node"]))
     return (pairs.join(known.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
             .join(known.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(similar, "a bigint, b bigint"))
@@ -440,13 +441,13 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = _pairs_in_groups(entries, percent, nearest=True)
     first = stored(first.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("near")).select("near.a", "b"))
     first = stored(_plausible(first, nodes, percent))
-    links = stored(_verified(docs, first, width, percent))
+    links = stored(_verified(docs, sets, first, width, percent))
     labelled = nodes.join(components(links), "node", "left").withColumn("label", F.coalesce("component", "node"))
     second = _pairs_in_groups(_entries(labelled, frequent), percent, nearest=False)
     second = stored(second.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("matches").alias("m"))
                      .where("n >= m").select("a", "b"))
     second = stored(_plausible(second, nodes, percent))
-    links = links.union(_verified(docs, second, width, percent))
+    links = links.union(_verified(docs, sets, second, width, percent))
     return _named(sets.select("doc_id", "n_shingles", "node"), components(links))
 
 

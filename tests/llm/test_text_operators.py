@@ -291,3 +291,10 @@ def test_sketches_never_overstate_differences():
     exact = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(x, y)])
     assert (apart <= exact).all() and (apart[x == y] == 0).all()
     assert apart[(x == 5) & (y == 6)] == 10
+
+
+def test_shingles_of_every_row_are_counted(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "'one two three' AS text")
+    levels = similar.shingle_frequencies(docs, 3)
+    counted = similar.LEVELS[levels[similar._counter(similar.shingles("one two three", 3))]]
+    assert abs(counted[0] / 40_000 - 1) < 0.05
