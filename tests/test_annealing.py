@@ -61,6 +61,24 @@ def test_five_equal_clusters(spark):
     assert len(sizes) == 5 and all(abs(r["count"] - 40) <= 8 for r in sizes)
 
 
+def test_fits_that_overshoot_settle(spark, monkeypatch):
+    """A rough summary of points in few rows, whose corrections go back and forth."""
+    monkeypatch.setattr(da, "SUMMARY_CELLS", 100)
+    tables = {}
+    for seed in (10, 15, 16):
+        rng = np.random.default_rng(seed)
+        x = np.round(rng.normal(0, 1, 3000), 3)
+        y = rng.choice([-2.5, -2.2, -1.8, -1.2, -0.3, 0.7], 3000, p=[.05, .05, .05, .1, .15, .6])
+        tables[seed] = np.column_stack([x, y]), np.exp(rng.normal(0, 1, 3000))
+    rows = [(f, *map(float, p), float(v)) for f, (x, w) in tables.items() for p, v in zip(x, w)]
+    states = da.fit(spark.createDataFrame(rows, "fold long, x double, y double, w double"), ["x", "y"],
+                    {f: [0.2] * 5 for f in tables}, da.AnnealingConfig(k=5))
+    for f, (x, w) in tables.items():
+        sums = da.soft_sums(x, w / w.sum(), states[f].centers, states[f].eta, states[f].beta, "euclidean")
+        assert np.allclose(sums[:, 0], 0.2, atol=2e-3)
+        assert np.allclose(sums[:, 1:] / sums[:, :1], states[f].centers, atol=2e-3)
+
+
 def test_config_validation():
     with pytest.raises(ValueError):
         da.AnnealingConfig(k=0)
