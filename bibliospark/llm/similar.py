@@ -102,14 +102,14 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
             parts = counts.astype("<u4").reshape(COUNTER_CHUNKS, size)
             yield pa.RecordBatch.from_pydict({
                 "chunk": pa.array(range(COUNTER_CHUNKS), pa.int32()),
-                "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+                "counts": pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True) for p in parts], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist()):
                 sums.setdefault(chunk, np.zeros(size, np.uint64))
-                sums[chunk] += np.frombuffer(counts, "<u4")
+                sums[chunk] += np.frombuffer(pa.decompress(counts, 4 * size, "zstd"), "<u4")
         yield pa.RecordBatch.from_pydict({
             "chunk": pa.array(sums, pa.int32()),
             "counts": pa.array([np.rint(8 * np.log2(1.0 + s)).astype(np.uint8).tobytes()
