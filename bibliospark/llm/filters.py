@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,16 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each unsigned hash, False if it is certainly not in the set."""
     bit = hashes % np.uint64(FILTER_BITS)
     return bits[(bit >> np.uint64(3)).astype(np.int64)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0
+
+
+def split_by(rows: DataFrame, key: str, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose 64-bit hash ``key`` is certainly not in the only column
+    of ``hashes``, and the others. Only the others need a join with what belongs
+    to the hashes, so the rest of the rows, however wide, is not moved."""
+    shared = rows.sparkSession.sparkContext.broadcast(hash_filter(hashes))
+
+    def held(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(shared.value, keys.to_numpy().view(np.uint64)))
+
+    may = F.pandas_udf(held, "boolean")(key)
+    return rows.where(~may), rows.where(may)

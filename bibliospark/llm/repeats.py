@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bibliospark.llm.filters import hash_filter, may_hold
+from bibliospark.llm.filters import hash_filter, may_hold, split_by
 from bibliospark.llm.tables import documents, small_batches, stored
 
 LENGTH = 200
@@ -333,9 +333,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_bytes", "spans", "kept").withColumn("_text_key", F.xxhash64("text"))
     found = repeated_spans(docs.select(F.col("_text_key").alias("text_key"), "text")).groupBy("text_key", "start", "end").agg(
         F.count(F.lit(1)).alias("n"))
-    found = found.groupBy(F.col("text_key").alias("_text_key")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_ranges"))
-    joined = docs.join(found, "_text_key", "left").drop("_text_key")
+    found = stored(found.groupBy(F.col("text_key").alias("_text_key")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_ranges")))
+    whole, others = split_by(docs, "_text_key", found.select("_text_key"))
+    joined = others.join(found, "_text_key", "left").unionByName(
+        whole.withColumn("_ranges", F.lit(None).cast(found.schema["_ranges"].dataType))).drop("_text_key")
     schema = StructType([f for f in joined.schema if f.name != "_ranges"] + StructType.fromDDL(
         "n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary").fields)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliospark.llm import language, packing, repeats, similar
+from bibliospark.llm.filters import split_by
 from bibliospark.llm.tables import stored
 from bibliospark.session import new_version_id, tables_dir
 
@@ -33,12 +34,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     classes = similar.similar_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
     classes = classes.select(F.col("doc_id").alias("_row"), "component_id").distinct()
     ids = rows.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
+    members = stored(ids.join(classes, "_row"))
     first = F.min(F.struct(F.isnull("id").alias("no_id"), "id", "_row", "n")).alias("first")
-    kept = stored(ids.join(classes, "_row").groupBy("component_id").agg(first).select("first._row", "first.n"))
-    # only rows that occur more than once need to be gathered
-    repeated = stored(kept.where("n > 1").select("_row"))
-    single = rows.join(kept.where("n = 1"), "_row", "left_semi")
-    return single.unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns)
+    kept = stored(members.groupBy("component_id").agg(first).select("first._row", "first.n"))
+    single, repeated = kept.where("n = 1").select("_row"), kept.where("n > 1").select("_row")
+    # most rows stay as they are and are not moved; only those that occur more than once need to be gathered
+    untouched, others = split_by(rows, "_row", members.join(single, "_row", "left_anti").select("_row"))
+    return (untouched.unionByName(others.join(single, "_row", "left_semi"))
+            .unionByName(others.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
