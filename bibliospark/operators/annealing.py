@@ -146,7 +146,7 @@ def state_table(spark: SparkSession, states: dict, d: int, k: int) -> DataFrame:
 #: Compressed points that one task of a pass reads, points times models that it
 #: evaluates, models that it fits to the summary, and cells of the summary.
 ROWS_PER_TASK = 200_000
-STEPS_PER_TASK = 10_000_000
+STEPS_PER_TASK = 2_000_000
 MODELS_PER_TASK = 8
 SUMMARY_CELLS = 4_096
 #: Passes after which a fit takes short steps, and after which it is given up.
@@ -224,11 +224,19 @@ def for_models(spark: SparkSession, chosen: np.ndarray, work: Callable[[int], np
         yield r["m"], np.array(r["found"])
 
 
+def distance_sums(x: np.ndarray, centres: np.ndarray, each: Callable[[np.ndarray], np.ndarray] = np.square) -> np.ndarray:
+    """Sums over the features of ``each`` difference (squared) between points and
+    centres. One feature at a time and the longer side innermost, which is several
+    times faster than one array of all differences."""
+    if centres.ndim == 2 and len(centres) < len(x):
+        return sum(each(x[:, f] - centres[:, f, None]) for f in range(x.shape[1])).T
+    return sum(each(x[:, f, None] - centres[..., f]) for f in range(x.shape[1]))
+
+
 def attraction(x: np.ndarray, centres: np.ndarray, beta: float, metric: str) -> np.ndarray:
     """exp(-distance / T) of points to centres (the same for all, or each
     point's own), relative to the nearest one, so that far points do not underflow."""
-    diff = x[:, None, :] - centres
-    dist = np.abs(diff).sum(-1) if metric == "manhattan" else (diff * diff).sum(-1)
+    dist = distance_sums(x, centres, np.abs if metric == "manhattan" else np.square)
     if metric == "euclidean":
         dist = np.sqrt(dist)
     return np.exp(-beta * (dist - dist.min(1, keepdims=True)))
@@ -382,6 +390,7 @@ def shared_points(points: DataFrame, models: int = 0) -> DataFrame:
     """
     rows = points.withColumn("whole", F.lit(False))
     rows = rows.repartitionByRange(1 + points.count() // ROWS_PER_TASK, "group", F.hash(*points.columns))
+    rows = rows.sortWithinPartitions("group")  # so that a batch concerns few models
     if models:
         same = [c for c in points.columns if c not in ("group", "w")]
         whole = checkpointed(points.groupBy(*same).agg(F.sum("w").alias("w")))

@@ -118,3 +118,12 @@ def test_predict_rebalance_and_sums(spark, cloud):
     got = pred.sort_values(["x", "y"]).label.to_numpy()
     order = np.lexsort((cloud[:30, 1], cloud[:30, 0]))
     assert (got == want[order]).all()
+
+
+def test_points_of_a_group_lie_together(spark):
+    """A task meets each group once, however its rows arrive."""
+    rows = [(i % 7, float(i), 1.0) for i in range(300)]
+    points = da.shared_points(spark.createDataFrame(rows, "group long, x double, w double").repartition(5))
+    for part in points.select("group").rdd.glom().collect():
+        groups = [r["group"] for r in part]
+        assert sum(a != b for a, b in zip(groups, groups[1:])) == max(len(set(groups)) - 1, 0)
