@@ -19,11 +19,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliospark.operators.annealing import distance_sums
+
 # tasks get this module's functions by value, as executors need not have it
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOLERANCE = 0.005
 FIRST_PARTS = 64
+#: Cells that are compared with all others at once; so few stay in a processor's cache.
+ROWS = 64
 CELLS = "model long, label int, cell array<int>, w double, sums array<double>, square double"
 
 
@@ -35,10 +39,10 @@ def cell_silhouette(label: np.ndarray, w: np.ndarray, mean: np.ndarray, spread:
     sizes = np.bincount(at, w)
     member = np.eye(len(names))[at] * w[:, None]
     total = 0.0
-    for start in range(0, len(w), 1_024):
-        part = slice(start, start + 1_024)
-        square = ((mean[part, None, :] - mean) ** 2).sum(-1) + (spread[part, None] + spread) / 2
-        to_label = np.sqrt(square) @ member
+    for start in range(0, len(w), ROWS):
+        part = slice(start, start + ROWS)
+        square = distance_sums(mean[part], mean) + (spread[part, None] + spread) / 2
+        to_label = np.sqrt(square, out=square) @ member
         own = at[part]
         rows = np.arange(len(own))
         a = to_label[rows, own] / np.maximum(sizes[own] - 1, 1)
@@ -61,29 +65,31 @@ def _from_cells(cells: pd.DataFrame) -> float:
     return cell_silhouette(cells["label"].to_numpy(), w, mean, spread)
 
 
-def silhouettes(cells: Callable[[int], DataFrame], tolerance: float = TOLERANCE) -> dict[int, tuple[float, float]]:
-    """model -> (silhouette, points). ``cells(parts)`` returns the cells
-    (``CELLS``) of a grid with ``parts`` parts in every dimension."""
+def silhouettes(cells: Callable[[int, set[int]], DataFrame], tolerance: float = TOLERANCE) -> dict[int, tuple[float, float]]:
+    """model -> (silhouette, points). ``cells(parts, done)`` returns the cells
+    (``CELLS``) of a grid with ``parts`` parts in every dimension, for every
+    model but those ``done``, whose value already stands still."""
     def both(rows: pd.DataFrame) -> pd.DataFrame:
         wide = rows.assign(cell=[tuple(np.asarray(c) // 2) for c in rows["cell"]])
         wide = wide.groupby(["label", "cell"], as_index=False).agg({"w": "sum", "sums": "sum", "square": "sum"})
         return pd.DataFrame({"model": rows["model"].iloc[:1], "fine": _from_cells(rows),
                              "coarse": _from_cells(wide), "n": rows["w"].sum()})
 
-    parts = FIRST_PARTS
+    parts, out = FIRST_PARTS, {}
     while True:
-        found = cells(parts).groupBy("model").applyInPandas(
+        found = cells(parts, set(out)).groupBy("model").applyInPandas(
             both, "model long, fine double, coarse double, n double").collect()
-        if all(abs(r["fine"] - r["coarse"]) <= tolerance for r in found):
-            return {r["model"]: (r["fine"], r["n"]) for r in found}
+        out |= {r["model"]: (r["fine"], r["n"]) for r in found if abs(r["fine"] - r["coarse"]) <= tolerance}
+        if all(r["model"] in out for r in found):
+            return out
         parts *= 2
 
 
-def labelled_cells(points: DataFrame, cols: list[str], label: str) -> Callable[[int], DataFrame]:
+def labelled_cells(points: DataFrame, cols: list[str], label: str) -> Callable[[int, set[int]], DataFrame]:
     """Grids over one set of labelled points, its cells summed by Spark."""
     ends = points.agg(*[f(c).cast("double").alias(f"{f.__name__}_{c}") for c in cols for f in (F.min, F.max)]).first()
 
-    def cells(parts: int) -> DataFrame:
+    def cells(parts: int, done: set[int]) -> DataFrame:
         at = []
         for c in cols:
             low, high = ends[f"min_{c}"], ends[f"max_{c}"]

@@ -104,7 +104,7 @@ def cross_validate(spark: SparkSession, root: str, preparations=(USUAL,)) -> tup
 
     def first(m: int, x: np.ndarray, rows: pd.DataFrame, fitted: np.ndarray, left: np.ndarray) -> np.ndarray:
         one = labels(m, x, eta[m], fitted)
-        square = ((x[:, None, :] - centres[m]) ** 2).sum(-1)
+        square = da.distance_sums(x, centres[m])
         e = da.attraction(x, centres[m], beta, metric)
         return np.concatenate([one.sum(0), (one.T @ x).ravel(), (one * square).sum(0),
                                one[rows["all_high"].to_numpy(bool)].sum(0),
@@ -118,7 +118,7 @@ def cross_validate(spark: SparkSession, root: str, preparations=(USUAL,)) -> tup
 
     def second(m: int, x: np.ndarray, rows: pd.DataFrame, fitted: np.ndarray, left: np.ndarray) -> np.ndarray:
         one = labels(m, x, eta[m], fitted)
-        square = ((x[:, None, :] - means[m]) ** 2).sum(-1)
+        square = da.distance_sums(x, means[m])
         return np.concatenate([(one * np.sqrt(square)).sum(0), (one * square).sum(0),
                                labels(m, x, own_eta[m], left).sum(0)])
 
@@ -157,12 +157,12 @@ def model_silhouettes(cv: CrossValidation) -> np.ndarray:
     low = cv.low_ends
     width = np.where(cv.high_ends > low, cv.high_ends - low, 1.0)
 
-    def cells(parts: int) -> DataFrame:
+    def cells(parts: int, done: set[int]) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for rows, about, w, _ in da.model_parts(batch, models):
                     raw = rows[cols].to_numpy(float)
-                    for m in about:
+                    for m in about[~np.isin(about, list(done))]:
                         x = models.points(m, raw)
                         label = (eta[m] * da.attraction(x, centres[m], beta, metric)).argmax(1)
                         # points outside the range are only in the group that is left out

@@ -3,9 +3,10 @@ on points made up for the tests."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bibliospark.operators import balance
-from bibliospark.operators.silhouette import silhouette
+from bibliospark.operators.silhouette import labelled_cells, silhouette, silhouettes
 
 
 def moved_one_by_one(rows, targets):
@@ -69,3 +70,22 @@ def test_silhouette_without_points_or_with_one_label(spark):
     rows = spark.createDataFrame([(1.0, 0), (2.0, 0)], "a double, label int")
     assert silhouette(rows, ["a"]).first()["silhouette"] == 0
     assert tuple(silhouette(rows.where("a > 5"), ["a"]).first()) == (None, 0)
+
+
+def test_only_silhouettes_that_still_move_get_finer_cells(spark):
+    rng = np.random.default_rng(1)
+    far = spark.createDataFrame([(float(i % 2), i % 2) for i in range(20)], "a double, label int")
+    x = np.append(rng.normal(0, 1, 400), 60.0)
+    mixed = spark.createDataFrame([(float(v), int(v > 0)) for v in x], "a double, label int")
+    grids = [labelled_cells(points, ["a"], "label") for points in (far, mixed)]
+    asked = []
+
+    def cells(parts, done):
+        asked.append(done)
+        found = [grid(parts, done).withColumn("model", F.lit(m).cast("long")) for m, grid in enumerate(grids) if m not in done]
+        return found[0].unionByName(found[-1]) if len(found) > 1 else found[0]
+
+    found = silhouettes(cells)
+    assert len(asked) > 1 and asked[0] == set() and all(done == {0} for done in asked[1:])
+    assert found[0] == (1.0, 20)
+    assert abs(found[1][0] - exact_silhouette(x[:, None], (x > 0).astype(int))) < 0.02
