@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 from bibliospark.llm.tables import documents, small_batches
 
 MAX_N = 3
-#: Expected number of labelled documents per language to learn from.
+#: Expected number of labelled documents per language among which landmarks are
+#: sought, and what all documents of a language together weigh in the regression.
 SAMPLE_PER_LANGUAGE = 400
-#: Texts of the sample that serve as landmarks.
+#: Texts that serve as landmarks.
 LANDMARKS = 96
 RIDGE = 1e-2
 #: What is predicted for a text without a letter.
@@ -55,12 +56,6 @@ def grams(text: str | None) -> np.ndarray | None:
     return present
 
 
-def _as_set(numbers: np.ndarray) -> np.ndarray:
-    present = np.zeros(1 << HASH_BITS, bool)
-    present[numbers] = True
-    return present
-
-
 @dataclass
 class LanguageModel:
     """Landmark n-grams and the regression on the landmarks' kernel values."""
@@ -100,9 +95,10 @@ class LanguageModel:
         return names, np.array(scores, float)
 
 
-def fit(texts: list[str], labels: list[str]) -> LanguageModel:
-    """Fit the model on labelled texts; those without a letter are left out."""
-    # the sample is kept as n-gram numbers, which take far less memory than the sets
+def with_landmarks(texts: list[str], labels: list[str]) -> LanguageModel:
+    """A model with landmarks from labelled texts, whose regression is still
+    to be fitted. Texts without a letter are left out."""
+    # the texts are kept as n-gram numbers, which take far less memory than the sets
     found = [(np.flatnonzero(present).astype(np.int32), label) for present, label in
              ((grams(text), label) for text, label in zip(texts, labels)) if present is not None]
     languages = sorted({label for _, label in found})
@@ -122,22 +118,46 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
                                       ).astype(float))
     kept = values > 1e-6 * values.max()
     projection = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
-    model = LanguageModel(languages, vocabulary, presence, sizes, projection,
-                          np.empty((0, 0), np.float32))
-    x = np.concatenate([model.features([_as_set(codes) for codes, _ in found[i:i + BATCH]])
-                        for i in range(0, len(found), BATCH)]).astype(float)
-    y = np.array([[1.0 if label == language else -1.0 for language in languages]
-                  for _, label in found])
-    model.weights = np.linalg.solve(x.T @ x + RIDGE * np.eye(x.shape[1]), x.T @ y
-                                    ).astype(np.float32)
+    return LanguageModel(languages, vocabulary, presence, sizes, projection,
+                         np.empty((0, 0), np.float32))
+
+
+def regression_sums(model: LanguageModel, texts: list[str], labels: list[str], weights: dict[str, float]) -> np.ndarray:
+    """What labelled texts add to the normal equations of the regression: a row
+    for each feature, its products with all features and then with the languages
+    (1 or -1). Each text counts with the weight of its language."""
+    total = np.zeros((model.projection.shape[1], model.projection.shape[1] + len(model.languages)))
+    for start in range(0, len(texts), BATCH):
+        found = [(present, label) for present, label in
+                 ((grams(text), label) for text, label in zip(texts[start:start + BATCH], labels[start:start + BATCH]))
+                 if present is not None and label in model.languages]
+        if found:
+            x = model.features([present for present, _ in found]).astype(float)
+            y = np.array([[1.0 if label == language else -1.0 for language in model.languages] for _, label in found])
+            total += (x * np.array([[weights[label]] for _, label in found])).T @ np.column_stack([x, y])
+    return total
+
+
+def solved(model: LanguageModel, sums: np.ndarray) -> LanguageModel:
+    """``model`` with the regression that the sums over all texts give."""
+    n = len(sums)
+    model.weights = np.linalg.solve(sums[:, :n] + RIDGE * np.eye(n), sums[:, n:]).astype(np.float32)
     return model
 
 
+def fit(texts: list[str], labels: list[str]) -> LanguageModel:
+    """Fit the model on labelled texts; those without a letter are left out."""
+    model = with_landmarks(texts, labels)
+    return solved(model, regression_sums(model, texts, labels, dict.fromkeys(labels, 1.0))) if model.languages else model
+
+
 def learn(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``per_language`` rows of each language of ``labelled``
-    (doc_id, text, lang), chosen by a hash of the id, or of the text where there
-    is none. Rows without a text or language are left out. The sample is the only part of the corpus that
-    reaches the driver."""
+    """Fit on all rows of ``labelled`` (doc_id, text, lang) that have a text and a
+    language; every language weighs the same, however many rows it has.
+
+    Only the landmarks, with which all texts are compared, come from about
+    ``per_language`` rows of each language, chosen by a hash of the id, or of
+    the text where there is none. These rows and sums are all that reaches the driver."""
     labelled = labelled.where("lang is not null and text is not null")
     share = {r["lang"]: per_language / r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not share:
@@ -147,7 +167,23 @@ def learn(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     rows = (labelled.where(part < shares[F.col("lang")]).select("doc_id", "text", "lang")
             .collect())
     rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"], r["lang"]))
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    model = with_landmarks([r["text"] for r in rows], [r["lang"] for r in rows])
+    if not model.languages:
+        return model
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    names = [f"s{i}" for i in range(model.projection.shape[1] + len(model.languages))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in small_batches(batches):
+            total = total + regression_sums(shared.value, batch["text"].to_pylist(), batch["lang"].to_pylist(), share)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), *map(pa.array, total.T)],
+                                             ["feature", *names])
+
+    sums = (labelled.select("text", "lang").mapInArrow(run, "feature int, " + ", ".join(f"{n} double" for n in names))
+            .groupBy("feature").agg(*[F.sum(n).alias(n) for n in names]).orderBy("feature").collect())
+    return solved(model, np.array([r[1:] for r in sums], float))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

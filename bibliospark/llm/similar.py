@@ -325,24 +325,17 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
                 if int(shared.value[at // 64]) >> at % 64 & 1:
                     grams = shingles(text, width)
                     if len(grams):
-                        found[_node(grams)] = grams.tobytes()
+                        found[_node(grams)] = grams.view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()),
-                                              pa.array(found.values(), pa.binary())], ["node", "grams"])
+                                              pa.array(found.values(), pa.list_(pa.int64()))], ["node", "grams"])
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ok = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_py(), _U), np.frombuffer(y.as_py(), _U)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
-
-    known = docs.select("doc_id", "text").mapInArrow(read, "node bigint, grams binary")
+    known = docs.select("doc_id", "text").mapInArrow(read, "node bigint, grams array<bigint>")
     known = stored(known.join(ends, "node", "left_semi").dropDuplicates(["node"]))
+    # pairs are compared one by one in SQL: a batch of them for Python would hold the sets of thousands
+    both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(known.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
             .join(known.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(similar, "a bigint, b bigint"))
+            .where(100 * both.cast("long") >= percent * (F.size("x") + F.size("y") - both).cast("long")).select("a", "b"))
 
 
 def _pruned(sets: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -59,6 +59,19 @@ def test_similar_classes_equal_brute_force(docs, rows):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_sets_are_compared_pair_by_pair(spark):
+    """No batch of pairs, each with two whole sets, goes to Python."""
+    words = [f"w{i}" for i in range(12)]
+    texts = [words[:10], words[:9], words[:8], []]
+    made = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    a, b, c = (similar._node(similar.shingles(" ".join(t), 1)) for t in texts[:3])
+    sets = spark.createDataFrame([(0, a), (1, b), (2, c)], "doc_id bigint, node bigint")
+    pairs = spark.createDataFrame([(a, b), (a, c), (b, c)], "a bigint, b bigint")
+    found = similar._verified(made, sets, pairs, 1, 88)
+    assert {tuple(r) for r in found.collect()} == {(a, b), (b, c)}  # 90 %, 80 % and 88.9 %
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("common", [repeats.COMMON, 2, 1])
 def test_repeats_equal_brute_force(docs, rows, monkeypatch, common):
     monkeypatch.setattr(repeats, "COMMON", common)
@@ -125,6 +138,17 @@ def test_language_of_held_out_texts():
     assert scores.min() == 0 and scores.max() <= 1
 
 
+def test_language_regression_is_fitted_to_every_text(spark):
+    rng = random.Random(2)
+    words = {"north": ["the", "thing", "with", "shore"], "south": ["los", "niño", "para", "calle"]}
+    made = [(i, " ".join(rng.choices(words[k], k=9)), k, "s", "x") for i, k in enumerate(["north"] * 150 + ["south"] * 50)]
+    model = language.learn(spark.createDataFrame(made, DOCS).repartition(3), per_language=20)
+    assert model.presence.shape[1] < 100  # few of the texts are landmarks
+    weights = model.weights.copy()
+    sums = language.regression_sums(model, [r[1] for r in made], [r[2] for r in made], {"north": 20 / 150, "south": 20 / 50})
+    assert np.allclose(language.solved(model, sums).weights, weights, atol=1e-3)
+
+
 def test_language_without_labels(docs):
     empty = language.learn(docs.where("false"))
     assert {r["lang_pred"] for r in language.identify(docs, empty).collect()} == {"und"}
