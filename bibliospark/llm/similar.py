@@ -99,7 +99,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
             if sets:
                 np.add.at(counts, _counter(np.concatenate(sets)), 1)
         if counts.any():
-            parts = counts.astype("<u4").reshape(COUNTER_CHUNKS, size)
+            parts = counts.astype("<u4", copy=False).reshape(COUNTER_CHUNKS, size)
             yield pa.RecordBatch.from_pydict({
                 "chunk": pa.array(range(COUNTER_CHUNKS), pa.int32()),
                 "counts": pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True) for p in parts], pa.binary())})
