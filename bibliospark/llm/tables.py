@@ -33,6 +33,15 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def send_few_rows(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session send at most ``rows`` rows at once to Python from now on;
+    a smaller setting stays. Whole texts are long: the usual 10,000 of them take
+    tens of MB several times over, in the JVM outside its heap too."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000,
                   text_bytes: int = 1 << 21, text: str = "text") -> Iterator[pa.RecordBatch]:
     """Arrow batches cut to ``rows`` rows and, where they have a column ``text``,

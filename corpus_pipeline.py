@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from bibliospark.llm import language, packing, repeats, similar
 from bibliospark.llm.filters import split_by
-from bibliospark.llm.tables import stored
+from bibliospark.llm.tables import send_few_rows, stored
 from bibliospark.session import new_version_id, tables_dir
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that have a letter, with missing language labels filled by
     the prediction. Without any label to learn from, all are undetermined."""
+    send_few_rows(spark)
     found = language.identify(docs, language.learn(docs))
     return (found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
@@ -30,6 +31,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     their columns; it also settles ties. Rows that are equal in every column
     are one, and a row with an id goes before those without.
     """
+    send_few_rows(spark)
     rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns]))
     classes = similar.similar_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
     classes = classes.select(F.col("doc_id").alias("_row"), "component_id").distinct()
@@ -47,6 +49,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too; those of
     which nothing is left go. A character that a cut halves goes as well."""
+    send_few_rows(spark)
     cut = repeats.remove_repeats(docs)
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
@@ -56,6 +59,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents with their token ids, in training sequences."""
+    send_few_rows(spark)
     return packing.pack(docs, packing.default_ranks())
 
 

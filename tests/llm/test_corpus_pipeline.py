@@ -4,6 +4,9 @@ missing or repeated."""
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from bibliospark.llm import tokens
 from bibliospark.llm.packing import default_ranks
@@ -39,3 +42,17 @@ def test_one_row_of_each_group_is_packed(spark, tmp_path):
 def test_documents_without_any_language_label_are_kept(spark, tmp_path):
     rows = [(1, "Ein Satz", None), (2, "слово", None), (3, "12 + 3", None), (4, None, None), (5, "", None)]
     assert packed_documents(spark, tmp_path, rows) == Counter((i, n_tokens(t)) for i, t, _ in rows[:2])
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_long_texts_go_to_python_in_small_batches(spark, stage):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, 10_000)
+        stage(spark, spark.createDataFrame([(1, "a b c d", "x", 7)], DOCS), "")
+        sizes = spark.range(0, 5_000, 1, 1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n bigint")
+        assert max(r["n"] for r in sizes.collect()) <= 1_000
+    finally:
+        spark.conf.set(name, before)
